@@ -26,8 +26,36 @@ from .plans import approx, profile, reports
 from .plans.history import bootstrap_history as _bootstrap_history
 from .plans.history import cleaned_backfill, cleaned_landings, rows_since, time_span
 from .operators.dedupe import keep_last
-from .schemas import FORECAST_REQUIRED_COLUMNS, HISTORY_EXPORT_COLUMNS, LANDED_REQUIRED_COLUMNS
-from .sources.landings import landed_file_rejects
+from .schemas import (
+    FACT_COLUMNS,
+    FACT_WEATHER,
+    FORECAST_REQUIRED_COLUMNS,
+    HISTORY,
+    HISTORY_COLUMNS,
+    HISTORY_EXPORT_COLUMNS,
+    LANDED_REQUIRED_COLUMNS,
+    RAW_COLUMNS,
+)
+from .jobs import daily as daily_jobs
+from .jobs import history as history_jobs
+from .jobs.exports import FACT_WEATHER_CSV, export_history_csv, export_star_csv, read_csv_export
+from .jobs.forecasts import extract_forecasts
+from .jobs.rebuild import rebuild
+from .plans import dashboard
+from .plans.star import (
+    Star,
+    extend_dim_city,
+    extend_dim_conditions,
+    extend_dim_date,
+    integrity_checks,
+    load_star,
+    read_star,
+    seed_dimensions,
+)
+from .session import new_run_root
+from .sources.forecasts import forecast_rejects, forecast_slots, rollup_responses
+from .sources.geocode import resolve_coordinates
+from .sources.landings import landed_file_rejects, landing_day, missing_required, weather_files
 from .sources.tables import read_table
 
 # Extraction stamp given to every backfilled history row.
@@ -98,11 +126,6 @@ def reject_bad_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- merged history ------------------------------------------------------------
 
 
-def bootstrap_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merged history (one row per city and observation time), as a lazy plan."""
-    return history(spark, tables_dir)
-
-
 def history_time_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and first and last observation time of the merged history."""
     return time_span(history(spark, tables_dir))
@@ -230,3 +253,220 @@ def approx_describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and estimated distinct valid days per export city name."""
     return approx.approx_distinct_city_days(_t(spark, tables_dir, "history_exports"))
+
+
+# --- forecasts and geocoding ----------------------------------------------------
+
+
+def reject_bad_forecast_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast responses that cannot yield an observation, with the first failing reason."""
+    return forecast_rejects(_t(spark, tables_dir, "forecast_responses"))
+
+
+def parse_forecast_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per slot of every usable forecast response, defaults applied."""
+    return forecast_slots(_t(spark, tables_dir, "forecast_responses"))
+
+
+def rollup_forecast_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One raw observation row per usable forecast response, reruns included."""
+    rolled = rollup_responses(_t(spark, tables_dir, "forecast_responses"))
+    return rolled.select("response_id", *[c for c in RAW_COLUMNS if c != "extracted_at"])
+
+
+def extract_forecast_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the forecast extraction over every run date and return the stored raw rows.
+
+    Writes raw rows by run date and city, the rejects, and the resolved
+    coordinates under a fresh run folder.
+    """
+    root = new_run_root(spark, "extract_forecast_observations")
+    stored = extract_forecasts(
+        spark, _t(spark, tables_dir, "forecast_responses"), _t(spark, tables_dir, "geocode_responses"), root
+    )
+    return stored.select(*RAW_COLUMNS)
+
+
+def resolve_city_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first geocoding candidate per queried city text, from the latest usable response."""
+    return resolve_coordinates(_t(spark, tables_dir, "geocode_responses"))
+
+
+# --- jobs: backfill, landed days, merges ------------------------------------------
+
+
+def latest_landed_day(landings: DataFrame) -> str:
+    """The latest ``raw/D/`` folder holding an accepted weather file (one small aggregate)."""
+    files = weather_files(landings).groupBy("file_path").agg(F.max(F.struct("landed_at", "header")).alias("l"))
+    accepted = files.where(F.size(missing_required(F.col("l.header"))) == 0)
+    day = accepted.agg(F.max(landing_day(F.col("file_path")))).first()[0]
+    if not day:
+        raise ValueError("no landed day holds an accepted weather file")
+    return day
+
+
+def latest_run_date(responses: DataFrame) -> _dt.date:
+    """The latest forecast run date (one small aggregate)."""
+    return responses.agg(F.max("run_date")).first()[0]
+
+
+def run_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole backfill: stack exports by column name, normalize, clean, store; returns the stored cleaned rows."""
+    root = new_run_root(spark, "run_backfill")
+    stored = history_jobs.run_backfill(spark, consolidate_history_exports(spark, tables_dir), root, BACKFILL_EXTRACTED_AT)
+    return stored.select("seq", *HISTORY_COLUMNS)
+
+
+def clean_daily_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the latest landed day: reject files lacking required columns, store and return the cleaned lines."""
+    landings = _t(spark, tables_dir, "raw_landings")
+    root = new_run_root(spark, "clean_daily_landings")
+    stored = history_jobs.clean_landed_day(spark, landings, latest_landed_day(landings), root)
+    return stored.select(*HISTORY_COLUMNS)
+
+
+def batch_precip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precipitation statistics of the latest cleaned landed day."""
+    landings = _t(spark, tables_dir, "raw_landings")
+    day = latest_landed_day(landings)
+    return profile.precipitation_summary(cleaned_landings(landings, day, distinct=True))
+
+
+def _bootstrapped(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A fresh run folder holding the bootstrapped history; returns the folder."""
+    root = new_run_root(spark, name)
+    history_jobs.bootstrap(
+        spark,
+        cleaned_backfill(_t(spark, tables_dir, "history_exports"), BACKFILL_EXTRACTED_AT),
+        cleaned_landings(_t(spark, tables_dir, "raw_landings")),
+        root,
+    )
+    return root
+
+
+def bootstrap_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First merge of the cleaned backfill and every cleaned landed day; stores and returns the history."""
+    return history_jobs.read_history(spark, _bootstrapped(spark, tables_dir, "bootstrap_history"))
+
+
+def history_as_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the merged history as one CSV ordered by observation time; returns the file read back."""
+    root = _bootstrapped(spark, tables_dir, "history_as_csv_export")
+    path = f"{root}/export/history_csv"
+    export_history_csv(history_jobs.read_history(spark, root), path)
+    return read_csv_export(spark, path, HISTORY)
+
+
+# --- star schema -------------------------------------------------------------------
+
+
+def _loaded_star(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, Star]:
+    root = _bootstrapped(spark, tables_dir, name)
+    load_star(
+        spark, history_jobs.read_history(spark, root), root,
+        _t(spark, tables_dir, "prior_dim_city"), _t(spark, tables_dir, "prior_dim_conditions"),
+    )
+    return root, read_star(spark, root)
+
+
+def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the star from the merged history and the prior dimensions; returns the stored facts."""
+    _, star = _loaded_star(spark, tables_dir, "load_star_schema")
+    return star.facts.select(*FACT_COLUMNS)
+
+
+def star_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks of a fresh load: unique ids, one fact per history row, no orphan keys."""
+    root, star = _loaded_star(spark, tables_dir, "star_integrity_check")
+    return integrity_checks(star, history_jobs.read_history(spark, root))
+
+
+def star_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the four star tables and the mark as CSV; returns the exported facts read back."""
+    root, _ = _loaded_star(spark, tables_dir, "star_csv_export")
+    export_star_csv(spark, root, f"{root}/export")
+    return read_csv_export(spark, f"{root}/export/fact_weather", FACT_WEATHER_CSV)
+
+
+def _dims_only(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, DataFrame]:
+    root = new_run_root(spark, name)
+    seed_dimensions(spark, root, _t(spark, tables_dir, "prior_dim_city"), _t(spark, tables_dir, "prior_dim_conditions"))
+    return root, history(spark, tables_dir)
+
+
+def update_dim_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city dimension extended insert-only with the cities of the merged history."""
+    root, hist = _dims_only(spark, tables_dir, "update_dim_city")
+    extend_dim_city(spark, root, hist)
+    return read_star(spark, root).dim_city
+
+
+def update_dim_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The conditions dimension extended insert-only with the conditions of the merged history."""
+    root, hist = _dims_only(spark, tables_dir, "update_dim_conditions")
+    extend_dim_conditions(spark, root, hist)
+    return read_star(spark, root).dim_conditions
+
+
+def update_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The date dimension built from the distinct observation times of the merged history."""
+    root, hist = _dims_only(spark, tables_dir, "update_dim_date")
+    extend_dim_date(spark, root, hist)
+    return read_star(spark, root).dim_date
+
+
+def city_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city on the loaded star: days covered, mean measures and mean score."""
+    return dashboard.city_overview(_loaded_star(spark, tables_dir, "city_overview")[1])
+
+
+def calm_dry_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city on the loaded star: dry days, calm days, both, and all days."""
+    return dashboard.calm_dry_days(_loaded_star(spark, tables_dir, "calm_dry_days")[1])
+
+
+def ideal_temp_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city on the loaded star: days with an ideal mean temperature, and all days."""
+    return dashboard.ideal_temp_days(_loaded_star(spark, tables_dir, "ideal_temp_days")[1])
+
+
+def monthly_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean comfort score per city and calendar month on the loaded star."""
+    return dashboard.monthly_score(_loaded_star(spark, tables_dir, "monthly_score")[1])
+
+
+def compare_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly indicators of the two compared years side by side, per city."""
+    return dashboard.compare_years(_loaded_star(spark, tables_dir, "compare_years")[1], *COMPARED_YEARS)
+
+
+def rebuild_history_and_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute backfill, history, dimensions, facts and mark in a new location; returns the facts."""
+    root = new_run_root(spark, "rebuild_history_and_star")
+    rebuild(spark, consolidate_history_exports(spark, tables_dir), _t(spark, tables_dir, "raw_landings"), root,
+            BACKFILL_EXTRACTED_AT)
+    return read_star(spark, root).facts.select(*FACT_COLUMNS)
+
+
+# --- daily runs ----------------------------------------------------------------------
+
+
+def _daily_start(spark: SparkSession, tables_dir: str, name: str) -> str:
+    root, _ = _loaded_star(spark, tables_dir, name)
+    return root
+
+
+def run_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily job for the latest run date, from the bootstrapped history and loaded star; returns the history."""
+    root = _daily_start(spark, tables_dir, "run_daily")
+    responses = _t(spark, tables_dir, "forecast_responses")
+    daily_jobs.run_daily(spark, responses, _t(spark, tables_dir, "geocode_responses"), latest_run_date(responses), root)
+    return history_jobs.read_history(spark, root)
+
+
+def replay_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily job for every run date in ascending order; returns the final history."""
+    root = _daily_start(spark, tables_dir, "replay_daily_runs")
+    daily_jobs.replay_daily_runs(spark, _t(spark, tables_dir, "forecast_responses"),
+                                 _t(spark, tables_dir, "geocode_responses"), root)
+    return history_jobs.read_history(spark, root)

@@ -336,3 +336,249 @@ REJECT_BAD_LANDED_FILES_SQL = f"""WITH files AS (
     FROM files
   )
 SELECT file_path, landed_at, array_to_string(missing, ',') AS missing FROM checked WHERE len(missing) > 0"""
+
+
+# --- forecasts and geocoding -----------------------------------------------------
+
+_FORECAST_JSON = (
+    '{"list":[{"dt":"BIGINT","main":{"temp":"DOUBLE","humidity":"DOUBLE"},'
+    '"weather":[{"description":"VARCHAR"}],"wind":{"speed":"DOUBLE"},"visibility":"DOUBLE","rain":{"3h":"DOUBLE"}}]}'
+)
+
+
+def _sum_list(expr: str) -> str:
+    return f"list_reduce({expr}, lambda a, x: a + x)"
+
+
+def _tenth(expr: str) -> str:
+    return f"CAST(printf('%.1f', {expr}) AS DOUBLE)"
+
+
+FORECAST_CTE_BODY = f"""parsed AS (
+    SELECT response_id, city, run_date, fetched_at, http_status, body,
+           CASE WHEN json_valid(body) THEN json_transform(body, '{_FORECAST_JSON}').list END AS lst
+    FROM forecast_responses
+  ),
+  classified AS (
+    SELECT *,
+      CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_status'
+           WHEN body IS NULL THEN 'no_body'
+           WHEN NOT json_valid(body) THEN 'bad_json'
+           WHEN lst IS NULL OR len(lst) = 0 THEN 'empty_list'
+           WHEN NOT list_bool_and(list_transform(lst, lambda s: s.main.temp IS NOT NULL
+                                  AND s.main.humidity IS NOT NULL AND s.wind.speed IS NOT NULL))
+                OR lst[1].weather[1].description IS NULL THEN 'missing_field'
+      END AS reason
+    FROM parsed
+  ),
+  usable AS (SELECT * FROM classified WHERE reason IS NULL),
+  rolled AS (
+    SELECT response_id, run_date, fetched_at, city, fetched_at AS extracted_at,
+      CAST(run_date AS TIMESTAMP) + INTERVAL 12 HOUR AS observed_at,
+      {_tenth(_sum_list("list_transform(lst, lambda s: s.main.temp)") + " / len(lst)")} AS avg_temp,
+      list_min(list_transform(lst, lambda s: s.main.temp)) AS min_temp,
+      list_max(list_transform(lst, lambda s: s.main.temp)) AS max_temp,
+      CAST(round_even({_sum_list("list_transform(lst, lambda s: s.main.humidity)")} / len(lst), 0) AS INTEGER) AS humidity,
+      {_tenth(_sum_list("list_transform(lst, lambda s: coalesce(s.rain['3h'], 0.0))"))} AS precipitation,
+      {_tenth(_sum_list("list_transform(lst, lambda s: s.wind.speed)") + " / len(lst)")} AS wind_speed,
+      {_tenth("(" + _sum_list("list_transform(lst, lambda s: coalesce(s.visibility, 10000.0))") + " / len(lst)) / 1000.0")} AS visibility,
+      lst[1].weather[1].description AS conditions,
+      CAST(len(lst) AS INTEGER) AS n_slots
+    FROM usable
+  )"""
+
+FORECAST_CTES = "WITH " + FORECAST_CTE_BODY
+
+_RAW_12 = ("city, extracted_at, observed_at, avg_temp, min_temp, max_temp, humidity, precipitation, wind_speed, "
+           "visibility, conditions, n_slots")
+
+REJECT_BAD_FORECAST_PAYLOADS_SQL = f"""{FORECAST_CTES}
+SELECT response_id, city, run_date, reason FROM classified WHERE reason IS NOT NULL"""
+
+ROLLUP_FORECAST_DAYS_SQL = f"""{FORECAST_CTES}
+SELECT response_id, city, observed_at, avg_temp, min_temp, max_temp, humidity, precipitation, wind_speed,
+       visibility, conditions, n_slots FROM rolled"""
+
+EXTRACT_FORECAST_OBSERVATIONS_SQL = f"""{FORECAST_CTES},
+  latest AS (SELECT *, row_number() OVER (PARTITION BY city, run_date ORDER BY fetched_at DESC, response_id DESC) AS rn
+             FROM rolled)
+SELECT {_RAW_12} FROM latest WHERE rn = 1"""
+
+PARSE_FORECAST_SLOTS_SQL = f"""{FORECAST_CTES},
+  slots AS (SELECT response_id, city, run_date, lst, generate_subscripts(lst, 1) AS i FROM usable)
+SELECT response_id, city, run_date, CAST(i - 1 AS INTEGER) AS pos, make_timestamp(lst[i].dt * 1000000) AS slot_time,
+       lst[i].main.temp AS temp, lst[i].main.humidity AS humidity, lst[i].wind.speed AS wind,
+       coalesce(lst[i].rain['3h'], 0.0) AS rain, coalesce(lst[i].visibility, 10000.0) / 1000.0 AS visibility_km,
+       lst[i].weather[1].description AS description
+FROM slots"""
+
+RESOLVE_CITY_COORDINATES_SQL = r"""WITH candidates AS (
+    SELECT DISTINCT request_id, city, requested_at,
+      CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\[')
+           THEN json_transform(body, '[{"lat":"DOUBLE","lon":"DOUBLE"}]')[1] END AS first
+    FROM geocode_responses
+  ),
+  hits AS (SELECT * FROM candidates WHERE first.lat IS NOT NULL AND first.lon IS NOT NULL),
+  ranked AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY requested_at DESC, request_id DESC) AS rn
+             FROM hits)
+SELECT city, first.lat AS lat, first.lon AS lon, requested_at FROM ranked WHERE rn = 1"""
+
+
+# --- landed days ------------------------------------------------------------------
+
+_LATEST_LANDED_DAY = f"""(SELECT max(regexp_extract(file_path, '{_LANDED_FILE}', 1)) FROM (
+      SELECT file_path, arg_max(header, landed_at) AS header FROM raw_landings
+      WHERE regexp_matches(file_path, '{_LANDED_FILE}') GROUP BY file_path)
+    WHERE list_has_all(string_split(header, ','), ['city', 'observed_at', 'avg_temp', 'precipitation', 'wind_speed']))"""
+
+_LATEST_DAY_CTES = "WITH " + _landed_ctes(f"AND starts_with(file_path, 'raw/' || {_LATEST_LANDED_DAY} || '/')")
+
+CLEAN_DAILY_LANDINGS_SQL = f"""{_LATEST_DAY_CTES}
+SELECT {_RAW_21} FROM (SELECT DISTINCT landed_at, file_path, line_no, {_RAW_21} FROM landed)"""
+
+BATCH_PRECIP_SUMMARY_SQL = f"""{_LATEST_DAY_CTES},
+  day_rows AS (SELECT precipitation FROM (SELECT DISTINCT landed_at, file_path, line_no, {_RAW_21} FROM landed))
+SELECT count(precipitation) AS n, avg(precipitation) AS mean,
+       CASE WHEN count(precipitation) >= 2 THEN stddev_samp(precipitation) END AS stddev,
+       min(precipitation) AS min, quantile_cont(precipitation, 0.25) AS q1, quantile_cont(precipitation, 0.5) AS median,
+       quantile_cont(precipitation, 0.75) AS q3, max(precipitation) AS max
+FROM day_rows"""
+
+HISTORY_AS_CSV_EXPORT_SQL = f"""{HISTORY}
+SELECT {_RAW_21} FROM history ORDER BY observed_at, city"""
+
+# --- star schema ---------------------------------------------------------------------
+
+
+def _star_ctes(prior: bool) -> str:
+    """Dimensions and facts of a load of ``history``, from the prior dimensions or from empty ones."""
+    if prior:
+        city_base, city_max = "SELECT city_id, city_name FROM prior_dim_city", "(SELECT coalesce(max(city_id), 0) FROM prior_dim_city)"
+        cond_base = "SELECT condition_id, condition_name FROM prior_dim_conditions"
+        cond_max = "(SELECT coalesce(max(condition_id), 0) FROM prior_dim_conditions)"
+    else:
+        city_base = "SELECT CAST(NULL AS BIGINT) AS city_id, CAST(NULL AS VARCHAR) AS city_name WHERE false"
+        cond_base = "SELECT CAST(NULL AS BIGINT) AS condition_id, CAST(NULL AS VARCHAR) AS condition_name WHERE false"
+        city_max = cond_max = "0"
+    return f"""
+  city_base AS ({city_base}),
+  cond_base AS ({cond_base}),
+  dim_city AS (
+    SELECT city_id, city_name FROM city_base
+    UNION ALL
+    SELECT {city_max} + row_number() OVER (ORDER BY city) AS city_id, city AS city_name
+    FROM (SELECT DISTINCT city FROM history h WHERE NOT EXISTS (SELECT 1 FROM city_base b WHERE b.city_name = h.city))
+  ),
+  dim_conditions AS (
+    SELECT condition_id, condition_name FROM cond_base
+    UNION ALL
+    SELECT {cond_max} + row_number() OVER (ORDER BY conditions ASC NULLS LAST) AS condition_id, conditions AS condition_name
+    FROM (SELECT DISTINCT conditions FROM history h
+          WHERE NOT EXISTS (SELECT 1 FROM cond_base b WHERE b.condition_name IS NOT DISTINCT FROM h.conditions))
+  ),
+  dim_date AS (
+    SELECT row_number() OVER (ORDER BY observed_at) AS date_id, observed_at AS full_date,
+           CAST(year(observed_at) AS INTEGER) AS year, CAST(month(observed_at) AS INTEGER) AS month,
+           CAST(day(observed_at) AS INTEGER) AS day,
+           CASE WHEN month(observed_at) IN (12, 1, 2) THEN 'Hiver' WHEN month(observed_at) IN (3, 4, 5) THEN 'Printemps'
+                WHEN month(observed_at) IN (6, 7, 8) THEN 'Été' ELSE 'Automne' END AS season
+    FROM (SELECT DISTINCT observed_at FROM history)
+  ),
+  facts AS (
+    SELECT c.city_id, d.date_id, k.condition_id, h.avg_temp, h.min_temp, h.max_temp, h.humidity, h.precipitation,
+           h.wind_speed, h.visibility, h.ideal_temp, h.low_wind, h.low_rain, h.good_visibility, h.score, h.recommended
+    FROM history h
+    JOIN dim_city c ON c.city_name = h.city
+    JOIN dim_date d ON d.full_date = h.observed_at
+    JOIN dim_conditions k ON k.condition_name IS NOT DISTINCT FROM h.conditions
+  )"""
+
+
+STAR = HISTORY + "," + _star_ctes(prior=True)
+_FACTS_16 = ("city_id, date_id, condition_id, avg_temp, min_temp, max_temp, humidity, precipitation, wind_speed, "
+             "visibility, ideal_temp, low_wind, low_rain, good_visibility, score, recommended")
+
+LOAD_STAR_SCHEMA_SQL = f"""{STAR}
+SELECT {_FACTS_16} FROM facts"""
+
+STAR_CSV_EXPORT_SQL = LOAD_STAR_SCHEMA_SQL
+
+REBUILD_HISTORY_AND_STAR_SQL = f"""{HISTORY},{_star_ctes(prior=False)}
+SELECT {_FACTS_16} FROM facts"""
+
+UPDATE_DIM_CITY_SQL = f"""{STAR}
+SELECT city_id, city_name FROM dim_city"""
+
+UPDATE_DIM_CONDITIONS_SQL = f"""{STAR}
+SELECT condition_id, condition_name FROM dim_conditions"""
+
+UPDATE_DIM_DATE_SQL = f"""{STAR}
+SELECT date_id, full_date, year, month, day, season FROM dim_date"""
+
+STAR_INTEGRITY_CHECK_SQL = """SELECT * FROM (VALUES ('dup_city_id', 0, true), ('dup_date_id', 0, true),
+  ('dup_condition_id', 0, true), ('fact_orphans', 0, true), ('dup_fact_key', 0, true),
+  ('fact_vs_history', 0, true)) AS t(check_name, offending, passed)"""
+
+_NAMED_FACTS = """named AS (
+    SELECT f.*, c.city_name, d.year AS d_year, d.month AS d_month
+    FROM facts f JOIN dim_city c USING (city_id) JOIN dim_date d USING (date_id)
+  )"""
+
+CITY_OVERVIEW_SQL = f"""{STAR}, {_NAMED_FACTS}
+SELECT city_name, count(*) AS n_days, avg(avg_temp) AS mean_temp, avg(precipitation) AS mean_precipitation,
+       avg(wind_speed) AS mean_wind, avg(visibility) AS mean_visibility, avg(score) AS mean_score
+FROM named GROUP BY city_name"""
+
+CALM_DRY_DAYS_SQL = f"""{STAR}, {_NAMED_FACTS}
+SELECT city_name, count(*) FILTER (WHERE low_rain) AS dry_days, count(*) FILTER (WHERE low_wind) AS calm_days,
+       count(*) FILTER (WHERE low_rain AND low_wind) AS calm_dry_days, count(*) AS n_days
+FROM named GROUP BY city_name"""
+
+IDEAL_TEMP_DAYS_SQL = f"""{STAR}, {_NAMED_FACTS}
+SELECT city_name, count(*) FILTER (WHERE ideal_temp) AS ideal_days, count(*) AS n_days
+FROM named GROUP BY city_name"""
+
+MONTHLY_SCORE_SQL = f"""{STAR}, {_NAMED_FACTS}
+SELECT city_name, d_month AS month, avg(score) AS mean_score, count(*) AS n_days
+FROM named GROUP BY city_name, d_month"""
+
+
+def _year_block(year: int, suffix: str) -> str:
+    return f"""count(*) FILTER (WHERE d_year = {year}) AS n_days_{suffix},
+       count(*) FILTER (WHERE d_year = {year} AND low_rain) AS dry_days_{suffix},
+       count(*) FILTER (WHERE d_year = {year} AND low_wind) AS calm_days_{suffix},
+       count(*) FILTER (WHERE d_year = {year} AND ideal_temp) AS ideal_days_{suffix},
+       avg(score) FILTER (WHERE d_year = {year}) AS mean_score_{suffix}"""
+
+
+COMPARE_YEARS_SQL = f"""{STAR}, {_NAMED_FACTS}
+SELECT city_name, d_month AS month, {_year_block(2020, "a")}, {_year_block(2025, "b")}
+FROM named WHERE d_year IN (2020, 2025) GROUP BY city_name, d_month"""
+
+# --- daily runs ----------------------------------------------------------------------
+
+_FORECAST_CLEANED = f"""
+  forecast_latest AS (
+    SELECT *, row_number() OVER (PARTITION BY city, run_date ORDER BY fetched_at DESC, response_id DESC) AS frn
+    FROM rolled
+  ),
+  forecast_raw AS (SELECT run_date, {_RAW_12} FROM forecast_latest WHERE frn = 1),
+  forecast_a AS ({_clean('forecast_raw', 'run_date')}),
+  forecast_b AS ({_flags('forecast_a', 'run_date')}),
+  forecast_clean AS ({_scored('forecast_b', 'run_date')})"""
+
+
+def _after_forecasts(date_filter: str) -> str:
+    return f"""{HISTORY},{FORECAST_CTE_BODY},{_FORECAST_CLEANED},
+  batch AS (SELECT {_RAW_21} FROM forecast_clean WHERE {date_filter}),
+  upserted AS (
+    SELECT {_RAW_21} FROM history h
+    WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.city = h.city AND b.observed_at = h.observed_at)
+    UNION ALL
+    SELECT {_RAW_21} FROM batch
+  )
+SELECT {_RAW_21} FROM upserted"""
+
+
+RUN_DAILY_SQL = _after_forecasts("run_date = (SELECT max(run_date) FROM forecast_responses)")
+REPLAY_DAILY_RUNS_SQL = _after_forecasts("true")

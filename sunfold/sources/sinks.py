@@ -47,11 +47,21 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """A CSV export with a header; ``single_file`` keeps the order of an ordered ``df`` in one file.
 
+    Values are written exactly: leading and trailing blanks (part of some city
+    names) are kept.
+
     A single file is what a dashboard loads; the rows go through one writer
     task, so use it for exports meant to be opened as one file.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .csv(path)
+    )
 
 
 def save_state(spark: SparkSession, path: str, mark: _dt.datetime | None, version: str = SCHEMA_VERSION) -> None:
