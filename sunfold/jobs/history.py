@@ -2,9 +2,10 @@
 
 The history table is Parquet partitioned by (year, month) of the observation.
 An upsert reads only the months its batch touches (partition pruning),
-merges them with the batch and rewrites just those months (dynamic partition
-overwrite); the merged months are checkpointed first, so the rewrite never
-reads the files it replaces.
+merges them with the batch and rewrites just those months with dynamic
+partition overwrite. The new files are staged and swapped in only when every
+task has finished, so the job may read the partitions it replaces, and a
+retried task reads the same old files.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from ..plans.history import HISTORY_REQUIRED_COLUMNS, cleaned_landings, merge_hi
 from ..plans.profile import precipitation_summary
 from ..rules import DEFAULT_RULES, ComfortRules
 from ..schemas import HISTORY, HISTORY_COLUMNS
-from ..session import ensure_checkpoint_dir
 from ..sources.landings import LANDED_ORDER, accepted_file_count, landed_file_rejects
 from ..sources.sinks import overwrite_partitions, write_table
 from ..sources.tables import path_exists, read_or_empty
@@ -60,6 +60,7 @@ class HistoryReport:
     n_rows: int
     first_observed: _dt.datetime | None
     last_observed: _dt.datetime | None
+    batch_rows: int = 0
 
 
 def report_span(history: DataFrame) -> HistoryReport:
@@ -148,10 +149,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_order: l
     rewritten. Rerunning the same batch leaves the history as it is. Returns
     the history span and the touched months.
     """
-    ensure_checkpoint_dir(spark)
     batch = batch.persist()
     try:
-        months = [(r["year"], r["month"]) for r in batch.select("year", "month").distinct().collect()]
+        touched = batch.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).collect()
+        months = [(r["year"], r["month"]) for r in touched]
+        n_batch = sum(r["n"] for r in touched)
         if not months:
             return report_span(read_history(spark, root)), []
         existing = read_history(spark, root)
@@ -160,11 +162,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_order: l
             cond = cond | ((F.col("year") == y) & (F.col("month") == m))
         merged = upsert(existing.where(cond), batch, batch_order).select(*HISTORY_COLUMNS)
         order = [*HISTORY_PARTITIONS, "city"]
-        merged = merged.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+        merged = merged.repartition(*order).sortWithinPartitions(*order)
         overwrite_partitions(merged, HistoryPaths(root).history, HISTORY_PARTITIONS)
     finally:
         batch.unpersist()
-    return report_span(read_history(spark, root)), months
+    report = report_span(read_history(spark, root))
+    report.batch_rows = n_batch
+    return report, months
 
 
 def merge_landed_day(spark: SparkSession, landings: DataFrame, day: str, root: str,

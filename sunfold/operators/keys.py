@@ -2,15 +2,15 @@
 
 New members get consecutive ids after the dimension's current maximum, in the
 order of their natural key. Numbering is distributed: members are range
-partitioned and sorted, each partition counts its rows, and a table with one
-row per partition (its size is bounded by the partition count, not by the
-data) turns local positions into global ids. No step moves all members into
+partitioned and sorted, each partition counts its rows, and those counts
+(one number per partition, bounded by the partition count, not by the data)
+turn local positions into global ids. No step moves all members into
 one task, so a rebuild that numbers every city at once scales like any sort.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
@@ -38,20 +38,27 @@ def assign_ids(members: DataFrame, order: list[Column], id_col: str, start_after
     """Number ``members`` start_after+1, start_after+2, ... in ``order``; the id comes first.
 
     ``order`` must make the order total (for example the natural key with an
-    explicit null placement); the members are written to the checkpoint
-    folder once so that retried tasks see the same positions.
+    explicit null placement). The members are written to the checkpoint
+    folder once, so retried tasks see the same positions; the per-partition
+    row counts (one number per partition) are collected to turn positions
+    into ids.
     """
-    ensure_checkpoint_dir(members.sparkSession)
+    spark = members.sparkSession
+    ensure_checkpoint_dir(spark)
     ordered = members.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_pos"),
     ).checkpoint(eager=True)
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    sizes = sorted((r["_part"], r["_n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, running = [], start_after
+    for part, n in sizes:
+        offsets.append((part, running))
+        running += n
+    offset_of = F.lit(0).cast("long")
+    for part, base in offsets:
+        offset_of = F.when(F.col("_part") == part, F.lit(base).cast("long")).otherwise(offset_of)
     local = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)
-    numbered = tagged.join(F.broadcast(offsets), "_part")
-    new_id = (F.lit(start_after).cast("long") + F.col("_offset") + local + F.lit(1)).alias(id_col)
-    return numbered.select(new_id, *[F.col(c) for c in members.columns])
+    new_id = (offset_of + local + F.lit(1)).alias(id_col)
+    return tagged.select(new_id, *[F.col(c) for c in members.columns])

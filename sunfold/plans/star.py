@@ -99,44 +99,61 @@ def seed_dimensions(spark: SparkSession, root: str, prior_city: DataFrame | None
         )
 
 
-def _extend(spark: SparkSession, path: str, schema, values: DataFrame, id_col: str, name_col: str) -> int:
+def _extend(spark: SparkSession, path: str, schema, members: DataFrame, id_col: str, name_col: str) -> int:
     existing = read_or_empty(spark, path, schema)
-    members = new_members(values, existing, name_col)
-    if members.isEmpty():
-        return 0
     numbered = assign_ids(members, [F.col(name_col).asc_nulls_last()], id_col, max_id(existing, id_col))
-    append_table(numbered.select(*schema.fieldNames()), path)
-    return numbered.count()
+    numbered = numbered.persist()
+    try:
+        count = numbered.count()
+        append_table(numbered.select(*schema.fieldNames()), path)
+    finally:
+        numbered.unpersist()
+    return count
+
+
+def _new_members(spark: SparkSession, path: str, schema, values: DataFrame, name_col: str) -> DataFrame:
+    return new_members(values, read_or_empty(spark, path, schema), name_col)
 
 
 def extend_dim_city(spark: SparkSession, root: str, rows: DataFrame) -> int:
     """Add the cities of ``rows`` the dimension lacks (exact text), numbered after its maximum id
     in ascending code-point order. Returns the number of new members."""
-    return _extend(spark, StarPaths(root).dim_city, DIM_CITY, rows.select("city"), "city_id", "city_name")
+    path = StarPaths(root).dim_city
+    members = _new_members(spark, path, DIM_CITY, rows.select("city"), "city_name")
+    return 0 if members.isEmpty() else _extend(spark, path, DIM_CITY, members, "city_id", "city_name")
 
 
 def extend_dim_conditions(spark: SparkSession, root: str, rows: DataFrame) -> int:
     """Add the conditions of ``rows`` the dimension lacks; a null condition is one member, numbered last."""
-    return _extend(spark, StarPaths(root).dim_conditions, DIM_CONDITIONS, rows.select("conditions"),
-                   "condition_id", "condition_name")
+    path = StarPaths(root).dim_conditions
+    members = _new_members(spark, path, DIM_CONDITIONS, rows.select("conditions"), "condition_name")
+    if members.isEmpty():
+        return 0
+    return _extend(spark, path, DIM_CONDITIONS, members, "condition_id", "condition_name")
 
 
-def extend_dim_date(spark: SparkSession, root: str, rows: DataFrame, rules: ComfortRules = DEFAULT_RULES) -> int:
-    """Add the observation times of ``rows`` the dimension lacks, ids in ascending time; gaps are not filled."""
-    path = StarPaths(root).dim_date
+def _extend_dates(spark: SparkSession, path: str, members: DataFrame, rules: ComfortRules) -> int:
     existing = read_or_empty(spark, path, DIM_DATE)
-    members = new_members(rows.select("observed_at"), existing, "full_date")
-    if members.isEmpty():
-        return 0
     numbered = assign_ids(members, [F.col("full_date").asc_nulls_last()], "date_id", max_id(existing, "date_id"))
     ts = F.col("full_date")
     dated = numbered.select(
         "date_id", "full_date",
         F.year(ts).cast("int").alias("year"), F.month(ts).cast("int").alias("month"),
         F.dayofmonth(ts).cast("int").alias("day"), season(F.month(ts), rules).alias("season"),
-    )
-    append_table(dated, path)
-    return numbered.count()
+    ).persist()
+    try:
+        count = dated.count()
+        append_table(dated, path)
+    finally:
+        dated.unpersist()
+    return count
+
+
+def extend_dim_date(spark: SparkSession, root: str, rows: DataFrame, rules: ComfortRules = DEFAULT_RULES) -> int:
+    """Add the observation times of ``rows`` the dimension lacks, ids in ascending time; gaps are not filled."""
+    path = StarPaths(root).dim_date
+    members = _new_members(spark, path, DIM_DATE, rows.select("observed_at"), "full_date")
+    return 0 if members.isEmpty() else _extend_dates(spark, path, members, rules)
 
 
 def fact_rows(rows: DataFrame, star: Star) -> DataFrame:
@@ -158,13 +175,14 @@ def fact_rows(rows: DataFrame, star: Star) -> DataFrame:
 
 
 def clustered_for_write(df: DataFrame, key: str = "city_id") -> DataFrame:
-    """Range-cluster rows by (year, month, key) so each writer task covers a few whole months.
+    """Cluster rows by (year, month, key) for a partitioned write.
 
-    Hashing by (year, month) alone would send a whole month to one task; a
-    range over (year, month, key) keeps tasks even and files per month few.
+    Hashing by (year, month) alone would send a whole month to one task;
+    adding the key spreads a month over many tasks, and adaptive execution
+    coalesces the small partitions of an incremental month rewrite.
     """
     order = [*FACT_PARTITIONS, key]
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return df.repartition(*order).sortWithinPartitions(*order)
 
 
 def _months(rows: DataFrame) -> list[tuple[int, int]]:
@@ -180,11 +198,27 @@ def _in_months(df: DataFrame, months: list[tuple[int, int]]):
 
 
 def extend_dimensions(spark: SparkSession, root: str, rows: DataFrame, rules: ComfortRules = DEFAULT_RULES) -> tuple[int, int, int]:
-    return (
-        extend_dim_city(spark, root, rows),
-        extend_dim_date(spark, root, rows, rules),
-        extend_dim_conditions(spark, root, rows),
+    """Extend all three dimensions with the members of ``rows``.
+
+    One small job finds which dimensions gain members at all; only those are
+    numbered and appended, so a batch of known cities, days and conditions
+    costs a single check.
+    """
+    p = StarPaths(root)
+    cities = _new_members(spark, p.dim_city, DIM_CITY, rows.select("city"), "city_name")
+    dates = _new_members(spark, p.dim_date, DIM_DATE, rows.select("observed_at"), "full_date")
+    conds = _new_members(spark, p.dim_conditions, DIM_CONDITIONS, rows.select("conditions"), "condition_name")
+    probe = (
+        cities.select(F.lit("city").alias("dim")).limit(1)
+        .unionByName(dates.select(F.lit("date").alias("dim")).limit(1))
+        .unionByName(conds.select(F.lit("conditions").alias("dim")).limit(1))
     )
+    gaining = {r["dim"] for r in probe.collect()}
+    new_c = _extend(spark, p.dim_city, DIM_CITY, cities, "city_id", "city_name") if "city" in gaining else 0
+    new_d = _extend_dates(spark, p.dim_date, dates, rules) if "date" in gaining else 0
+    new_k = (_extend(spark, p.dim_conditions, DIM_CONDITIONS, conds, "condition_id", "condition_name")
+             if "conditions" in gaining else 0)
+    return new_c, new_d, new_k
 
 
 def load_star(spark: SparkSession, history: DataFrame, root: str, prior_city: DataFrame | None = None,
@@ -242,10 +276,11 @@ def refresh_star_months(spark: SparkSession, history: DataFrame, root: str, mont
         star = read_star(spark, root)
         facts = clustered_for_write(fact_rows(rows, star))
         overwrite_partitions(facts, paths.facts, FACT_PARTITIONS)
-        last = rows.agg(F.max("observed_at")).first()[0]
+        span = rows.agg(F.count(F.lit(1)).alias("n"), F.max("observed_at").alias("last")).first()
+        last = span["last"]
         new_mark = last if mark is None or (last is not None and last > mark) else mark
         save_state(spark, paths.state, new_mark, SCHEMA_VERSION)
-        return StarLoad(False, rows.count(), new_c, new_d, new_k, -1, mark, new_mark)
+        return StarLoad(False, span["n"], new_c, new_d, new_k, -1, mark, new_mark)
     finally:
         rows.unpersist()
 
