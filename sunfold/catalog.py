@@ -54,7 +54,7 @@ from .plans.star import (
 )
 from .session import new_run_root
 from .sources.forecasts import forecast_rejects, forecast_slots, rollup_responses
-from .sources.geocode import resolve_coordinates
+from .sources.geocode import resolve_coordinates, unresolved_cities
 from .sources.landings import landed_file_rejects, landing_day, missing_required, weather_files
 from .sources.tables import read_table
 
@@ -470,3 +470,16 @@ def replay_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily_jobs.replay_daily_runs(spark, _t(spark, tables_dir, "forecast_responses"),
                                  _t(spark, tables_dir, "geocode_responses"), root)
     return history_jobs.read_history(spark, root)
+
+
+# --- further reports ------------------------------------------------------------------
+
+
+def best_time_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship shares as a city x month matrix: one row per city, columns ``1``..``12`` (null = no data)."""
+    return reports.best_time_matrix(history(spark, tables_dir))
+
+
+def unresolved_city_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queried city texts that no stored geocoding response resolves, with request counts."""
+    return unresolved_cities(_t(spark, tables_dir, "geocode_responses"))

@@ -582,3 +582,19 @@ SELECT {_RAW_21} FROM upserted"""
 
 RUN_DAILY_SQL = _after_forecasts("run_date = (SELECT max(run_date) FROM forecast_responses)")
 REPLAY_DAILY_RUNS_SQL = _after_forecasts("true")
+
+# --- further reports -------------------------------------------------------------------
+
+BEST_TIME_MATRIX_SQL = f"""{HISTORY}
+SELECT city, {", ".join(f'avg(CAST(recommended AS DOUBLE)) FILTER (WHERE month = {m}) AS "{m}"' for m in range(1, 13))}
+FROM history GROUP BY city"""
+
+UNRESOLVED_CITY_COORDINATES_SQL = r"""WITH candidates AS (
+    SELECT request_id, city, requested_at,
+      CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\[')
+           THEN json_transform(body, '[{"lat":"DOUBLE","lon":"DOUBLE"}]')[1] END AS first
+    FROM geocode_responses
+  )
+SELECT city, count(DISTINCT request_id) AS n_requests, max(requested_at) AS last_requested_at
+FROM candidates GROUP BY city
+HAVING count(*) FILTER (WHERE first.lat IS NOT NULL AND first.lon IS NOT NULL) = 0"""

@@ -1,16 +1,21 @@
 """Keep one whole row per key: the row that sorts last on a delivery order.
 
-The winner is chosen with one aggregation, ``max(struct(order, row))``. Spark
-combines it map-side, so before the shuffle every task has already reduced its
-rows to one per key: a key that holds a large share of all rows (a city
-delivered many times a day) cannot overload one reducer. The row itself is the
-final tie-break, which makes the result deterministic even for exact copies.
+Written as ``row_number() = 1`` over a window partitioned by the key. Spark
+plans that filter as a group limit in two steps: a partial limit in every map
+task before the shuffle and a final one after it, so each task ships at most
+one row per key. A key that holds a large share of all rows (a city delivered
+many times a day) is reduced where it is read and cannot overload one
+reducer. The remaining columns break exact ties, which makes the winner
+deterministic even for rows that agree on the whole delivery order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
+
+_RANK = "_keep_last_rank"
 
 
 def keep_last(df: DataFrame, keys: list[str], order: list[Column | str], drop: list[str] | None = None) -> DataFrame:
@@ -21,15 +26,12 @@ def keep_last(df: DataFrame, keys: list[str], order: list[Column | str], drop: l
     their order and their values, nulls included.
     """
     drop = set(drop or [])
-    payload = [c for c in df.columns if c not in keys and c not in drop]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    winner = F.max(
-        F.struct(
-            F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order_cols)]).alias("o"),
-            F.struct(*[F.col(c) for c in payload]).alias("r"),
-        )
-    ).alias("_winner")
-    out = df.groupBy(*keys).agg(winner)
-    return out.select(*[F.col(k) for k in keys], *[F.col(f"_winner.r.{c}").alias(c) for c in payload]).select(
-        *[c for c in df.columns if c not in drop]
-    )
+    named = {o for o in order if isinstance(o, str)}
+    tie_break = [
+        F.col(f.name) for f in df.schema.fields
+        if f.name not in keys and f.name not in named and not isinstance(f.dataType, (ArrayType, MapType, StructType))
+    ]
+    window = Window.partitionBy(*keys).orderBy(*[c.desc_nulls_last() for c in [*order_cols, *tie_break]])
+    ranked = df.withColumn(_RANK, F.row_number().over(window))
+    return ranked.where(F.col(_RANK) == 1).select(*[c for c in df.columns if c not in drop])

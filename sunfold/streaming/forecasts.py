@@ -8,9 +8,9 @@ The result does not depend on arrival order, so late fetches weeks after the
 run date and reruns of a city-day are handled by the same rule as the batch
 extraction.
 
-The aggregation runs in update mode; ``foreachBatch`` writes the updated
-city-days with dynamic partition overwrite on (run_date, city) and the
-micro-batch's rejects into a partition of their own. Both writes are
+The aggregation runs in update mode; ``foreachBatch`` replaces the updated
+city-days in their run-date partitions and writes the micro-batch's rejects
+into a partition of their own. Both writes are
 idempotent, so a replayed micro-batch after a restart changes nothing.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from ..jobs.forecasts import ForecastPaths
+from ..jobs.forecasts import ForecastPaths, store_raw_rows
 from ..rules import DEFAULT_RULES, ComfortRules
 from ..schemas import RAW_COLUMNS
 from ..sources.forecasts import RESPONSE_ORDER, forecast_rejects, rollup_responses
@@ -58,9 +58,7 @@ def latest_observations(responses: DataFrame, rules: ComfortRules = DEFAULT_RULE
 
 
 def _write_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    paths = ForecastPaths(root)
-    rows = batch.select(*RAW_COLUMNS, "run_date")
-    overwrite_partitions(rows.repartition("city", "run_date"), paths.raw, ["run_date", "city"])
+    store_raw_rows(spark, batch.select(*RAW_COLUMNS, "run_date"), root)
 
 
 def _write_rejects(batch: DataFrame, batch_id: int, root: str) -> None:

@@ -45,6 +45,8 @@ REPORTS = {
     "rollup_forecast_days": S.ROLLUP_FORECAST_DAYS_SQL,
     "resolve_city_coordinates": S.RESOLVE_CITY_COORDINATES_SQL,
     "batch_precip_summary": S.BATCH_PRECIP_SUMMARY_SQL,
+    "best_time_matrix": S.BEST_TIME_MATRIX_SQL,
+    "unresolved_city_coordinates": S.UNRESOLVED_CITY_COORDINATES_SQL,
 }
 
 ORDERED = {"preview_rows", "rows_per_city", "recommended_days_per_city", "temperature_series", "top_conditions"}

@@ -20,11 +20,11 @@ def test_reports_run_without_python_udfs(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
-def test_history_dedupe_combines_before_the_shuffle(spark):
+def test_history_dedupe_limits_each_key_before_the_shuffle(spark):
     plan = _plan(catalog.history(spark, tables_dir("sf0.001")))
-    # The winner per key is reduced map-side (partial aggregate) before rows are exchanged.
+    # Every map task keeps one row per (city, observed_at) before rows are exchanged.
     before_exchange = plan.split("Exchange hashpartitioning(city")[1]
-    assert "SortAggregate" in before_exchange or "HashAggregate" in before_exchange
+    assert "WindowGroupLimit" in before_exchange and "Partial" in before_exchange
 
 
 def test_landing_day_filter_reaches_the_scan(spark):
