@@ -63,13 +63,48 @@ class HistoryReport:
     batch_rows: int = 0
 
 
+SPAN_SCHEMA = "n_rows long, first_observed timestamp_ntz, last_observed timestamp_ntz"
+
+
 def report_span(history: DataFrame) -> HistoryReport:
+    """Row count and time span of a history, by one scan of its observation times."""
     row = time_span(history).first()
     report = HistoryReport(row["n_rows"], row["first_observed"], row["last_observed"])
     log.info("history: %s rows from %s to %s", report.n_rows, report.first_observed, report.last_observed)
     return report
 
 
+def _span_path(root: str) -> str:
+    return f"{HistoryPaths(root).root}/history_span"
+
+
+def save_span(spark: SparkSession, root: str, report: HistoryReport) -> None:
+    """Store the history's row count and time span next to it (one JSON row)."""
+    row = [(report.n_rows, report.first_observed, report.last_observed)]
+    spark.createDataFrame(row, SPAN_SCHEMA).coalesce(1).write.mode("overwrite").json(_span_path(root))
+
+
+def load_span(spark: SparkSession, root: str) -> HistoryReport:
+    """The stored span, or one computed by a scan when none was stored yet."""
+    if path_exists(spark, _span_path(root)):
+        row = spark.read.schema(SPAN_SCHEMA).json(_span_path(root)).first()
+        if row is not None:
+            return HistoryReport(row["n_rows"], row["first_observed"], row["last_observed"])
+    return report_span(read_history(spark, root))
+
+
+def _in_months(df: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
+    cond = F.lit(False)
+    for y, m in months:
+        cond = cond | ((F.col("year") == y) & (F.col("month") == m))
+    return df.where(cond)
+
+
+def _months_span(df: DataFrame) -> tuple[int, _dt.datetime | None, _dt.datetime | None]:
+    row = time_span(df).first()
+    return row["n_rows"], row["first_observed"], row["last_observed"]
+
+
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The stored history (empty before the first merge), columns in history order."""
     return read_or_empty(spark, HistoryPaths(root).history, HISTORY).select(*HISTORY_COLUMNS)
@@ -138,7 +173,9 @@ def bootstrap(spark: SparkSession, backfill: DataFrame | None, landed: DataFrame
     require_columns(merged, HISTORY_REQUIRED_COLUMNS, "merged history")
     path = HistoryPaths(root).history
     write_history(merged, path)
-    return report_span(read_history(spark, root))
+    report = report_span(read_history(spark, root))
+    save_span(spark, root, report)
+    return report
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_order: list[str] | None = None
@@ -147,7 +184,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_order: l
 
     Only the (year, month) partitions the batch touches are read and
     rewritten. Rerunning the same batch leaves the history as it is. Returns
-    the history span and the touched months.
+    the history span and the touched months. The span is kept up to date
+    from the touched months alone: an upsert never removes a key, so the row
+    count changes by the touched months' growth and the span only widens.
     """
     batch = batch.persist()
     try:
@@ -155,19 +194,23 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_order: l
         months = [(r["year"], r["month"]) for r in touched]
         n_batch = sum(r["n"] for r in touched)
         if not months:
-            return report_span(read_history(spark, root)), []
-        existing = read_history(spark, root)
-        cond = F.lit(False)
-        for y, m in months:
-            cond = cond | ((F.col("year") == y) & (F.col("month") == m))
-        merged = upsert(existing.where(cond), batch, batch_order).select(*HISTORY_COLUMNS)
+            return load_span(spark, root), []
+        previous = load_span(spark, root)
+        touched = _in_months(read_history(spark, root), months)
+        n_before, _, _ = _months_span(touched)
+        merged = upsert(touched, batch, batch_order).select(*HISTORY_COLUMNS)
         order = [*HISTORY_PARTITIONS, "city"]
         merged = merged.repartition(*order).sortWithinPartitions(*order)
         overwrite_partitions(merged, HistoryPaths(root).history, HISTORY_PARTITIONS)
     finally:
         batch.unpersist()
-    report = report_span(read_history(spark, root))
-    report.batch_rows = n_batch
+    n_after, first, last = _months_span(_in_months(read_history(spark, root), months))
+    firsts = [t for t in (previous.first_observed, first) if t is not None]
+    lasts = [t for t in (previous.last_observed, last) if t is not None]
+    report = HistoryReport(previous.n_rows - n_before + n_after, min(firsts, default=None), max(lasts, default=None),
+                           batch_rows=n_batch)
+    save_span(spark, root, report)
+    log.info("history: %s rows from %s to %s", report.n_rows, report.first_observed, report.last_observed)
     return report, months
 
 

@@ -43,9 +43,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str =
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table exists at ``path``."""
+    """Whether something is stored at ``path``, whatever its format (only lists files, reads none)."""
     try:
-        spark.read.format("parquet").load(path).schema
+        spark.read.format("text").load(path).schema
         return True
     except AnalysisException:
         return False

@@ -106,3 +106,13 @@ def test_correction_before_mark_reaches_facts(spark, workdir):
     facts = star.facts.join(star.dim_date, "date_id").where(F.col("full_date") == dt.datetime(2025, 7, 1, 12)).collect()
     assert len(facts) == 1 and facts[0]["avg_temp"] == 35.0 and facts[0]["score"] == 70
     assert report.star.mark == mark and star.facts.count() == 2
+
+
+def test_incremental_span_matches_a_full_scan(spark, workdir):
+    from sunfold.jobs.history import report_span
+
+    bootstrap(spark, _cleaned(spark, [("A", 1, 10.0, "Clear"), ("B", 3, 11.0, "Fog")]), None, workdir)
+    report, _ = merge_batch(spark, _cleaned(spark, [("A", 1, 20.0, "Rain"), ("C", 9, 21.0, "Rain")]), workdir)
+    full = report_span(read_history(spark, workdir))
+    assert (report.n_rows, report.first_observed, report.last_observed) == (full.n_rows, full.first_observed, full.last_observed)
+    assert report.n_rows == 3 and report.batch_rows == 2
