@@ -483,3 +483,8 @@ def best_time_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unresolved_city_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Queried city texts that no stored geocoding response resolves, with request counts."""
     return unresolved_cities(_t(spark, tables_dir, "geocode_responses"))
+
+
+def best_time_to_visit_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship shares with chart labels: month abbreviation and percent text."""
+    return reports.best_time_labels(reports.best_time_to_visit(history(spark, tables_dir)))

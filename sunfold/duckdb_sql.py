@@ -598,3 +598,11 @@ UNRESOLVED_CITY_COORDINATES_SQL = r"""WITH candidates AS (
 SELECT city, count(DISTINCT request_id) AS n_requests, max(requested_at) AS last_requested_at
 FROM candidates GROUP BY city
 HAVING count(*) FILTER (WHERE first.lat IS NOT NULL AND first.lon IS NOT NULL) = 0"""
+
+BEST_TIME_TO_VISIT_LABELS_SQL = f"""{HISTORY},
+  cells AS (SELECT city, month, count(*) AS n_days,
+                   (count(*) FILTER (WHERE recommended))::DOUBLE / count(*) AS share FROM history GROUP BY city, month)
+SELECT city, month,
+       ['Jan', 'Fév', 'Mar', 'Avr', 'Mai', 'Juin', 'Juil', 'Août', 'Sep', 'Oct', 'Nov', 'Déc'][month] AS month_label,
+       n_days, printf('%.1f', share * 100) || '%' AS share_text
+FROM cells"""

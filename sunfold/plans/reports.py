@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import season_rank
+from ..functions import month_label, percent_text, season_rank
 from ..rules import DEFAULT_RULES, ComfortRules
 
 CORRELATION_COLUMNS = ["avg_temp", "precipitation", "wind_speed", "score"]
@@ -25,6 +25,14 @@ def best_time_to_visit(history: DataFrame) -> DataFrame:
     return cells.withColumn("share", F.col("n_recommended") / F.col("n_days"))
 
 
+def best_time_labels(shares: DataFrame) -> DataFrame:
+    """Chart labels for the shares: month abbreviation and percent text at one decimal."""
+    return shares.select(
+        "city", "month", month_label(F.col("month")).alias("month_label"), "n_days",
+        percent_text(F.col("share") * 100, 1).alias("share_text"),
+    )
+
+
 def best_time_matrix(history: DataFrame) -> DataFrame:
     """The same shares as a city x month matrix (columns ``1``..``12``); a cell with no data is null."""
     return (

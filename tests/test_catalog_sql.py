@@ -47,6 +47,7 @@ REPORTS = {
     "batch_precip_summary": S.BATCH_PRECIP_SUMMARY_SQL,
     "best_time_matrix": S.BEST_TIME_MATRIX_SQL,
     "unresolved_city_coordinates": S.UNRESOLVED_CITY_COORDINATES_SQL,
+    "best_time_to_visit_labels": S.BEST_TIME_TO_VISIT_LABELS_SQL,
 }
 
 ORDERED = {"preview_rows", "rows_per_city", "recommended_days_per_city", "temperature_series", "top_conditions"}
