@@ -28,7 +28,6 @@ from .plans.history import cleaned_backfill, cleaned_landings, rows_since, time_
 from .operators.dedupe import keep_last
 from .schemas import (
     FACT_COLUMNS,
-    FACT_WEATHER,
     FORECAST_REQUIRED_COLUMNS,
     HISTORY,
     HISTORY_COLUMNS,

@@ -51,14 +51,13 @@ def assign_ids(members: DataFrame, order: list[Column], id_col: str, start_after
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_pos"),
     ).checkpoint(eager=True)
-    sizes = sorted((r["_part"], r["_n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    sizes = dict((r["_part"], r["_n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
     offsets, running = [], start_after
-    for part, n in sizes:
-        offsets.append((part, running))
-        running += n
-    offset_of = F.lit(0).cast("long")
-    for part, base in offsets:
-        offset_of = F.when(F.col("_part") == part, F.lit(base).cast("long")).otherwise(offset_of)
+    for part in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(part, 0)
+    # One lookup per row into the per-partition offsets (an array as long as the partition count).
+    offset_of = F.get(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_part")) if offsets else F.lit(0)
     local = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)
     new_id = (offset_of + local + F.lit(1)).alias(id_col)
     return tagged.select(new_id, *[F.col(c) for c in members.columns])

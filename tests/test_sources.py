@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from sunfold.plans.history import cleaned_landings
 from sunfold.sources.forecasts import forecast_rejects, forecast_slots, rollup_responses, extract_observations
