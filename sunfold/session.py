@@ -16,6 +16,27 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings the jobs are designed for on a large cluster (pass them to the session builder).
+CLUSTER_SETTINGS = {
+    # Re-plan at run time: coalesce small shuffle partitions, split skewed join partitions,
+    # and turn sort-merge joins into broadcast joins when a side turns out small.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Start wide and let adaptive execution coalesce; sized for ~100 TB inputs on ~1000 executors.
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Broadcast only what the planner measured to be small.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Replace only the partitions a job writes.
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Keep large streaming state off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "sunfold") -> SparkSession:
     """A local session configured the way the library expects: AQE on, UTC, no UI."""
     parts = shuffle_partitions or cores
