@@ -450,14 +450,18 @@ def rebuild_history_and_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- daily runs ----------------------------------------------------------------------
 
 
-def _daily_start(spark: SparkSession, tables_dir: str, name: str) -> str:
+def loaded_state(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A fresh run folder holding the bootstrapped history and a full star load; returns the folder.
+
+    This is the starting state of a daily run.
+    """
     root, _ = _loaded_star(spark, tables_dir, name)
     return root
 
 
 def run_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily job for the latest run date, from the bootstrapped history and loaded star; returns the history."""
-    root = _daily_start(spark, tables_dir, "run_daily")
+    root = loaded_state(spark, tables_dir, "run_daily")
     responses = _t(spark, tables_dir, "forecast_responses")
     daily_jobs.run_daily(spark, responses, _t(spark, tables_dir, "geocode_responses"), latest_run_date(responses), root)
     return history_jobs.read_history(spark, root)
@@ -465,7 +469,7 @@ def run_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily job for every run date in ascending order; returns the final history."""
-    root = _daily_start(spark, tables_dir, "replay_daily_runs")
+    root = loaded_state(spark, tables_dir, "replay_daily_runs")
     daily_jobs.replay_daily_runs(spark, _t(spark, tables_dir, "forecast_responses"),
                                  _t(spark, tables_dir, "geocode_responses"), root)
     return history_jobs.read_history(spark, root)
