@@ -57,7 +57,7 @@ class HistoryPaths:
 
 @dataclass
 class HistoryReport:
-    n_rows: int
+    n_rows: int | None
     first_observed: _dt.datetime | None
     last_observed: _dt.datetime | None
     batch_rows: int = 0
@@ -85,12 +85,19 @@ def save_span(spark: SparkSession, root: str, report: HistoryReport) -> None:
 
 
 def load_span(spark: SparkSession, root: str) -> HistoryReport:
-    """The stored span, or one computed by a scan when none was stored yet."""
+    """The stored span, or one computed by a scan when none was stored yet or it was marked stale."""
     if path_exists(spark, _span_path(root)):
         row = spark.read.schema(SPAN_SCHEMA).json(_span_path(root)).first()
-        if row is not None:
+        if row is not None and row["n_rows"] is not None:
             return HistoryReport(row["n_rows"], row["first_observed"], row["last_observed"])
-    return report_span(read_history(spark, root))
+    report = report_span(read_history(spark, root))
+    save_span(spark, root, report)
+    return report
+
+
+def mark_span_stale(spark: SparkSession, root: str) -> None:
+    """Before a run of many upserts that skip span tracking: the span is recomputed when next read."""
+    save_span(spark, root, HistoryReport(None, None, None))
 
 
 def _in_months(df: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
@@ -178,13 +185,15 @@ def bootstrap(spark: SparkSession, backfill: DataFrame | None, landed: DataFrame
     return report
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_order: list[str] | None = None
-                ) -> tuple[HistoryReport, list[tuple[int, int]]]:
+def merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_order: list[str] | None = None,
+                track_span: bool = True) -> tuple[HistoryReport, list[tuple[int, int]]]:
     """Upsert a cleaned batch into the stored history; the batch wins on (city, observed_at).
 
     Only the (year, month) partitions the batch touches are read and
     rewritten. Rerunning the same batch leaves the history as it is. Returns
-    the history span and the touched months. The span is kept up to date
+    the history span and the touched months. With ``track_span=False`` the
+    span is left to the caller, who marks it stale first (``mark_span_stale``).
+    Otherwise the span is kept up to date
     from the touched months alone: an upsert never removes a key, so the row
     count changes by the touched months' growth and the span only widens.
     """
@@ -194,16 +203,18 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_order: l
         months = [(r["year"], r["month"]) for r in touched]
         n_batch = sum(r["n"] for r in touched)
         if not months:
-            return load_span(spark, root), []
-        previous = load_span(spark, root)
+            return (load_span(spark, root) if track_span else HistoryReport(None, None, None)), []
+        previous = load_span(spark, root) if track_span else None
         touched = _in_months(read_history(spark, root), months)
-        n_before, _, _ = _months_span(touched)
+        n_before = _months_span(touched)[0] if track_span else 0
         merged = upsert(touched, batch, batch_order).select(*HISTORY_COLUMNS)
         order = [*HISTORY_PARTITIONS, "city"]
         merged = merged.repartition(*order).sortWithinPartitions(*order)
         overwrite_partitions(merged, HistoryPaths(root).history, HISTORY_PARTITIONS)
     finally:
         batch.unpersist()
+    if not track_span:
+        return HistoryReport(None, None, None, batch_rows=n_batch), months
     n_after, first, last = _months_span(_in_months(read_history(spark, root), months))
     firsts = [t for t in (previous.first_observed, first) if t is not None]
     lasts = [t for t in (previous.last_observed, last) if t is not None]
