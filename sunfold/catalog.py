@@ -491,3 +491,12 @@ def unresolved_city_coordinates(spark: SparkSession, tables_dir: str) -> DataFra
 def best_time_to_visit_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship shares with chart labels: month abbreviation and percent text."""
     return reports.best_time_labels(reports.best_time_to_visit(history(spark, tables_dir)))
+
+
+def registry_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per configured city: history days under its exact name and other spellings, span, coordinates."""
+    return reports.registry_coverage(
+        _t(spark, tables_dir, "city_registry"),
+        history(spark, tables_dir),
+        resolve_coordinates(_t(spark, tables_dir, "geocode_responses")),
+    )

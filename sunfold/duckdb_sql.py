@@ -606,3 +606,15 @@ SELECT city, month,
        ['Jan', 'Fév', 'Mar', 'Avr', 'Mai', 'Juin', 'Juil', 'Août', 'Sep', 'Oct', 'Nov', 'Déc'][month] AS month_label,
        n_days, printf('%.1f', share * 100) || '%' AS share_text
 FROM cells"""
+
+REGISTRY_COVERAGE_SQL = f"""{HISTORY},
+  per_name AS (SELECT city, count(*) AS n_days, min(observed_at) AS first_observed, max(observed_at) AS last_observed
+               FROM history GROUP BY city),
+  coords AS ({RESOLVE_CITY_COORDINATES_SQL.replace("WITH candidates", "WITH geo_candidates").replace("FROM candidates", "FROM geo_candidates")})
+SELECT r.city_id, r.city_name, r.active, coalesce(e.n_days, 0) AS n_days,
+       coalesce((SELECT sum(p.n_days) FROM per_name p WHERE lower(trim(p.city)) = lower(trim(r.city_name))), 0)
+         - coalesce(e.n_days, 0) AS n_days_other_spellings,
+       (SELECT count(*) FROM per_name p WHERE lower(trim(p.city)) = lower(trim(r.city_name))) AS n_spellings,
+       e.first_observed, e.last_observed,
+       EXISTS (SELECT 1 FROM coords c WHERE c.city = r.city_name) AS has_coordinates
+FROM city_registry r LEFT JOIN per_name e ON e.city = r.city_name"""

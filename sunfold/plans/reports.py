@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import month_label, percent_text, season_rank
@@ -154,3 +154,44 @@ def wind_visibility_points(history: DataFrame) -> DataFrame:
     return history.where(F.col("wind_speed").isNotNull() & F.col("visibility").isNotNull()).select(
         "city", "observed_at", "wind_speed", "visibility", "season"
     )
+
+
+def normalized_name(name: Column) -> Column:
+    """City text compared without case or surrounding blanks."""
+    return F.lower(F.trim(name))
+
+
+def registry_coverage(registry: DataFrame, history: DataFrame, coordinates: DataFrame) -> DataFrame:
+    """Per configured city: history days under its exact name and under spelling variants, its span,
+    and whether the stored geocoding resolves the exact name.
+
+    Variants (other case, surrounding blanks) are counted apart so that a feed writing a city
+    differently shows up instead of silently splitting its history. Every history and geocoding
+    table is reduced to one row per city text before the (exact and normalized) joins.
+    """
+    per_name = history.groupBy("city").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.min("observed_at").alias("first_observed"),
+        F.max("observed_at").alias("last_observed"),
+    )
+    exact = per_name.select(F.col("city").alias("city_name"), "n_days", "first_observed", "last_observed")
+    variants = (
+        per_name.select(normalized_name(F.col("city")).alias("norm"), F.col("city"), "n_days")
+        .groupBy("norm")
+        .agg(F.sum("n_days").alias("n_days_any_spelling"), F.count(F.lit(1)).alias("n_spellings"))
+    )
+    located = coordinates.select(F.col("city").alias("city_name"), F.lit(True).alias("has_coordinates"))
+    base = registry.select("city_id", "city_name", "active", normalized_name(F.col("city_name")).alias("norm"))
+    out = (
+        base.join(exact, "city_name", "left")
+        .join(variants, "norm", "left")
+        .join(located, "city_name", "left")
+    )
+    return out.select(
+        "city_id", "city_name", "active",
+        F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"),
+        (F.coalesce("n_days_any_spelling", F.lit(0)) - F.coalesce("n_days", F.lit(0))).cast("long").alias("n_days_other_spellings"),
+        F.coalesce("n_spellings", F.lit(0)).cast("long").alias("n_spellings"),
+        "first_observed", "last_observed",
+        F.coalesce("has_coordinates", F.lit(False)).alias("has_coordinates"),
+    )

@@ -48,6 +48,7 @@ REPORTS = {
     "best_time_matrix": S.BEST_TIME_MATRIX_SQL,
     "unresolved_city_coordinates": S.UNRESOLVED_CITY_COORDINATES_SQL,
     "best_time_to_visit_labels": S.BEST_TIME_TO_VISIT_LABELS_SQL,
+    "registry_coverage": S.REGISTRY_COVERAGE_SQL,
 }
 
 ORDERED = {"preview_rows", "rows_per_city", "recommended_days_per_city", "temperature_series", "top_conditions"}
