@@ -87,7 +87,7 @@ def normalize_history_exports(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def clean_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The normalized history, cleaned: undated lines dropped, calendar, season, flags, score, verdict."""
+    """The normalized history, cleaned: undated lines dropped, calendar, season, flags, score, recommendation."""
     return cleaned_backfill(_t(spark, tables_dir, "history_exports"), BACKFILL_EXTRACTED_AT)
 
 

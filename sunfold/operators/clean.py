@@ -1,4 +1,4 @@
-"""The cleaning rule: drop undated rows, add calendar parts, season, flags, score and verdict.
+"""The cleaning rule: drop undated rows, add calendar parts, season, flags, score and recommendation.
 
 Every job that speaks of "cleaned" rows means this chain. A missing (null or
 NaN) measure makes its flag false, so flags and score are never null.

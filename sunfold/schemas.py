@@ -55,7 +55,7 @@ RAW_OBSERVATION = _struct(
 RAW_COLUMNS = RAW_OBSERVATION.fieldNames()
 
 # Cleaned observations and the merged history: raw layout without the slot
-# count, plus calendar parts, season, four comfort flags, score and verdict.
+# count, plus calendar parts, season, four comfort flags, score and recommendation.
 CLEANED = _struct(
     *[(f.name, f.dataType) for f in RAW_OBSERVATION.fields if f.name != "n_slots"],
     ("year", IntegerType()),
