@@ -122,10 +122,8 @@ STAR_STATE = _struct(
 )
 SCHEMA_VERSION = "1.1"
 
-# JSON layout of a stored forecast response body.
+# JSON layout of a stored forecast response body (only the slot list is read).
 FORECAST_BODY = _struct(
-    ("cod", StringType()),
-    ("cnt", LongType()),
     (
         "list",
         ArrayType(
