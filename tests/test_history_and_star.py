@@ -116,3 +116,25 @@ def test_incremental_span_matches_a_full_scan(spark, workdir):
     full = report_span(read_history(spark, workdir))
     assert (report.n_rows, report.first_observed, report.last_observed) == (full.n_rows, full.first_observed, full.last_observed)
     assert report.n_rows == 3 and report.batch_rows == 2
+
+
+def test_rerun_after_a_stop_before_the_mark_gives_the_same_tables(spark, workdir):
+    from sunfold.plans.star import FACT_PARTITIONS, extend_dimensions, fact_rows, seed_dimensions
+    from sunfold.sources.sinks import append_table
+
+    city, cond = _prior(spark)
+    hist = _cleaned(spark, [("A", 1, 25.0, "Clear"), ("C", 1, 25.0, None), ("B", 2, 10.0, "Rain")])
+    clean_root, stopped_root = f"{workdir}/clean", f"{workdir}/stopped"
+    load_star(spark, hist, clean_root, city, cond)
+    # The stopped load wrote dimensions and facts but not the mark.
+    seed_dimensions(spark, stopped_root, city, cond)
+    extend_dimensions(spark, stopped_root, hist)
+    append_table(fact_rows(hist, read_star(spark, stopped_root)), StarPaths(stopped_root).facts, FACT_PARTITIONS)
+    load_star(spark, hist, stopped_root, city, cond)
+
+    def tables(root):
+        star = read_star(spark, root)
+        return [sorted(repr(tuple(r)) for r in df.collect()) for df in (star.dim_city, star.dim_date, star.dim_conditions, star.facts)]
+
+    assert tables(clean_root) == tables(stopped_root)
+    assert load_state(spark, StarPaths(stopped_root).state) == load_state(spark, StarPaths(clean_root).state)
