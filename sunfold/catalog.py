@@ -21,26 +21,16 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators.normalize import missing_columns, normalize_history
-from .plans import approx, profile, reports
-from .plans.history import bootstrap_history as _bootstrap_history
-from .plans.history import cleaned_backfill, cleaned_landings, rows_since, time_span
-from .operators.dedupe import keep_last
-from .schemas import (
-    FACT_COLUMNS,
-    FORECAST_REQUIRED_COLUMNS,
-    HISTORY,
-    HISTORY_COLUMNS,
-    HISTORY_EXPORT_COLUMNS,
-    LANDED_REQUIRED_COLUMNS,
-    RAW_COLUMNS,
-)
 from .jobs import daily as daily_jobs
 from .jobs import history as history_jobs
 from .jobs.exports import FACT_WEATHER_CSV, export_history_csv, export_star_csv, read_csv_export
 from .jobs.forecasts import extract_forecasts
 from .jobs.rebuild import rebuild
-from .plans import dashboard
+from .operators.dedupe import keep_last
+from .operators.normalize import missing_columns, normalize_history
+from .plans import approx, dashboard, profile, reports
+from .plans.history import bootstrap_history as _bootstrap_history
+from .plans.history import cleaned_backfill, cleaned_landings, rows_since, time_span
 from .plans.star import (
     Star,
     extend_dim_city,
@@ -51,6 +41,15 @@ from .plans.star import (
     read_star,
     seed_dimensions,
 )
+from .schemas import (
+    FACT_COLUMNS,
+    FORECAST_REQUIRED_COLUMNS,
+    HISTORY,
+    HISTORY_COLUMNS,
+    HISTORY_EXPORT_COLUMNS,
+    LANDED_REQUIRED_COLUMNS,
+    RAW_COLUMNS,
+)
 from .session import new_run_root
 from .sources.forecasts import forecast_rejects, forecast_slots, rollup_responses
 from .sources.geocode import resolve_coordinates, unresolved_cities
@@ -276,8 +275,8 @@ def rollup_forecast_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_forecast_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the forecast extraction over every run date and return the stored raw rows.
 
-    Writes raw rows by run date and city, the rejects, and the resolved
-    coordinates under a fresh run folder.
+    Writes the raw rows (partitioned by run date, clustered by city), the
+    rejects, and the resolved coordinates under a fresh run folder.
     """
     root = new_run_root(spark, "extract_forecast_observations")
     stored = extract_forecasts(
