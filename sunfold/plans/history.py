@@ -68,7 +68,9 @@ def merge_history(backfill: DataFrame | None, landed: DataFrame | None) -> DataF
     if not parts:
         raise ValueError("merging a history needs a backfill, landed rows, or both")
     union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    merged = keep_last(union, KEYS, _delivery_order(), drop=[_SOURCE, "seq", *LANDED_ORDER])
+    # The delivery order is total: seq is unique, and a landed line is identified by its
+    # landing, path and line number, so only identical copies tie.
+    merged = keep_last(union, KEYS, _delivery_order(), drop=[_SOURCE, "seq", *LANDED_ORDER], tie_break=False)
     return require_columns(merged.select(*HISTORY_COLUMNS), HISTORY_REQUIRED_COLUMNS, "merged history")
 
 
