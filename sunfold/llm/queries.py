@@ -12,8 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_run_root
 from ..sources.tables import read_table
+from .language_id import identify_languages, train_languages
+from .packing import pack_documents
 from .token_counts import count_tokens
+from .token_shards import read_documents, write_shards
 
 TOKEN_LIMIT = 512
 
@@ -27,3 +31,32 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it has more tokens than TOKEN_LIMIT."""
     counts = count_tokens(read_table(spark, tables_dir, "documents"), byte_tokenizer())
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def documents_read_from_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as compressed token shards (end id 0) and read every document back from them."""
+    path = f"{new_run_root(spark, 'token-shards')}/shards"
+    write_shards(read_table(spark, tables_dir, "documents"), path, byte_tokenizer(), end_id=0)
+    return read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in packed sequences of 2048 ids (end id 1)."""
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), byte_tokenizer(), end_id=1)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the labelled documents outside a fixed quarter.
+
+    The quarter (crc32 of the id's text, modulo 4, equal to 2) is held out so
+    that accuracy can be measured on it.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = train_languages(docs.filter(~held_out))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte"
+    )
