@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_root
 from ..sources.tables import read_table
+from .decontamination import find_benchmark_items
 from .language_id import identify_languages, train_languages
+from .licences import scan_licences
+from .near_duplicates import near_duplicate_groups
 from .packing import pack_documents
+from .quality import judge_quality
 from .token_counts import count_tokens
 from .token_shards import read_documents, write_shards
 
@@ -60,3 +64,23 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document (5-word shingles, similarity of 75 % or more)."""
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), words=5, percent=75)
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the edits between them."""
+    return find_benchmark_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it passes all rules."""
+    return judge_quality(read_table(spark, tables_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that documents name in their text."""
+    return scan_licences(read_table(spark, tables_dir, "documents"))
