@@ -16,6 +16,7 @@ from ..session import new_run_root
 from ..sources.tables import read_table
 from .decontamination import find_benchmark_items
 from .language_id import identify_languages, train_languages
+from .language_model import score_documents
 from .licences import scan_licences
 from .near_duplicates import near_duplicate_groups
 from .packing import pack_documents
@@ -84,3 +85,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that documents name in their text."""
     return scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probabilities of every document, learned from the documents outside a fixed seventh.
+
+    The seventh (crc32 of the id's text, modulo 7, equal to 2) is held out.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_documents(docs, docs.filter(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
