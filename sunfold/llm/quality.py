@@ -40,7 +40,7 @@ class Rule:
 # Published rules of thumb for web text (word length, symbols, repeated lines, letters, ellipses, bullets).
 RULES = [
     Rule("word_length", lambda: ~(F.col("word_chars") / F.col("n_words")).between(2.5, 12)),
-    Rule("symbols", lambda: F.col("n_symbols") > 0.1 * F.col("word_chars")),
+    Rule("symbols", lambda: F.col("n_symbols") > 0.1 * F.col("n_words")),
     Rule("repeated_lines", lambda: F.col("n_dup_lines") > 0.3 * F.regexp_count("text", F.lit("\n")) + 1),
     Rule("letters", lambda: F.length(F.regexp_replace("text", r"\P{L}+", "")) < 0.6 * F.col("word_chars")),
     Rule("ellipses", lambda: F.regexp_count("text", F.lit(r"(?:\.\.\.|…)[ \t]*(?:\n|$)")) > 0.3 * F.regexp_count("text", F.lit("\n")) + 1),
@@ -107,7 +107,6 @@ def order_rules(measured: DataFrame, rules: list[Rule], sample_documents: int =
 
     Only the order depends on the sample and on timings, never which documents are kept.
     """
-    # hashed ids would need an id column: a plain limit reads only the first partitions
     sample = store(measured.limit(sample_documents), "rule-sample")
 
     def timed(condition: Column) -> tuple[float, int]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_root
@@ -20,6 +20,7 @@ from .language_model import score_documents
 from .licences import scan_licences
 from .near_duplicates import near_duplicate_groups
 from .packing import pack_documents
+from .personal_data import find_personal_data, train_span_field
 from .quality import judge_quality
 from .token_counts import count_tokens
 from .token_shards import read_documents, write_shards
@@ -97,3 +98,22 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_documents(docs, docs.filter(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the pattern spans, and all spans as text."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, train_span_field(docs))
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(counted(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
