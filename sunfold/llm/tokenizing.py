@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 
-import numpy as np
 import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -55,13 +55,13 @@ class TextEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
         cut: list[list[str] | None] = []
-        fresh_first: dict[str, None] = {}
-        fresh_later: dict[str, None] = {}
+        fresh_first: set[str] = set()
+        fresh_later: set[str] = set()
         if len(self._first) + len(self._later) > CACHE_PIECES:
             self._first, self._later = {}, {}
         first, later = self._first, self._later
@@ -73,8 +73,8 @@ class TextEncoder:
             pieces = _CUT.split(text) if _ODD_GAP.search(text) else text.split(" ")
             cut.append(pieces)
             if pieces[0] not in first:
-                fresh_first[pieces[0]] = None
-            fresh_later.update(dict.fromkeys(p for p in pieces[1:] if p not in later))
+                fresh_first.add(pieces[0])
+            fresh_later |= set(pieces[1:]).difference(later)
         first.update(zip(fresh_first, self._encode(list(fresh_first)), strict=True))
         later.update(zip(fresh_later, self._encode([" " + p for p in fresh_later]), strict=True))
         return [
