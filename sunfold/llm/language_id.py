@@ -59,7 +59,7 @@ class LanguageModel:
         self.languages = sorted(counts)
         self.costs: list[tuple[HashIndex, np.ndarray]] = []
         self.escapes: list[tuple[HashIndex, np.ndarray]] = []
-        for order in range(ORDER + 1):
+        for order in range(ORDER + 1 if counts else 0):
             grams = [counts[name][order] for name in self.languages]
             keys, owner = np.unique(np.concatenate([g for g, _ in grams]), return_inverse=True)
             seen = np.zeros((len(keys), len(grams)), np.float64)

@@ -39,7 +39,7 @@ class Rule:
 
 # Published rules of thumb for web text (word length, symbols, repeated lines, letters, ellipses, bullets).
 RULES = [
-    Rule("word_length", lambda: ~(F.col("word_chars") / F.col("n_words")).between(2.5, 12)),
+    Rule("word_length", lambda: ~F.col("word_chars").between(2.5 * F.col("n_words"), 12 * F.col("n_words"))),
     Rule("symbols", lambda: F.col("n_symbols") > 0.1 * F.col("n_words")),
     Rule("repeated_lines", lambda: F.col("n_dup_lines") > 0.3 * F.regexp_count("text", F.lit("\n")) + 1),
     Rule("letters", lambda: F.length(F.regexp_replace("text", r"\P{L}+", "")) < 0.6 * F.col("word_chars")),
