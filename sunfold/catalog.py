@@ -27,7 +27,7 @@ from .jobs.exports import FACT_WEATHER_CSV, export_history_csv, export_star_csv,
 from .jobs.forecasts import extract_forecasts
 from .jobs.rebuild import rebuild
 from .operators.dedupe import keep_last
-from .operators.normalize import missing_columns, normalize_history
+from .operators.normalize import missing_columns, normalize_history, require_columns
 from .plans import approx, dashboard, profile, reports
 from .plans.history import bootstrap_history as _bootstrap_history
 from .plans.history import cleaned_backfill, cleaned_landings, rows_since, time_span
@@ -51,6 +51,7 @@ from .schemas import (
     RAW_COLUMNS,
 )
 from .session import new_run_root
+from .sources.csv_files import EXPORT_TYPES
 from .sources.forecasts import forecast_rejects, forecast_slots, rollup_responses
 from .sources.geocode import resolve_coordinates, unresolved_cities
 from .sources.landings import landed_file_rejects, landing_day, missing_required, weather_files
@@ -102,7 +103,13 @@ def consolidate_history_exports(spark: SparkSession, tables_dir: str) -> DataFra
     """All export lines stacked by column name, every line and duplicate kept."""
     exports = _t(spark, tables_dir, "history_exports")
     wanted = ["seq", "export_file", *HISTORY_EXPORT_COLUMNS]
-    return exports.select(*[F.col(c) if c in exports.columns else F.lit(None).alias(c) for c in wanted])
+    return exports.select(*[F.col(c) if c in exports.columns else F.lit(None).cast(EXPORT_TYPES.get(c, "string")).alias(c) for c in wanted])
+
+
+def complete_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stacked export lines; fails, naming them, when the table lacks columns the backfill needs."""
+    require_columns(_t(spark, tables_dir, "history_exports"), HISTORY_EXPORT_COLUMNS, "history exports")
+    return consolidate_history_exports(spark, tables_dir)
 
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,7 +318,7 @@ def latest_run_date(responses: DataFrame) -> _dt.date:
 def run_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole backfill: stack exports by column name, normalize, clean, store; returns the stored cleaned rows."""
     root = new_run_root(spark, "run_backfill")
-    stored = history_jobs.run_backfill(spark, consolidate_history_exports(spark, tables_dir), root, BACKFILL_EXTRACTED_AT)
+    stored = history_jobs.run_backfill(spark, complete_exports(spark, tables_dir), root, BACKFILL_EXTRACTED_AT)
     return stored.select("seq", *HISTORY_COLUMNS)
 
 
@@ -441,7 +448,7 @@ def compare_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_history_and_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute backfill, history, dimensions, facts and mark in a new location; returns the facts."""
     root = new_run_root(spark, "rebuild_history_and_star")
-    rebuild(spark, consolidate_history_exports(spark, tables_dir), _t(spark, tables_dir, "raw_landings"), root,
+    rebuild(spark, complete_exports(spark, tables_dir), _t(spark, tables_dir, "raw_landings"), root,
             BACKFILL_EXTRACTED_AT)
     return read_star(spark, root).facts.select(*FACT_COLUMNS)
 

@@ -161,13 +161,13 @@ def fact_rows(rows: DataFrame, star: Star) -> DataFrame:
 
     The dimension joins are left to the planner: a dimension below the
     broadcast threshold is broadcast, a larger one is joined by shuffle. The
-    conditions join is null-safe so that a null condition keeps its fact.
+    city and conditions joins are null-safe so that a null member keeps its fact.
     """
     city = star.dim_city.select("city_id", "city_name")
     date = star.dim_date.select("date_id", "full_date")
     cond = star.dim_conditions.select("condition_id", "condition_name")
     joined = (
-        rows.join(city, rows["city"] == city["city_name"], "inner")
+        rows.join(city, rows["city"].eqNullSafe(city["city_name"]), "inner")
         .join(date, rows["observed_at"] == date["full_date"], "inner")
         .join(cond, rows["conditions"].eqNullSafe(cond["condition_name"]), "inner")
     )

@@ -47,5 +47,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("text").load(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
