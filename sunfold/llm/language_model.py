@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import pickle
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,9 @@ UNITS, WINDOW, LANES = 24, 32, 64
 # The network learns from at most so many documents and words.
 TRAINING_TEXTS, TRAINING_WORDS, EPOCHS = 1500, 500_000, 2
 
+# Runs of texts (of about a megabyte each) scored side by side: the more, the wider each step.
+SCORED_RUNS = 32
+
 # A word making up at least 1/FREQUENT_SHARE of all tokens is looked up in a broadcast
 # table, which therefore never exceeds this many rows.
 FREQUENT_SHARE = 2_000_000
@@ -263,42 +267,48 @@ def score_documents(docs: DataFrame, training: DataFrame, id_column: str = "doc_
     model = spark.sparkContext.broadcast(pickle.loads(found.model) if found else RecurrentModel(start))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, ids_of, uses_of = index.value
         for batch in batches:
             rows = batch.column(0).to_numpy()
-            for first, hashes, bounds in _texts_as_words(batch.column(1)):
-                n = len(bounds) - 1
-                text = np.repeat(np.arange(n), np.diff(bounds))
-                at = find.find(hashes)
-                frequent = at >= 0
-                seen = np.where(frequent, uses_of[at], 0) if len(uses_of) else np.zeros(len(at), np.int64)
-                known = np.where(frequent, ids_of[at], OTHER) if len(ids_of) else np.zeros(len(at), np.int32)
-                logs = np.log10(seen + 1.0)
-                network = model.value.score(np.split(known, bounds[1:-1]))
-                # words to be looked up in the full table: one entry per text and word
-                rare = np.flatnonzero(~frequent)
-                rare = rare[np.lexsort((hashes[rare], text[rare]))]
-                new = np.ones(len(rare), bool)
-                new[1:] = (hashes[rare][1:] != hashes[rare][:-1]) | (text[rare][1:] != text[rare][:-1])
-                heads = np.flatnonzero(new)
-                times = np.diff(np.append(heads, len(rare)))
-                m, own = len(heads), rows[first : first + n]
-                none = np.zeros(m)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate([own, own[text[rare[heads]]]])),
-                        pa.array(np.concatenate([mix(own.astype(np.uint64) + np.uint64(2)), hashes[rare[heads]]]).view(np.int64)),
-                        pa.array(np.concatenate([np.zeros(n, np.int64), times])),
-                        pa.array(np.concatenate([np.diff(bounds) + 1, np.zeros(m, np.int64)])),
-                        pa.array(np.concatenate([np.bincount(text[frequent], minlength=n) + (ends > 0), np.zeros(m, np.int64)])),
-                        pa.array(np.concatenate([np.bincount(text, logs, n) + np.log10(ends + 1.0), none])),
-                        pa.array(np.concatenate([
-                            network / np.log(10) + np.bincount(text, (logs - np.log10(other_tokens + other_words + 1.0)) * (known == OTHER), n), none,
-                        ])),
-                        batch.column(2).take(pa.array([*range(first, first + n)] + [None] * m, pa.int32())),
-                    ],
-                    ["row", "word", "times", "n_tokens", "n_known", "base", "model", "id"],
-                )
+            for runs in batched(_texts_as_words(batch.column(1)), SCORED_RUNS):
+                yield from scored_runs(batch, rows, runs)
+
+    def scored_runs(batch: pa.RecordBatch, rows: np.ndarray, runs: tuple) -> Iterator[pa.RecordBatch]:
+        find, ids_of, uses_of = index.value
+        places = [find.find(hashes) for _, hashes, _ in runs]
+        inputs = [np.where(at >= 0, ids_of[at], OTHER) if len(ids_of) else np.zeros(len(at), np.int32) for at in places]
+        networks = model.value.score([text for known, run in zip(inputs, runs, strict=True) for text in np.split(known, run[2][1:-1])])
+        done = 0
+        for (first, hashes, bounds), at, known in zip(runs, places, inputs, strict=True):
+            n = len(bounds) - 1
+            network, done = networks[done : done + n], done + n
+            text = np.repeat(np.arange(n), np.diff(bounds))
+            frequent = at >= 0
+            seen = np.where(frequent, uses_of[at], 0) if len(uses_of) else np.zeros(len(at), np.int64)
+            logs = np.log10(seen + 1.0)
+            # words to be looked up in the full table: one entry per text and word
+            rare = np.flatnonzero(~frequent)
+            rare = rare[np.lexsort((hashes[rare], text[rare]))]
+            new = np.ones(len(rare), bool)
+            new[1:] = (hashes[rare][1:] != hashes[rare][:-1]) | (text[rare][1:] != text[rare][:-1])
+            heads = np.flatnonzero(new)
+            times = np.diff(np.append(heads, len(rare)))
+            m, own = len(heads), rows[first : first + n]
+            none = np.zeros(m)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([own, own[text[rare[heads]]]])),
+                    pa.array(np.concatenate([mix(own.astype(np.uint64) + np.uint64(2)), hashes[rare[heads]]]).view(np.int64)),
+                    pa.array(np.concatenate([np.zeros(n, np.int64), times])),
+                    pa.array(np.concatenate([np.diff(bounds) + 1, np.zeros(m, np.int64)])),
+                    pa.array(np.concatenate([np.bincount(text[frequent], minlength=n) + (ends > 0), np.zeros(m, np.int64)])),
+                    pa.array(np.concatenate([np.bincount(text, logs, n) + np.log10(ends + 1.0), none])),
+                    pa.array(np.concatenate([
+                        network / np.log(10) + np.bincount(text, (logs - np.log10(other_tokens + other_words + 1.0)) * (known == OTHER), n), none,
+                    ])),
+                    batch.column(2).take(pa.array([*range(first, first + n)] + [None] * m, pa.int32())),
+                ],
+                ["row", "word", "times", "n_tokens", "n_known", "base", "model", "id"],
+            )
 
     id_type = docs.schema[id_column].dataType.simpleString()
     parts = docs.select(
