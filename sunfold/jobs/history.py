@@ -100,7 +100,7 @@ def mark_span_stale(spark: SparkSession, root: str) -> None:
     save_span(spark, root, HistoryReport(None, None, None))
 
 
-def _in_months(df: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
+def in_months(df: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
     cond = F.lit(False)
     for y, m in months:
         cond = cond | ((F.col("year") == y) & (F.col("month") == m))
@@ -205,7 +205,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_order: l
         if not months:
             return (load_span(spark, root) if track_span else HistoryReport(None, None, None)), []
         previous = load_span(spark, root) if track_span else None
-        touched = _in_months(read_history(spark, root), months)
+        touched = in_months(read_history(spark, root), months)
         n_before = _months_span(touched)[0] if track_span else 0
         merged = upsert(touched, batch, batch_order).select(*HISTORY_COLUMNS)
         order = [*HISTORY_PARTITIONS, "city"]
@@ -215,7 +215,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_order: l
         batch.unpersist()
     if not track_span:
         return HistoryReport(None, None, None, batch_rows=n_batch), months
-    n_after, first, last = _months_span(_in_months(read_history(spark, root), months))
+    n_after, first, last = _months_span(in_months(read_history(spark, root), months))
     firsts = [t for t in (previous.first_observed, first) if t is not None]
     lasts = [t for t in (previous.last_observed, last) if t is not None]
     report = HistoryReport(previous.n_rows - n_before + n_after, min(firsts, default=None), max(lasts, default=None),
