@@ -12,7 +12,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ..schemas import SCHEMA_VERSION, STAR_STATE
 from .tables import read_or_empty
@@ -37,17 +36,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
-def clear_partitions(spark: SparkSession, path: str, partitions: list[dict[str, int]]) -> None:
-    """Replace the rows of the named partitions of ``path`` by none (an overwrite leaves partitions without new rows alone)."""
-    if not partitions:
-        return
-    schema = spark.read.parquet(path).schema
-    for values in partitions:
-        columns = StructType([f for f in schema if f.name not in values])
-        folder = "/".join(f"{name}={value}" for name, value in values.items())
-        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{folder}")
-
-
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Add rows to the table at ``path`` (created when absent)."""
     writer = df.write.mode("append").format("parquet")

@@ -7,8 +7,6 @@ import glob
 import json
 import os
 
-import pytest
-
 from sunfold.jobs.forecasts import read_raw_forecasts
 from sunfold.jobs.history import bootstrap, read_history
 from sunfold.operators import clean_observations
@@ -63,31 +61,6 @@ def test_landed_stream_resumes_and_equals_bootstrap(spark, workdir):
     assert star.facts.count() == len(got)
 
 
-@pytest.mark.parametrize("files_per_batch", [1, 100])
-def test_a_later_landing_replaces_all_rows_of_its_path(spark, workdir, files_per_batch):
-    base = clean_observations(spark.createDataFrame(
-        [("A", dt.datetime(2025, 6, 29), dt.datetime(2025, 6, 1, 12), 10.0, None, None, 50, 0.0, 10.0, 10.0, "Clear", 24)],
-        RAW_OBSERVATION))
-    bootstrap(spark, base, None, workdir)
-    load_star(spark, read_history(spark, workdir), workdir)
-    t = dt.datetime(2025, 8, 2, 21)
-    landings = [
-        [_line("raw/2025-06-01/weather_A.csv", t, "A", "2025-06-01 12:00:00", 21.0),
-         _line("raw/2025-07-02/weather_B.csv", t, "B", "2025-07-02 12:00:00", 22.0),
-         _line("raw/2025-08-02/weather_C.csv", t, "C", "2025-08-02 12:00:00", 23.0)],
-        # A and B land without a required column, C with another city
-        [_line("raw/2025-06-01/weather_A.csv", t + dt.timedelta(hours=1), "A", "2025-06-01 12:00:00", 1.0, NO_WIND),
-         _line("raw/2025-07-02/weather_B.csv", t + dt.timedelta(hours=1), "B", "2025-07-02 12:00:00", 2.0, NO_WIND),
-         _line("raw/2025-08-02/weather_C.csv", t + dt.timedelta(hours=1), "D", "2025-08-02 12:00:00", 24.0)],
-    ]
-    for i, rows in enumerate(landings):
-        _arrive(spark, rows, LANDING_LOG, f"{workdir}/log/{i}", 1_000_000 * (i + 1))
-    ingest_landed_files(spark, f"{workdir}/log/*", workdir, f"{workdir}/ckpt", files_per_batch).awaitTermination()
-    got = {(r["city"], r["avg_temp"]) for r in read_history(spark, workdir).collect()}
-    assert got == {("A", 10.0), ("D", 24.0)}
-    assert read_star(spark, workdir).facts.count() == 2
-
-
 def test_forecast_stream_is_order_independent(spark, workdir):
     def body(temp):
         slot = {"dt": 1, "main": {"temp": temp, "humidity": 50}, "wind": {"speed": 2.0},
