@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from .jobs import daily as daily_jobs
 from .jobs import history as history_jobs
 from .jobs.exports import FACT_WEATHER_CSV, export_history_csv, export_star_csv, read_csv_export
-from .jobs.forecasts import extract_forecasts
+from .jobs.forecasts import ForecastPaths, extract_forecasts, store_coordinates
 from .jobs.rebuild import rebuild
 from .operators.dedupe import keep_last
 from .operators.normalize import missing_columns, normalize_history, require_columns
@@ -55,6 +55,7 @@ from .sources.csv_files import EXPORT_TYPES
 from .sources.forecasts import forecast_rejects, forecast_slots, rollup_responses
 from .sources.geocode import resolve_coordinates, unresolved_cities
 from .sources.landings import landed_file_rejects, landing_day, missing_required, weather_files
+from .sources.sinks import write_table
 from .sources.tables import read_table
 
 # Extraction stamp given to every backfilled history row.
@@ -82,18 +83,25 @@ def history(spark: SparkSession, tables_dir: str, extracted_at: _dt.datetime = B
 
 
 def normalize_history_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every history export line in the 12-column raw layout, with its arrival number ``seq``."""
-    return normalize_history(_t(spark, tables_dir, "history_exports"), BACKFILL_EXTRACTED_AT)
+    """Store every history export line in the 12-column raw layout, with its arrival number ``seq``."""
+    path = history_jobs.HistoryPaths(new_run_root(spark, "normalize_history_exports")).normalized
+    write_table(normalize_history(_t(spark, tables_dir, "history_exports"), BACKFILL_EXTRACTED_AT), path)
+    return spark.read.parquet(path)
 
 
 def clean_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The normalized history, cleaned: undated lines dropped, calendar, season, flags, score, recommendation."""
-    return cleaned_backfill(_t(spark, tables_dir, "history_exports"), BACKFILL_EXTRACTED_AT)
+    """Store the normalized history, cleaned: undated lines dropped, calendar, season, flags, score, recommendation.
+
+    The count, mean and quartiles of its precipitation are logged.
+    """
+    root = new_run_root(spark, "clean_history_backfill")
+    exports = _t(spark, tables_dir, "history_exports")
+    return history_jobs.run_backfill(spark, exports, root, BACKFILL_EXTRACTED_AT).select("seq", *HISTORY_COLUMNS)
 
 
 def dedupe_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One cleaned backfill row per city and day: the line that arrived last (largest ``seq``)."""
-    cleaned = clean_history_backfill(spark, tables_dir)
+    cleaned = cleaned_backfill(_t(spark, tables_dir, "history_exports"), BACKFILL_EXTRACTED_AT)
     latest = keep_last(cleaned, ["city", "observed_at"], ["seq"])
     return latest.select("seq", "city", "observed_at", "avg_temp", "precipitation", "wind_speed", "visibility",
                          "conditions", "score", "recommended")
@@ -293,8 +301,13 @@ def extract_forecast_observations(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def resolve_city_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first geocoding candidate per queried city text, from the latest usable response."""
-    return resolve_coordinates(_t(spark, tables_dir, "geocode_responses"))
+    """The first geocoding candidate per queried city text, from the latest usable response.
+
+    Stores the coordinates and, beside them, the cities that no response resolves.
+    """
+    paths = ForecastPaths(new_run_root(spark, "resolve_city_coordinates"))
+    store_coordinates(_t(spark, tables_dir, "geocode_responses"), paths)
+    return spark.read.parquet(paths.coordinates)
 
 
 # --- jobs: backfill, landed days, merges ------------------------------------------
@@ -355,7 +368,7 @@ def bootstrap_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_as_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the merged history as one CSV ordered by observation time; returns the file read back."""
+    """Write the merged history as CSV ordered by observation time; returns the files read back."""
     root = _bootstrapped(spark, tables_dir, "history_as_csv_export")
     path = f"{root}/export/history_csv"
     export_history_csv(history_jobs.read_history(spark, root), path)

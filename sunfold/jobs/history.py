@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.clean import clean_observations
-from ..operators.normalize import normalize_history, require_columns
-from ..plans.history import HISTORY_REQUIRED_COLUMNS, cleaned_landings, merge_history, time_span, upsert
+from ..operators.normalize import normalize_history
+from ..plans.history import cleaned_landings, merge_history, time_span, upsert
 from ..plans.profile import precipitation_summary
 from ..rules import DEFAULT_RULES, ComfortRules
 from ..schemas import HISTORY, HISTORY_COLUMNS
@@ -100,7 +100,7 @@ def mark_span_stale(spark: SparkSession, root: str) -> None:
     save_span(spark, root, HistoryReport(None, None, None))
 
 
-def _in_months(df: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
+def in_months(df: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
     cond = F.lit(False)
     for y, m in months:
         cond = cond | ((F.col("year") == y) & (F.col("month") == m))
@@ -120,7 +120,7 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
 def write_history(history: DataFrame, path: str) -> None:
     """Replace the whole history table, clustered by (year, month, city) for even writer tasks."""
     order = [*HISTORY_PARTITIONS, "city"]
-    write_table(history.repartitionByRange(*order).sortWithinPartitions(*order), path, HISTORY_PARTITIONS)
+    write_table(history.repartition(*order).sortWithinPartitions(*order), path, HISTORY_PARTITIONS)
 
 
 def run_backfill(spark: SparkSession, exports: DataFrame, root: str, extracted_at: _dt.datetime,
@@ -140,14 +140,6 @@ def run_backfill(spark: SparkSession, exports: DataFrame, root: str, extracted_a
     return stored
 
 
-def read_backfill(spark: SparkSession, root: str) -> DataFrame | None:
-    """The stored cleaned backfill, or None when none was written (a backfill is optional)."""
-    path = HistoryPaths(root).backfill
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path)
-
-
 def clean_landed_day(spark: SparkSession, landings: DataFrame, day: str, root: str,
                      rules: ComfortRules = DEFAULT_RULES) -> DataFrame:
     """Clean one day's landed files: list rejected files, fail when none is valid, store the cleaned day.
@@ -177,7 +169,6 @@ def bootstrap(spark: SparkSession, backfill: DataFrame | None, landed: DataFrame
     if not have_backfill and not have_landed:
         raise ValueError("no cleaned backfill and no cleaned landed day: nothing to merge")
     merged = merge_history(backfill if have_backfill else None, landed if have_landed else None)
-    require_columns(merged, HISTORY_REQUIRED_COLUMNS, "merged history")
     path = HistoryPaths(root).history
     write_history(merged, path)
     report = report_span(read_history(spark, root))
@@ -205,7 +196,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_order: l
         if not months:
             return (load_span(spark, root) if track_span else HistoryReport(None, None, None)), []
         previous = load_span(spark, root) if track_span else None
-        touched = _in_months(read_history(spark, root), months)
+        touched = in_months(read_history(spark, root), months)
         n_before = _months_span(touched)[0] if track_span else 0
         merged = upsert(touched, batch, batch_order).select(*HISTORY_COLUMNS)
         order = [*HISTORY_PARTITIONS, "city"]
@@ -215,7 +206,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_order: l
         batch.unpersist()
     if not track_span:
         return HistoryReport(None, None, None, batch_rows=n_batch), months
-    n_after, first, last = _months_span(_in_months(read_history(spark, root), months))
+    n_after, first, last = _months_span(in_months(read_history(spark, root), months))
     firsts = [t for t in (previous.first_observed, first) if t is not None]
     lasts = [t for t in (previous.last_observed, last) if t is not None]
     report = HistoryReport(previous.n_rows - n_before + n_after, min(firsts, default=None), max(lasts, default=None),

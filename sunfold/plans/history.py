@@ -51,6 +51,7 @@ def _delivery_order() -> list[Column]:
 
 
 def _tagged(df: DataFrame, source: int) -> DataFrame:
+    require_columns(df, HISTORY_REQUIRED_COLUMNS, "cleaned backfill" if source == _BACKFILL else "cleaned landed rows")
     out = df.withColumn(_SOURCE, F.lit(source))
     for name, dtype in (("seq", "long"), ("landed_at", "timestamp_ntz"), ("file_path", "string"), ("line_no", "int")):
         if name not in out.columns:
@@ -71,7 +72,7 @@ def merge_history(backfill: DataFrame | None, landed: DataFrame | None) -> DataF
     # The delivery order is total: seq is unique, and a landed line is identified by its
     # landing, path and line number, so only identical copies tie.
     merged = keep_last(union, KEYS, _delivery_order(), drop=[_SOURCE, "seq", *LANDED_ORDER], tie_break=False)
-    return require_columns(merged.select(*HISTORY_COLUMNS), HISTORY_REQUIRED_COLUMNS, "merged history")
+    return merged.select(*HISTORY_COLUMNS)
 
 
 def bootstrap_history(exports: DataFrame | None, landings: DataFrame | None, extracted_at: _dt.datetime,
@@ -99,11 +100,6 @@ def upsert(history: DataFrame, batch: DataFrame, batch_order: list[str] | None =
     return keep_last(union, KEYS, [_SOURCE, *order], drop=[_SOURCE, *order])
 
 
-def touched_months(df: DataFrame) -> DataFrame:
-    """Distinct (year, month) pairs of a batch: the history and fact partitions it changes."""
-    return df.select("year", "month").distinct()
-
-
 def time_span(history: DataFrame) -> DataFrame:
     """One row: n_rows, first_observed, last_observed."""
     return history.agg(

@@ -78,17 +78,15 @@ def monthly_climate(history: DataFrame) -> DataFrame:
 def correlation_matrix(history: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns`` (pairwise deletion of nulls).
 
-    One aggregation computes the co-moments of all pairs. A pair with fewer
+    One aggregation computes the co-moments of all unordered pairs. A pair with fewer
     than two complete rows or a constant side has a null correlation.
     """
     cells = []
-    for x in columns:
-        for y in columns:
+    for i, x in enumerate(columns):
+        for y in columns[i:]:
             xv, yv = F.col(x).cast("double"), F.col(y).cast("double")
             cells.append(
                 F.struct(
-                    F.lit(x).alias("var_x"),
-                    F.lit(y).alias("var_y"),
                     F.regr_count(yv, xv).alias("n"),
                     F.regr_sxy(yv, xv).alias("sxy"),
                     F.regr_sxx(yv, xv).alias("sxx"),
@@ -96,7 +94,12 @@ def correlation_matrix(history: DataFrame, columns: list[str] = CORRELATION_COLU
                 ).alias(f"{x}__{y}")
             )
     moments = history.agg(*cells)
-    rows = moments.select(F.explode(F.array(*[F.col(f"{x}__{y}") for x in columns for y in columns])).alias("c"))
+
+    def cell(x: str, y: str) -> Column:
+        first, second = sorted((x, y), key=columns.index)
+        return F.struct(F.lit(x).alias("var_x"), F.lit(y).alias("var_y"), F.col(f"{first}__{second}.*"))
+
+    rows = moments.select(F.explode(F.array(*[cell(x, y) for x in columns for y in columns])).alias("c"))
     defined = (F.col("c.n") >= 2) & (F.col("c.sxx") > 0) & (F.col("c.syy") > 0)
     corr = F.when(defined, F.try_divide(F.col("c.sxy"), F.sqrt(F.col("c.sxx") * F.col("c.syy"))))
     return rows.select(F.col("c.var_x").alias("var_x"), F.col("c.var_y").alias("var_y"), corr.alias("corr"))

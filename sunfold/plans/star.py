@@ -21,6 +21,7 @@ from ..functions import season
 from ..operators.keys import assign_ids, max_id, new_members
 from ..rules import DEFAULT_RULES, ComfortRules
 from ..schemas import DIM_CITY, DIM_CONDITIONS, DIM_DATE, FACT_COLUMNS, FACT_WEATHER, SCHEMA_VERSION
+from ..session import ensure_checkpoint_dir
 from ..sources.sinks import append_table, load_state, overwrite_partitions, save_state, write_table
 from ..sources.tables import path_exists, read_or_empty
 from .history import rows_since
@@ -115,18 +116,24 @@ def _new_members(spark: SparkSession, path: str, schema, values: DataFrame, name
     return new_members(values, read_or_empty(spark, path, schema), name_col)
 
 
+def _stored(members: DataFrame) -> DataFrame:
+    """Members written to the checkpoint folder, so that testing and numbering them reads no rows again."""
+    ensure_checkpoint_dir(members.sparkSession)
+    return members.checkpoint()
+
+
 def extend_dim_city(spark: SparkSession, root: str, rows: DataFrame) -> int:
     """Add the cities of ``rows`` the dimension lacks (exact text), numbered after its maximum id
     in ascending code-point order. Returns the number of new members."""
     path = StarPaths(root).dim_city
-    members = _new_members(spark, path, DIM_CITY, rows.select("city"), "city_name")
+    members = _stored(_new_members(spark, path, DIM_CITY, rows.select("city"), "city_name"))
     return 0 if members.isEmpty() else _extend(spark, path, DIM_CITY, members, "city_id", "city_name")
 
 
 def extend_dim_conditions(spark: SparkSession, root: str, rows: DataFrame) -> int:
     """Add the conditions of ``rows`` the dimension lacks; a null condition is one member, numbered last."""
     path = StarPaths(root).dim_conditions
-    members = _new_members(spark, path, DIM_CONDITIONS, rows.select("conditions"), "condition_name")
+    members = _stored(_new_members(spark, path, DIM_CONDITIONS, rows.select("conditions"), "condition_name"))
     if members.isEmpty():
         return 0
     return _extend(spark, path, DIM_CONDITIONS, members, "condition_id", "condition_name")
@@ -152,7 +159,7 @@ def _extend_dates(spark: SparkSession, path: str, members: DataFrame, rules: Com
 def extend_dim_date(spark: SparkSession, root: str, rows: DataFrame, rules: ComfortRules = DEFAULT_RULES) -> int:
     """Add the observation times of ``rows`` the dimension lacks, ids in ascending time; gaps are not filled."""
     path = StarPaths(root).dim_date
-    members = _new_members(spark, path, DIM_DATE, rows.select("observed_at"), "full_date")
+    members = _stored(_new_members(spark, path, DIM_DATE, rows.select("observed_at"), "full_date"))
     return 0 if members.isEmpty() else _extend_dates(spark, path, members, rules)
 
 
@@ -200,24 +207,31 @@ def _in_months(df: DataFrame, months: list[tuple[int, int]]):
 def extend_dimensions(spark: SparkSession, root: str, rows: DataFrame, rules: ComfortRules = DEFAULT_RULES) -> tuple[int, int, int]:
     """Extend all three dimensions with the members of ``rows``.
 
-    One small job finds which dimensions gain members at all; only those are
-    numbered and appended, so a batch of known cities, days and conditions
-    costs a single check.
+    The new members of all dimensions are found once and stored; only dimensions
+    that gain some are numbered and appended to.
     """
     p = StarPaths(root)
     cities = _new_members(spark, p.dim_city, DIM_CITY, rows.select("city"), "city_name")
     dates = _new_members(spark, p.dim_date, DIM_DATE, rows.select("observed_at"), "full_date")
     conds = _new_members(spark, p.dim_conditions, DIM_CONDITIONS, rows.select("conditions"), "condition_name")
-    probe = (
-        cities.select(F.lit("city").alias("dim")).limit(1)
-        .unionByName(dates.select(F.lit("date").alias("dim")).limit(1))
-        .unionByName(conds.select(F.lit("conditions").alias("dim")).limit(1))
+    found = _stored(
+        cities.withColumn("dim", F.lit("city"))
+        .unionByName(dates.withColumn("dim", F.lit("date")), allowMissingColumns=True)
+        .unionByName(conds.withColumn("dim", F.lit("conditions")), allowMissingColumns=True)
     )
-    gaining = {r["dim"] for r in probe.collect()}
-    new_c = _extend(spark, p.dim_city, DIM_CITY, cities, "city_id", "city_name") if "city" in gaining else 0
-    new_d = _extend_dates(spark, p.dim_date, dates, rules) if "date" in gaining else 0
-    new_k = (_extend(spark, p.dim_conditions, DIM_CONDITIONS, conds, "condition_id", "condition_name")
-             if "conditions" in gaining else 0)
+    gaining = {r["dim"] for r in found.select("dim").distinct().collect()}
+
+    def members(dim: str, name_col: str) -> DataFrame:
+        return found.where(F.col("dim") == dim).select(name_col)
+
+    new_c = new_d = new_k = 0
+    if "city" in gaining:
+        new_c = _extend(spark, p.dim_city, DIM_CITY, members("city", "city_name"), "city_id", "city_name")
+    if "date" in gaining:
+        new_d = _extend_dates(spark, p.dim_date, members("date", "full_date"), rules)
+    if "conditions" in gaining:
+        new_k = _extend(spark, p.dim_conditions, DIM_CONDITIONS, members("conditions", "condition_name"),
+                        "condition_id", "condition_name")
     return new_c, new_d, new_k
 
 
@@ -228,33 +242,31 @@ def load_star(spark: SparkSession, history: DataFrame, root: str, prior_city: Da
     With no row newer than the mark nothing is written. Otherwise the
     dimensions are extended, facts for (city_id, date_id) pairs not stored yet
     are appended to their (year, month) partitions, and the mark (latest
-    observation time, full timestamp) is saved last.
+    observation time, full timestamp) is saved last. ``history`` should be a
+    stored table: each step reads the few columns it needs from it, and
+    nothing is cached.
     """
     paths = StarPaths(root)
     _, mark = load_state(spark, paths.state)
     seed_dimensions(spark, root, prior_city, prior_conditions)
-    batch = rows_since(history, mark).persist()
-    try:
-        span = batch.agg(F.count(F.lit(1)).alias("n"), F.max("observed_at").alias("last")).first()
-        if span["n"] == 0:
-            return StarLoad(skipped=True, previous_mark=mark, mark=mark)
-        new_c, new_d, new_k = extend_dimensions(spark, root, batch, rules)
-        star = read_star(spark, root)
-        facts = fact_rows(batch, star)
-        months = _months(batch)
-        if path_exists(spark, paths.facts):
-            stored = _in_months(star.facts, months).select("city_id", "date_id")
-            facts = facts.join(stored, ["city_id", "date_id"], "left_anti")
-        facts = facts.persist()
-        written = facts.count()
-        if written:
-            append_table(clustered_for_write(facts), paths.facts, FACT_PARTITIONS)
-        facts.unpersist()
-        new_mark = span["last"] if mark is None or span["last"] > mark else mark
-        save_state(spark, paths.state, new_mark, SCHEMA_VERSION)
-        return StarLoad(False, span["n"], new_c, new_d, new_k, written, mark, new_mark)
-    finally:
-        batch.unpersist()
+    batch = rows_since(history, mark)
+    span = batch.agg(F.count(F.lit(1)).alias("n"), F.max("observed_at").alias("last")).first()
+    if span["n"] == 0:
+        return StarLoad(skipped=True, previous_mark=mark, mark=mark)
+    new_c, new_d, new_k = extend_dimensions(spark, root, batch, rules)
+    star = read_star(spark, root)
+    facts = fact_rows(batch, star)
+    before = 0
+    if path_exists(spark, paths.facts):
+        before = star.facts.count()
+        stored = _in_months(star.facts, _months(batch)).select("city_id", "date_id")
+        facts = facts.join(stored, ["city_id", "date_id"], "left_anti")
+    append_table(clustered_for_write(facts), paths.facts, FACT_PARTITIONS)
+    # counting stored Parquet rows reads file footers only
+    written = read_star(spark, root).facts.count() - before
+    new_mark = span["last"] if mark is None or span["last"] > mark else mark
+    save_state(spark, paths.state, new_mark, SCHEMA_VERSION)
+    return StarLoad(False, span["n"], new_c, new_d, new_k, written, mark, new_mark)
 
 
 def refresh_star_months(spark: SparkSession, history: DataFrame, root: str, months: list[tuple[int, int]],

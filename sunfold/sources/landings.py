@@ -105,8 +105,3 @@ def accepted_file_count(landings: DataFrame, day: str | None = None) -> int:
     """Number of accepted files (one small aggregate)."""
     files = weather_files(landings, day).groupBy("file_path").agg(F.max(F.struct("landed_at", "header")).alias("l"))
     return files.where(F.size(missing_required(F.col("l.header"))) == 0).count()
-
-
-def landing_days(landings: DataFrame) -> DataFrame:
-    """Distinct day folders that hold at least one qualifying file, as ``day`` (text)."""
-    return weather_files(landings).select(landing_day(F.col("file_path")).alias("day")).distinct()

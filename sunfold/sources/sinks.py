@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..schemas import SCHEMA_VERSION, STAR_STATE
 from .tables import read_or_empty
@@ -36,6 +37,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def clear_partitions(spark: SparkSession, path: str, partitions: list[dict[str, int]]) -> None:
+    """Replace the rows of the named partitions of ``path`` by none (an overwrite leaves partitions without new rows alone)."""
+    if not partitions:
+        return
+    schema = spark.read.parquet(path).schema
+    for values in partitions:
+        columns = StructType([f for f in schema if f.name not in values])
+        folder = "/".join(f"{name}={value}" for name, value in values.items())
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Add rows to the table at ``path`` (created when absent)."""
     writer = df.write.mode("append").format("parquet")
@@ -44,14 +56,14 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.save(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """A CSV export with a header; ``single_file`` keeps the order of an ordered ``df`` in one file.
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """A CSV export with a header; the files of an ordered ``df``, taken by name, keep its order.
 
     Values are written exactly: leading and trailing blanks (part of some city
     names) are kept.
 
-    A single file is what a dashboard loads; the rows go through one writer
-    task, so use it for exports meant to be opened as one file.
+    With ``single_file`` all rows go through one task, so use it only for small
+    exports meant to be opened as one file.
     """
     out = df.coalesce(1) if single_file else df
     (

@@ -12,13 +12,15 @@ Each micro-batch goes through ``foreachBatch``:
 1. files outside ``raw/D/weather_*.csv`` are ignored, files lacking a
    required column are written to ``landed_rejects`` (one partition per
    micro-batch, replaced if the batch is replayed);
-2. the latest landing of each path in the batch is cleaned;
-3. the cleaned rows are upserted into the history (touched months only);
-4. the fact months the batch touched are rewritten and the mark advanced.
-
-Steps 3 and 4 are idempotent, so a batch replayed after a failure between
-its writes and the checkpoint commit changes nothing: no file is lost or
-counted twice.
+2. the latest landing of every path is kept in ``landed_lines``, so a later
+   landing replaces all rows of an earlier one, whichever micro-batches hold them;
+3. the months observed in the old and new lines of the batch's files are merged
+   anew from the history as it was before the stream and all latest landings;
+4. the fact months of those are rewritten and the mark advanced;
+5. ``landed_lines`` is updated last.
+
+A batch replayed after a failure at any step gives the same tables: no file is
+lost or counted twice. How many files share a micro-batch changes no result.
 """
 
 from __future__ import annotations
@@ -30,10 +32,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
-from ..jobs.corrections import apply_landed_files
+from ..functions import parse_timestamp
+from ..jobs.history import HISTORY_PARTITIONS, HistoryPaths, in_months, mark_span_stale, read_history
+from ..plans.history import cleaned_landings, merge_history
+from ..plans.star import StarPaths, refresh_star_months
 from ..rules import DEFAULT_RULES, ComfortRules
-from ..sources.landings import landed_file_rejects
-from ..sources.sinks import overwrite_partitions
+from ..schemas import HISTORY, HISTORY_COLUMNS
+from ..sources.landings import landed_file_rejects, landing_day, latest_landings, weather_files
+from ..sources.sinks import clear_partitions, overwrite_partitions, write_table
+from ..sources.tables import path_exists, read_or_empty
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +67,10 @@ LANDING_LOG = StructType(
 )
 
 
+# The latest landing of every path, partitioned by the month of the day in the path.
+LANDED_LINES = StructType([*LANDING_LOG.fields, StructField("path_month", StringType())])
+
+
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of landing-log rows, oldest files first."""
     reader = spark.readStream.schema(LANDING_LOG).option("latestFirst", "false")
@@ -68,6 +79,52 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
+def _with_months(lines: DataFrame) -> DataFrame:
+    observed = parse_timestamp(F.col("observed_at"))
+    return lines.withColumns({"year": F.year(observed), "month": F.month(observed)})
+
+
+def replace_landed_files(spark: SparkSession, batch: DataFrame, root: str,
+                         rules: ComfortRules = DEFAULT_RULES) -> list[tuple[int, int]]:
+    """Replace the files of ``batch`` in the history and star under ``root``; returns the rewritten months.
+
+    The history found before the first batch is kept as ``history_before_landings``:
+    a city-day that no landed file holds any more gets its row from there, or goes.
+    """
+    lines_path, before_path = f"{root}/landed_lines", f"{root}/history_before_landings"
+    path_month = F.substring(landing_day(F.col("file_path")), 1, 7)
+    arrived = weather_files(batch).select(*LANDING_LOG.names, path_month.alias("path_month"))
+    path_months = [r["path_month"] for r in arrived.select("path_month").distinct().collect()]
+    if not path_months:
+        return []
+    if not path_exists(spark, lines_path):
+        write_table(read_history(spark, root), before_path, HISTORY_PARTITIONS)
+    stored = read_or_empty(spark, lines_path, LANDED_LINES)
+    beside = stored.where(F.col("path_month").isin(path_months))
+    current = latest_landings(beside.unionByName(arrived)).select(*LANDED_LINES.names).distinct()
+
+    replaced = beside.join(arrived.select("file_path").distinct(), "file_path", "left_semi")
+    observed = _with_months(replaced.unionByName(arrived)).where(F.col("year").isNotNull())
+    months = [(r["year"], r["month"]) for r in observed.select("year", "month").distinct().collect()]
+    if months:
+        lines = in_months(_with_months(stored.where(~F.col("path_month").isin(path_months)).unionByName(current)), months)
+        before = in_months(read_or_empty(spark, before_path, HISTORY).select(*HISTORY_COLUMNS), months)
+        merged = merge_history(before, cleaned_landings(lines.drop("year", "month", "path_month"), None, rules)).persist()
+        try:
+            left = {(r["year"], r["month"]) for r in merged.select("year", "month").distinct().collect()}
+            order = [*HISTORY_PARTITIONS, "city"]
+            mark_span_stale(spark, root)
+            overwrite_partitions(merged.repartition(*order).sortWithinPartitions(*order), HistoryPaths(root).history, HISTORY_PARTITIONS)
+        finally:
+            merged.unpersist()
+        emptied = [{"year": y, "month": m} for y, m in months if (y, m) not in left]
+        clear_partitions(spark, HistoryPaths(root).history, emptied)
+        refresh_star_months(spark, read_history(spark, root), root, months, rules)
+        clear_partitions(spark, StarPaths(root).facts, emptied)
+    overwrite_partitions(current, lines_path, ["path_month"])
+    return months
+
+
 def process_landing_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
                           rules: ComfortRules = DEFAULT_RULES) -> None:
     """Apply one micro-batch of landings to the history and star under ``root``."""
@@ -75,8 +132,8 @@ def process_landing_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     try:
         rejects = landed_file_rejects(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
         overwrite_partitions(rejects, f"{root}/landed_rejects", ["batch_id"])
-        report = apply_landed_files(spark, batch, root, rules)
-        log.info("landing batch %s: months %s", batch_id, report.months)
+        months = replace_landed_files(spark, batch, root, rules)
+        log.info("landing batch %s: months %s", batch_id, months)
     finally:
         batch.unpersist()
 
