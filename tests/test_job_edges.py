@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from sunfold import catalog
 from sunfold.jobs.daily import run_daily
-from sunfold.jobs.forecasts import extract_forecasts, read_forecast_rejects
+from sunfold.jobs.exports import export_history_csv
+from sunfold.jobs.forecasts import ForecastPaths, extract_forecasts, read_forecast_rejects, store_coordinates
 from sunfold.operators.normalize import MissingColumnsError
 from sunfold.sources.csv_files import read_history_exports
 from sunfold.sources.tables import read_table
@@ -53,3 +55,29 @@ def test_a_day_without_usable_responses_changes_nothing(spark, workdir):
     empty = run_daily(spark, outage, None, day, workdir)
     assert done.history.n_rows == empty.history.n_rows > 0
     assert empty.months == [] and empty.star.skipped
+
+
+def test_history_export_is_ordered_across_its_files(spark, workdir):
+    days = [dt.datetime(2024, 1, 1, 12) + dt.timedelta(days=(i * 37) % 400) for i in range(400)]
+    rows = spark.createDataFrame([(f"City {i % 7}", day) for i, day in enumerate(days)], "city string, observed_at timestamp_ntz")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        export_history_csv(rows.repartition(5), f"{workdir}/export")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted(glob.glob(f"{workdir}/export/part-*.csv"))
+    assert len(files) > 1
+    written = [line for name in files for line in open(name, encoding="utf-8").read().splitlines()[1:]]
+    assert [line.split(",")[1] for line in written] == [str(day) for day in sorted(days)]
+
+
+def test_resolving_cities_lists_those_without_coordinates(spark, workdir):
+    at = dt.datetime(2025, 7, 1)
+    responses = spark.createDataFrame(
+        [(1, "Lyon", at, '[{"name": "Lyon", "lat": 45.7, "lon": 4.8}]'), (2, "Nowhere", at, "[]")],
+        "request_id long, city string, requested_at timestamp_ntz, body string",
+    )
+    paths = ForecastPaths(workdir)
+    store_coordinates(responses, paths)
+    assert [r.city for r in spark.read.parquet(paths.coordinates).collect()] == ["Lyon"]
+    assert [r.city for r in spark.read.parquet(paths.unresolved).collect()] == ["Nowhere"]
