@@ -2,18 +2,19 @@
 
 Words outside the network's vocabulary share one output, divided among them by
 their counts in the whole training corpus. Output words are grouped in classes:
-P(word) = P(class | state) * P(word | class, state). The network is trained by
-truncated backpropagation on a bounded sample of documents; word counts cover
-every training document. While scoring, the state is carried through a document
-from its first word to its end, however long it is.
+P(word) = P(class | state) * P(word | class, state). Word counts and the network
+are learned from every training document. The network learns in rounds: each
+partition runs truncated backpropagation on its own documents, then the weights
+are averaged by the words behind them. While scoring, the state is carried through
+a document from its first word to its end, however long it is.
 """
 
 from __future__ import annotations
 
+import copy
 import heapq
-import pickle
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Callable, Iterator
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,15 @@ OTHER, END = 0, 1
 # Units of the recurrent state, steps per training window, texts side by side.
 UNITS, WINDOW, LANES = 24, 32, 64
 
-# The network learns from at most so many documents and words.
-TRAINING_TEXTS, TRAINING_WORDS, EPOCHS = 1500, 500_000, 2
+# Passes over the training documents.
+EPOCHS = 2
+
+# Rounds of a pass end at these parts of the documents (the last is all of them). The
+# first are short, so that partitions agree on a common start before they learn much.
+ROUND_ENDS = (1, 8, 64)
+
+# Weights averaged in one piece.
+PIECE_WEIGHTS = 8192
 
 # Runs of texts (of about a megabyte each) scored side by side: the more, the wider each step.
 SCORED_RUNS = 32
@@ -93,6 +101,18 @@ class RecurrentModel:
             "words": np.zeros((CLASSES, units, CLASS_WORDS)), "word_bias": shares - of_class[:, None],
         }
         self.p = {k: v.astype(np.float32) for k, v in self.p.items()}
+        self.moments, self.updates = None, 0
+
+    def weights(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def set_weights(self, weights: np.ndarray) -> None:
+        """Take over what ``weights`` returned, or an average of such rows."""
+        at = 0
+        for k, v in self.p.items():
+            self.p[k] = weights[at : at + v.size].reshape(v.shape).astype(np.float32)
+            at += v.size
 
     def run(self, inputs: np.ndarray, fresh: np.ndarray, h: np.ndarray, trace: list | None = None) -> np.ndarray:
         """States after each step of a window; ``fresh`` marks steps that begin a text."""
@@ -155,40 +175,67 @@ class RecurrentModel:
             totals += np.bincount(owner[part][used], logs, len(texts))
         return totals
 
-    def train(self, texts: list[np.ndarray], epochs: int = EPOCHS, rate: float = 0.01) -> None:
-        """Adam on windows of WINDOW steps; gradients stop at a window's start, the state goes on."""
-        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
-        inputs, targets, owner = lanes(texts, LANES)
-        fresh = np.vstack([np.ones((1, inputs.shape[1]), bool), owner[1:] != owner[:-1]])
-        n, step = self.units, 0
-        for _ in range(epochs):
-            h = np.zeros((inputs.shape[1], n), np.float32)
-            for t in range(0, len(inputs), WINDOW):
-                part, trace = slice(t, t + WINDOW), []
-                grads = {k: np.zeros_like(v) for k, v in self.p.items()}
-                states = self.run(inputs[part], fresh[part], h, trace)
-                h = states[-1]
-                used = owner[part] >= 0
-                back = np.zeros_like(states)
-                _, back[used] = self.log_probabilities(states[used], targets[part][used], grads)
-                later = np.zeros_like(h)
-                for i in range(len(trace) - 1, -1, -1):
-                    before, z, r, c, a = trace[i]
-                    d = back[i] + later
-                    dc = d * (1 - z) * (1 - c * c)
-                    gates = np.hstack([d * (before - c) * z * (1 - z), dc * a * r * (1 - r)])
-                    np.add.at(grads["inputs"], inputs[t + i], np.hstack([gates, dc]))
-                    da = np.hstack([gates, dc * r])
-                    grads["state"] += before.T @ da
-                    later = (d * z + da @ self.p["state"].T) * ~fresh[t + i][:, None]
-                step += 1
-                for k, g in grads.items():
-                    g /= max(1, int(used.sum())) / WINDOW
-                    np.clip(g, -1, 1, out=g)
-                    m, v = moments[k]
-                    m += 0.1 * (g - m)
-                    v += 0.01 * (g * g - v)
-                    self.p[k] -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
+    def train(self, words: np.ndarray, bounds: np.ndarray, rate: float = 0.01) -> None:
+        """Adam on windows of WINDOW steps; gradients stop at a window's start, the state goes on.
+
+        The texts (``words``, each starting at its bound) are laid end to end and
+        cut into equal lanes, so one long text fills all lanes as well as many short ones.
+        """
+        if self.moments is None:
+            self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
+        n, total = self.units, len(words) + len(bounds) - 1
+        width = max(1, min(LANES, total // WINDOW))
+        steps = -(-total // width)
+
+        def laid(cells: np.ndarray) -> np.ndarray:
+            return np.pad(cells, (0, width * steps - total)).reshape(width, steps).T
+
+        starts = np.zeros(total, bool)
+        starts[bounds[:-1] + np.arange(len(bounds) - 1)] = True
+        inputs, targets = laid(np.insert(words, bounds[:-1], END)), laid(np.insert(words, bounds[1:], END))
+        fresh, cells = laid(starts), laid(np.ones(total, bool))
+        h = np.zeros((width, n), np.float32)
+        for t in range(0, steps, WINDOW):
+            part, trace = slice(t, t + WINDOW), []
+            grads = {k: np.zeros_like(v) for k, v in self.p.items()}
+            states = self.run(inputs[part], fresh[part], h, trace)
+            h = states[-1]
+            used = cells[part]
+            back = np.zeros_like(states)
+            _, back[used] = self.log_probabilities(states[used], targets[part][used], grads)
+            later = np.zeros_like(h)
+            entered = np.empty((len(trace), width, 3 * n), np.float32)
+            for i in range(len(trace) - 1, -1, -1):
+                before, z, r, c, a = trace[i]
+                d = back[i] + later
+                dc = d * (1 - z) * (1 - c * c)
+                gates = np.hstack([d * (before - c) * z * (1 - z), dc * a * r * (1 - r)])
+                entered[i, :, : 2 * n], entered[i, :, 2 * n :] = gates, dc
+                da = np.hstack([gates, dc * r])
+                grads["state"] += before.T @ da
+                later = (d * z + da @ self.p["state"].T) * ~fresh[t + i][:, None]
+            read = inputs[part].ravel()
+            order = np.argsort(read, kind="stable")
+            heads = np.flatnonzero(np.diff(read[order], prepend=-1))
+            grads["inputs"][read[order[heads]]] = np.add.reduceat(entered.reshape(-1, 3 * n)[order], heads)
+            self.updates += 1
+            first, second = 1 - 0.9**self.updates, 1 - 0.99**self.updates
+            for k, g in grads.items():
+                g /= max(1, int(used.sum())) / WINDOW
+                np.clip(g, -1, 1, out=g)
+                m, v = self.moments[k]
+                m *= 0.9
+                m += 0.1 * g
+                v *= 0.99
+                g *= g
+                g *= 0.01
+                v += g
+                np.divide(v, second, out=g)
+                np.sqrt(g, out=g)
+                g += 1e-6
+                np.divide(m, g, out=g)
+                g *= rate / first
+                self.p[k] -= g
 
 
 def _texts_as_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -205,6 +252,48 @@ def _counted(hashes: np.ndarray, uses: np.ndarray | None = None) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(total, pa.int64())], ["word", "uses"])
 
 
+def _train_round(network: RecurrentModel, texts: DataFrame, known_words: Callable[[np.ndarray], np.ndarray]) -> None:
+    """Every partition goes on from ``network`` with all of its texts; ``network`` becomes the average by words.
+
+    The weights are averaged piece by piece while they stream in, so neither a
+    task's memory nor what reaches the driver grows with the number of partitions.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast(network)
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen = copy.deepcopy(sent.value), 0
+        for batch in batches:
+            for _, hashes, bounds in _texts_as_words(batch.column(0)):
+                own.train(known_words(hashes), bounds)
+                seen += len(hashes) + len(bounds) - 1
+        if seen:
+            weights = own.weights()
+            pieces = [weights[i : i + PIECE_WEIGHTS].tobytes() for i in range(0, len(weights), PIECE_WEIGHTS)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(len(pieces)), pa.int32()), pa.array([seen] * len(pieces), pa.int64()), pa.array(pieces, pa.binary())],
+                ["piece", "words", "weights"],
+            )
+
+    def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, words = {}, {}
+        for batch in batches:
+            for piece, seen, weights in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                sums[piece] = sums.get(piece, 0) + np.frombuffer(weights, np.float32).astype(np.float64) * seen
+                words[piece] = words.get(piece, 0) + seen
+        means = [(sums[k] / words[k]).astype(np.float32).tobytes() for k in sums]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], ["piece", "weights"])
+
+    pieces = -(-len(network.weights()) // PIECE_WEIGHTS)
+    found = (
+        texts.mapInArrow(trained, "piece int, words long, weights binary")
+        .repartition(min(pieces, 16), "piece")
+        .mapInArrow(averaged, "piece int, weights binary")
+        .collect()  # one row per piece of the weights
+    )
+    if found:
+        network.set_weights(np.frombuffer(b"".join(r.weights for r in sorted(found, key=lambda r: r.piece)), np.float32))
+
+
 def score_documents(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document with two log10 probabilities of its whole text, A-Z lowered.
 
@@ -247,24 +336,18 @@ def score_documents(docs: DataFrame, training: DataFrame, id_column: str = "doc_
     start[OTHER], start[END], start[2 : 2 + len(top)] = other_tokens, ends, uses[top]
     index = spark.sparkContext.broadcast((HashIndex(words), ids, uses))
 
-    def trained(table: pa.Table) -> pa.Table:
+    def known_words(hashes: np.ndarray) -> np.ndarray:
         find, ids_of, _ = index.value
-        texts, left = [], TRAINING_WORDS
-        for batch in table.to_batches():
-            for _, hashes, bounds in _texts_as_words(batch.column(0)):
-                at = find.find(hashes)
-                known = np.where(at >= 0, ids_of[at], OTHER) if len(ids_of) else np.zeros(len(at), np.int32)
-                for a, b in zip(bounds, bounds[1:], strict=False):
-                    if left > 0:
-                        texts.append(known[a:b])
-                        left -= b - a + 1
-        model = RecurrentModel(start)
-        model.train(texts)
-        return pa.table({"model": pa.array([pickle.dumps(model)], pa.binary())})
-
-    sample = learned.filter("text IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS)
-    found = sample.select("text").groupBy().applyInArrow(trained, "model binary").first()
-    model = spark.sparkContext.broadcast(pickle.loads(found.model) if found else RecurrentModel(start))
+        at = find.find(hashes)
+        return np.where(at >= 0, ids_of[at], OTHER) if len(ids_of) else np.zeros(len(at), np.int32)
+
+    network = RecurrentModel(start)
+    texts = learned.select("text").filter("text IS NOT NULL")
+    part = F.pmod(F.xxhash64("text"), F.lit(ROUND_ENDS[-1]))
+    for _ in range(EPOCHS):
+        for low, high in pairwise((0, *ROUND_ENDS)):
+            _train_round(network, texts.filter((part >= low) & (part < high)), known_words)
+    model = spark.sparkContext.broadcast(network)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -218,6 +218,18 @@ def test_likelihoods_equal_counts_and_the_network_learns(docs, nothing, rows):
     assert score_documents(docs, nothing).count() == len(rows)
 
 
+def test_likelihoods_learn_from_all_texts_beside_a_very_long_one(spark):
+    from pyspark.sql import functions as F
+
+    source = random.Random(8)
+    cycle = " ".join(SYLLABLES["south"] + SYLLABLES["north"])
+    # the first id by hash has a text of 500,000 words in random order; all others repeat one cycle
+    first = spark.range(800).orderBy(F.xxhash64(F.col("id").cast("string"))).first().id
+    texts = [(i, " ".join(source.choices("abcdefghij", k=500_000)) if i == first else " ".join([cycle] * 25)) for i in range(800)]
+    found = score_documents(spark.createDataFrame([(0, cycle)], "doc_id long, text string"), spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)).first()
+    assert found.score > found.base_score + 4
+
+
 def test_personal_data(spark, docs, nothing):
     # addresses, numbers and credentials made up for this test
     secret = "".join(random.Random(1).choices("0123456789abcdef", k=40))
