@@ -111,7 +111,7 @@ def near_duplicate_groups(
             for found in shingle_sets(batch.column(1), words):
                 sizes.append(len(found))
                 names.append(set_name(found) if len(found) else None)
-                sketches.append(found[:SKETCH_VALUES].view(np.int64))
+                sketches.append((found[:SKETCH_VALUES] >> np.uint64(1)).view(np.int64))  # the same order when signed
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
                  pa.array(sketches, pa.list_(pa.int64()))],

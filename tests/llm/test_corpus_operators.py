@@ -163,6 +163,17 @@ def test_near_duplicates_equal_all_pairs(docs, nothing, rows):
     assert near_duplicate_groups(nothing).count() == 0
 
 
+def test_sketches_estimate_the_similarity_of_short_texts(spark, monkeypatch):
+    monkeypatch.setattr("sunfold.llm.near_duplicates.CELL_SIMILARITY", 0.5)
+    source = random.Random(3)
+    texts = []
+    for _ in range(60):
+        words = sentence(source, "north", 60).split()
+        texts += [" ".join(words), " ".join([*words[:-1], *sentence(source, "south", 13).split()])]
+    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
+
+
 def test_benchmark_items_are_found_with_edits_only_up_to_the_budget(spark, docs, nothing):
     source = random.Random(8)
     items = [(i, sentence(source, "south", 30).capitalize() + ".") for i in range(4)]
