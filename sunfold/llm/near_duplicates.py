@@ -5,10 +5,11 @@
 2. Inverted lists of retained values find classes that overlap. Two sketches of
    similar documents nearly always keep two values that are neighbours in both,
    so a list's key is a pair of neighbouring values; texts that merely share a
-   passage rarely meet there. Each list links its members to one of them, never
-   all pairs.
+   passage rarely meet there. Each list links its members to one of them.
 3. The union of two sketches estimates their similarity and drops weak links.
-   What stays connected is a cell: no similar pair lies across cells.
+   Members that are not close to that one, as on a frequent line, are compared with
+   each other, among texts of similar size. What stays connected is a cell, which
+   holds all texts similar to one of its own that share a list with it.
 4. Within a cell the full shingle sets are compared exactly. Large cells are cut
    into blocks and compared block by block; only links that connect documents
    leave a task.
@@ -17,6 +18,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +37,11 @@ SKETCH_VALUES = 32
 # below any threshold in use, because estimates from a sketch vary and cells must hold all links.
 CELL_SIMILARITY = 0.3
 
-# Documents per block of a cell.
+# Estimated similarity from which a member's near copies are linked to the same text as it is:
+# distances (one less similarity) add up at most, and estimates vary.
+PLACED_SIMILARITY = 0.65
+
+# Documents per block of a cell or list.
 BLOCK_DOCUMENTS = 512
 
 
@@ -89,6 +95,38 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         labels = lower
 
 
+def _sketch_links(apart: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the members (``key``, ``name``) of each list whose sketches are alike.
+
+    Similar texts differ in size by less than one step, so each member is
+    compared within its own step and the next.
+    """
+    step = math.log(100 / (min(percent, 99) - 0.5))
+    members = (
+        apart.join(classes.select("name", "n_shingles", "sketch"), "name")
+        .withColumn("size", F.floor(F.log("n_shingles") / step))
+        .withColumn("size", F.explode(F.array("size", F.col("size") + 1)))
+    )
+    blocks = members.groupBy("key", "size").agg(F.count("*").alias("n")).filter("n > 1")
+    tasks = (
+        members.join(blocks.select("key", "size", F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int").alias("blocks")), ["key", "size"])
+        .withColumn("own", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("key", "size", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "name", "sketch")
+    )
+
+    def alike(table: pa.Table) -> pa.Table:
+        names = table.column("name").to_pylist()
+        groups = linked([np.array(x, np.int64) for x in table.column("sketch").to_pylist()], round(100 * CELL_SIMILARITY))
+        moved = np.flatnonzero(groups != np.arange(len(groups)))
+        return pa.table({
+            "a": pa.array([names[i] for i in moved], pa.binary()),
+            "b": pa.array([names[groups[i]] for i in moved], pa.binary()),
+        })
+
+    return tasks.groupBy("key", "size", "low", "high").applyInArrow(alike, "a binary, b binary")
+
+
 def near_duplicate_groups(
     docs: DataFrame, words: int = 5, percent: int = 75, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -121,7 +159,7 @@ def near_duplicate_groups(
     rows = store(source.mapInArrow(sketched, f"id {id_type}, n_shingles long, name binary, sketch array<long>"), "sketches")
     known = rows.filter("id IS NOT NULL AND name IS NOT NULL")
     classes = store(
-        known.groupBy("name").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")), "shingle-classes"
+        known.groupBy("name").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "shingle-classes"
     )
 
     keys = classes.select(
@@ -129,14 +167,17 @@ def near_duplicate_groups(
         F.explode(F.expr("transform(slice(sketch, 2, size(sketch)), (x, i) -> xxhash64(x, sketch[i]))")).alias("key"),
     )
     lists = keys.groupBy("key").agg(F.min("name").alias("first"), F.count("*").alias("members")).filter("members > 1")
-    pairs = keys.join(lists.select("key", "first"), "key").filter("name <> first").select("name", "first").distinct()
+    listed = keys.join(lists.select("key", "first"), "key").filter("name <> first")
+    pairs = listed.select("name", "first").distinct()
     ours, theirs = (classes.select(F.col("name").alias(c), F.col("sketch").alias(s)) for c, s in (("name", "ours"), ("first", "theirs")))
     smallest = f"slice(array_sort(array_union(ours, theirs)), 1, {SKETCH_VALUES})"
     estimate = F.expr(
         f"size(array_intersect(array_intersect(ours, theirs), {smallest})) / size({smallest})"
     )
-    near = pairs.join(ours, "name").join(theirs, "first").filter(estimate >= CELL_SIMILARITY)
-    cells = connected_components(near.select(F.col("name").alias("a"), F.col("first").alias("b")))
+    compared = store(pairs.join(ours, "name").join(theirs, "first").select("name", "first", estimate.alias("estimate")), "estimates")
+    near = compared.filter(F.col("estimate") >= CELL_SIMILARITY).select(F.col("name").alias("a"), F.col("first").alias("b"))
+    apart = listed.join(compared.filter(F.col("estimate") < PLACED_SIMILARITY), ["name", "first"]).select("key", "name")
+    cells = connected_components(near.unionByName(_sketch_links(apart, classes, percent)))
     cells = cells.unionByName(cells.select(F.col("component").alias("node"), "component").distinct())
 
     sizes = cells.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))

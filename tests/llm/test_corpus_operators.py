@@ -163,6 +163,18 @@ def test_near_duplicates_equal_all_pairs(docs, nothing, rows):
     assert near_duplicate_groups(nothing).count() == 0
 
 
+def test_near_copies_of_a_frequent_line_are_found(spark):
+    source = random.Random(4)
+    texts = []
+    for _ in range(10):
+        line = sentence(source, "north", 8)
+        texts += [line, line + " more"]
+        texts += [f"{line} {sentence(source, 'south', source.randint(12, 30))}" for _ in range(500)]
+    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    groups = {r.doc_id: r.component_id for r in found}
+    assert all(groups[i + 1] == i for i in range(0, len(texts), 502))
+
+
 def test_sketches_estimate_the_similarity_of_short_texts(spark, monkeypatch):
     monkeypatch.setattr("sunfold.llm.near_duplicates.CELL_SIMILARITY", 0.5)
     source = random.Random(3)
