@@ -15,18 +15,29 @@ from pyspark.sql import functions as F
 from ..session import new_run_root
 from ..sources.tables import read_table
 from .decontamination import find_benchmark_items
+from .fill_in_middle import fill_in_middle, restored
 from .language_id import identify_languages, train_languages
 from .language_model import score_documents
 from .licences import scan_licences
+from .mixing import document_copies
 from .near_duplicates import near_duplicate_groups
 from .packing import pack_documents
 from .personal_data import find_personal_data, train_span_field
 from .quality import judge_quality
+from .stored import store
 from .token_counts import count_tokens
 from .token_shards import read_documents, write_shards
+from .whitening import fit_whitening, identity_error, usable, whitened
 
 TOKEN_LIMIT = 512
 
+# Embeddings are whitened as whole numbers, in steps of 1/1024 and moved above 0, so that their sums are exact.
+EMBEDDING_STEPS = 1024
+EMBEDDING_OFFSET = 100_000
+WHITENED_SCHEMA = (
+    "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+)
+
 
 def byte_tokenizer() -> str:
     """Path of the byte-level tokenizer in TOKENIZER_DIR."""
@@ -117,3 +128,49 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text: its form, cuts and digests of that text and of the text restored from it."""
+    texts = fill_in_middle(read_table(spark, tables_dir, "documents"), moved_percent=100, suffix_first_percent=50)
+    return texts.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources weigh 1, 2 and 3 in turn, with at most 3 copies each."""
+    copies = document_copies(read_table(spark, tables_dir, "documents"), weights=(1, 2, 3), most_repeats=3)
+    return copies.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight leading whitened components of every embedding, one row each.
+
+    ``deviation`` is the squared distance from the mean times the squared count,
+    exact, and null where that exceeds a long.
+    """
+    given = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    steps = F.transform("vector", lambda c: F.floor(c * EMBEDDING_STEPS) + EMBEDDING_OFFSET)
+    rows = given.filter(usable(F.col("vector"))).select("vec_id", steps.alias("vector"))
+    model = fit_whitening(rows, components=8)
+    if model is None:
+        return spark.createDataFrame([], WHITENED_SCHEMA)
+    sums = F.array(*(F.lit(int(total)) for total in model.sums))
+    apart = F.zip_with("vector", sums, lambda x, total: F.try_subtract(F.try_multiply(F.lit(model.n), x), total))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    found = store(
+        rows.select("vec_id", deviation.alias("deviation"), whitened(F.col("vector"), model).alias("whitened")), "whitened"
+    )
+    explained = F.array(*(F.lit(float(e)) for e in model.eigenvalues / model.trace)).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(identity_error(found)).cast("double").alias("identity_error"),
+    )
