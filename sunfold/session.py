@@ -9,7 +9,6 @@ error, because a machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,18 +69,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job tables.
 
     Read from ``spark.checkpoint.dir``. Only a local-mode session without the
-    setting gets a new folder of its own, which is then also registered as the
-    checkpoint folder.
+    setting gets a new folder of its own: its checkpoint folder from then on.
     """
     value = _configured_checkpoint_dir(spark)
     if value:
         return value.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job tables and checkpoints")
-    value = tempfile.mkdtemp(prefix="sunfold-")
-    spark.conf.set("spark.checkpoint.dir", value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sunfold-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -93,7 +89,4 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def new_run_root(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the shared folder for one run of a job."""
-    root = f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
-    if root.startswith("/"):
-        os.makedirs(root, exist_ok=True)
-    return root
+    return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"

@@ -19,8 +19,8 @@ from .tables import read_or_empty
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Replace the table at ``path`` with ``df``, partitions that ``df`` has no rows for included."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -60,7 +60,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """A CSV export with a header; the files of an ordered ``df``, taken by name, keep its order.
 
     Values are written exactly: leading and trailing blanks (part of some city
-    names) are kept.
+    names) are kept, and a quote inside a value is doubled, as other tools expect.
 
     With ``single_file`` all rows go through one task, so use it only for small
     exports meant to be opened as one file.
@@ -69,6 +69,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     (
         out.write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
