@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType
@@ -67,8 +67,11 @@ LANDING_LOG = StructType(
 )
 
 
-# The latest landing of every path, partitioned by the month of the day in the path.
-LANDED_LINES = StructType([*LANDING_LOG.fields, StructField("path_month", StringType())])
+# The latest landing of every path, partitioned by the month of the day in the path. The month
+# observed (year * 100 + month) is stored too, so that reading one month skips files without it.
+LANDED_LINES = StructType([
+    *LANDING_LOG.fields, StructField("observed_month", IntegerType()), StructField("path_month", StringType())
+])
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,9 +82,23 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-def _with_months(lines: DataFrame) -> DataFrame:
+def _observed_month() -> Column:
     observed = parse_timestamp(F.col("observed_at"))
-    return lines.withColumns({"year": F.year(observed), "month": F.month(observed)})
+    return (F.year(observed) * 100 + F.month(observed)).cast("int")
+
+
+def _history_before(spark: SparkSession, root: str) -> DataFrame:
+    """The history as it was before the first landing, stored once.
+
+    A mark is written after the table: without it, no landing has changed the
+    history yet, and the table is written again.
+    """
+    path = f"{root}/history_before_landings"
+    mark = f"{path}_is_stored"
+    if not path_exists(spark, mark):
+        write_table(read_history(spark, root), path, HISTORY_PARTITIONS)
+        write_table(spark.createDataFrame([(path,)], "stored string").coalesce(1), mark, fmt="json")
+    return read_or_empty(spark, path, HISTORY).select(*HISTORY_COLUMNS)
 
 
 def replace_landed_files(spark: SparkSession, batch: DataFrame, root: str,
@@ -91,25 +108,27 @@ def replace_landed_files(spark: SparkSession, batch: DataFrame, root: str,
     The history found before the first batch is kept as ``history_before_landings``:
     a city-day that no landed file holds any more gets its row from there, or goes.
     """
-    lines_path, before_path = f"{root}/landed_lines", f"{root}/history_before_landings"
+    lines_path = f"{root}/landed_lines"
     path_month = F.substring(landing_day(F.col("file_path")), 1, 7)
-    arrived = weather_files(batch).select(*LANDING_LOG.names, path_month.alias("path_month"))
+    arrived = weather_files(batch).select(
+        *LANDING_LOG.names, _observed_month().alias("observed_month"), path_month.alias("path_month")
+    )
     path_months = [r["path_month"] for r in arrived.select("path_month").distinct().collect()]
     if not path_months:
         return []
-    if not path_exists(spark, lines_path):
-        write_table(read_history(spark, root), before_path, HISTORY_PARTITIONS)
+    before = _history_before(spark, root)
     stored = read_or_empty(spark, lines_path, LANDED_LINES)
     beside = stored.where(F.col("path_month").isin(path_months))
     current = latest_landings(beside.unionByName(arrived)).select(*LANDED_LINES.names).distinct()
 
     replaced = beside.join(arrived.select("file_path").distinct(), "file_path", "left_semi")
-    observed = _with_months(replaced.unionByName(arrived)).where(F.col("year").isNotNull())
-    months = [(r["year"], r["month"]) for r in observed.select("year", "month").distinct().collect()]
+    observed = replaced.unionByName(arrived).select("observed_month").distinct().where("observed_month IS NOT NULL")
+    changed = [r["observed_month"] for r in observed.collect()]
+    months = [divmod(month, 100) for month in changed]
     if months:
-        lines = in_months(_with_months(stored.where(~F.col("path_month").isin(path_months)).unionByName(current)), months)
-        before = in_months(read_or_empty(spark, before_path, HISTORY).select(*HISTORY_COLUMNS), months)
-        merged = merge_history(before, cleaned_landings(lines.drop("year", "month", "path_month"), None, rules)).persist()
+        lines = stored.where(~F.col("path_month").isin(path_months)).unionByName(current)
+        lines = lines.where(F.col("observed_month").isin(changed)).select(*LANDING_LOG.names)
+        merged = merge_history(in_months(before, months), cleaned_landings(lines, None, rules)).persist()
         try:
             left = {(r["year"], r["month"]) for r in merged.select("year", "month").distinct().collect()}
             order = [*HISTORY_PARTITIONS, "city"]

@@ -8,6 +8,7 @@ import json
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from sunfold.jobs.forecasts import read_raw_forecasts
 from sunfold.jobs.history import bootstrap, read_history
@@ -16,6 +17,7 @@ from sunfold.plans.history import bootstrap_history
 from sunfold.plans.star import load_star, read_star
 from sunfold.schemas import RAW_OBSERVATION
 from sunfold.sources.forecasts import extract_observations
+from sunfold.streaming import landed_files
 from sunfold.streaming.forecasts import stream_forecast_responses
 from sunfold.streaming.landed_files import LANDING_LOG, ingest_landed_files
 from sunfold.streaming.forecasts import RESPONSE_LOG
@@ -88,6 +90,31 @@ def test_a_later_landing_replaces_all_rows_of_its_path(spark, workdir, files_per
     assert read_star(spark, workdir).facts.count() == 2
 
 
+def test_a_stop_in_the_first_batch_leaves_no_replaced_row(spark, workdir, monkeypatch):
+    base = clean_observations(spark.createDataFrame(
+        [("A", dt.datetime(2025, 6, 29), dt.datetime(2025, 6, 1, 12), 10.0, None, None, 50, 0.0, 10.0, 10.0, "Clear", 24)],
+        RAW_OBSERVATION))
+    bootstrap(spark, base, None, workdir)
+    load_star(spark, read_history(spark, workdir), workdir)
+    t = dt.datetime(2025, 8, 2, 21)
+    path = "raw/2025-06-01/weather_A.csv"
+    _arrive(spark, [_line(path, t, "A", "2025-06-01 12:00:00", 21.0)], LANDING_LOG, f"{workdir}/log/0", 1_000_000)
+
+    def stop(*_):
+        raise RuntimeError("stopped after the history was rewritten")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(landed_files, "refresh_star_months", stop)
+        with pytest.raises(StreamingQueryException):
+            ingest_landed_files(spark, f"{workdir}/log/*", workdir, f"{workdir}/ckpt").awaitTermination()
+    assert read_history(spark, workdir).first()["avg_temp"] == 21.0
+    # the file lands again without a required column, so the row before all landings counts again
+    late = [_line(path, t + dt.timedelta(hours=1), "A", "2025-06-01 12:00:00", 1.0, NO_WIND)]
+    _arrive(spark, late, LANDING_LOG, f"{workdir}/log/1", 2_000_000)
+    ingest_landed_files(spark, f"{workdir}/log/*", workdir, f"{workdir}/ckpt").awaitTermination()
+    assert [r["avg_temp"] for r in read_history(spark, workdir).collect()] == [10.0]
+
+
 def test_forecast_stream_is_order_independent(spark, workdir):
     def body(temp):
         slot = {"dt": 1, "main": {"temp": temp, "humidity": 50}, "wind": {"speed": 2.0},
