@@ -139,15 +139,20 @@ def extend_dim_conditions(spark: SparkSession, root: str, rows: DataFrame) -> in
     return _extend(spark, path, DIM_CONDITIONS, members, "condition_id", "condition_name")
 
 
-def _extend_dates(spark: SparkSession, path: str, members: DataFrame, rules: ComfortRules) -> int:
-    existing = read_or_empty(spark, path, DIM_DATE)
-    numbered = assign_ids(members, [F.col("full_date").asc_nulls_last()], "date_id", max_id(existing, "date_id"))
+def dated_members(numbered: DataFrame, rules: ComfortRules = DEFAULT_RULES) -> DataFrame:
+    """Numbered observation times (``date_id``, ``full_date``) with their calendar columns."""
     ts = F.col("full_date")
-    dated = numbered.select(
+    return numbered.select(
         "date_id", "full_date",
         F.year(ts).cast("int").alias("year"), F.month(ts).cast("int").alias("month"),
         F.dayofmonth(ts).cast("int").alias("day"), season(F.month(ts), rules).alias("season"),
-    ).persist()
+    )
+
+
+def _extend_dates(spark: SparkSession, path: str, members: DataFrame, rules: ComfortRules) -> int:
+    existing = read_or_empty(spark, path, DIM_DATE)
+    numbered = assign_ids(members, [F.col("full_date").asc_nulls_last()], "date_id", max_id(existing, "date_id"))
+    dated = dated_members(numbered, rules).persist()
     try:
         count = dated.count()
         append_table(dated, path)
