@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from .jobs import daily as daily_jobs
 from .jobs import history as history_jobs
+from .jobs import publish, versions
 from .jobs.exports import FACT_WEATHER_CSV, export_history_csv, export_star_csv, read_csv_export
 from .jobs.forecasts import ForecastPaths, extract_forecasts, store_coordinates
 from .jobs.rebuild import rebuild
 from .operators.dedupe import keep_last
 from .operators.normalize import missing_columns, normalize_history, require_columns
-from .plans import approx, dashboard, profile, reports
+from .plans import approx, cities, dashboard, forecasts, profile, reports
 from .plans.history import bootstrap_history as _bootstrap_history
 from .plans.history import cleaned_backfill, cleaned_landings, rows_since, time_span
 from .plans.star import (
@@ -47,6 +48,7 @@ from .schemas import (
     HISTORY,
     HISTORY_COLUMNS,
     HISTORY_EXPORT_COLUMNS,
+    HISTORY_VIEW_COLUMNS,
     LANDED_REQUIRED_COLUMNS,
     RAW_COLUMNS,
 )
@@ -65,11 +67,6 @@ EXAMPLE_MARK = _dt.datetime(2025, 6, 30, 12, 0, 0)
 # Years compared side by side: the first year of the history and the current, partial one.
 COMPARED_YEARS = (2020, 2025)
 
-_HISTORY_VIEW_COLUMNS = [
-    "city", "observed_at", "avg_temp", "precipitation", "wind_speed", "visibility", "conditions", "score", "recommended",
-]
-
-
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
@@ -146,12 +143,12 @@ def history_time_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rows_since_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged-history rows observed strictly after the example load mark."""
-    return rows_since(history(spark, tables_dir), EXAMPLE_MARK).select(*_HISTORY_VIEW_COLUMNS)
+    return rows_since(history(spark, tables_dir), EXAMPLE_MARK).select(*HISTORY_VIEW_COLUMNS)
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five merged-history rows in (observed_at, city) order."""
-    return profile.preview(history(spark, tables_dir).select(*_HISTORY_VIEW_COLUMNS), ["observed_at", "city"])
+    return profile.preview(history(spark, tables_dir).select(*HISTORY_VIEW_COLUMNS), ["observed_at", "city"])
 
 
 # --- profiles ------------------------------------------------------------------
@@ -519,3 +516,78 @@ def registry_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         history(spark, tables_dir),
         resolve_coordinates(_t(spark, tables_dir, "geocode_responses")),
     )
+
+
+def comfort_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest run of recommended days per city and season: how long a stay in good weather can last."""
+    return reports.comfort_streaks(history(spark, tables_dir))
+
+
+def temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City-days far from what the city usually has in that month: wrong readings and extreme weather."""
+    return reports.temperature_anomalies(history(spark, tables_dir))
+
+
+# --- configured cities ------------------------------------------------------------------
+
+
+def unify_city_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store and return the history with one spelling per registered city.
+
+    The delivered city texts that match no registered city are stored beside it.
+    """
+    root = new_run_root(spark, "unify_city_spellings")
+    inputs = [_t(spark, tables_dir, name) for name in ("history_exports", "raw_landings", "city_registry")]
+    history_jobs.write_history(cities.unified_history(*inputs, BACKFILL_EXTRACTED_AT), history_jobs.HistoryPaths(root).history)
+    write_table(cities.unregistered_cities(*inputs), f"{root}/unregistered_cities")
+    return history_jobs.read_history(spark, root)
+
+
+def missing_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of days without any observation per active registered city: which history to request again."""
+    return cities.missing_city_days(unify_city_spellings(spark, tables_dir), _t(spark, tables_dir, "city_registry"))
+
+
+# --- forecasts ahead ----------------------------------------------------------------------
+
+
+def forecast_day_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comfort outlook of each coming day in the latest usable forecast of every city and run date."""
+    return forecasts.day_outlook(_t(spark, tables_dir, "forecast_responses"))
+
+
+def forecast_vs_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast minus landed observation per city-day: how far forecasts can be trusted."""
+    return forecasts.forecast_errors(_t(spark, tables_dir, "forecast_responses"), _t(spark, tables_dir, "raw_landings"))
+
+
+def forecast_runs_to_retry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active registered cities and run dates without a usable response, so that these runs can be repeated."""
+    return forecasts.runs_to_retry(_t(spark, tables_dir, "forecast_responses"), _t(spark, tables_dir, "city_registry"))
+
+
+# --- history and star in versions ------------------------------------------------------------
+
+
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all reports on a stored history and star; returns each report's number of rows."""
+    root = new_run_root(spark, "publish_reports")
+    stored = versions.start_versions(spark, history(spark, tables_dir), root,
+                                     _t(spark, tables_dir, "prior_dim_city"), _t(spark, tables_dir, "prior_dim_conditions"))
+    published = publish.publish_reports(spark, versions.history_of(spark, root, stored), versions.star_of(spark, root, stored),
+                                        f"{root}/reports", COMPARED_YEARS)
+    return publish.report_sizes(spark, f"{root}/reports", published)
+
+
+def keep_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load landed files month by month, each load a version, and return what every version changed."""
+    root = new_run_root(spark, "keep_history_versions")
+    versions.load_landed_months(
+        spark, _t(spark, tables_dir, "history_exports"), _t(spark, tables_dir, "raw_landings"), root, BACKFILL_EXTRACTED_AT,
+        _t(spark, tables_dir, "prior_dim_city"), _t(spark, tables_dir, "prior_dim_conditions"),
+    )
+    row = F.coalesce("new", "old")
+    return versions.history_changes(spark, root).select(
+        "version", row["city"].alias("city"), row["observed_at"].alias("observed_at"), "change",
+        *(row[c].alias(c) for c in ("avg_temp", "precipitation", "score", "recommended")),
+    )

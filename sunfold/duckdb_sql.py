@@ -618,3 +618,87 @@ SELECT r.city_id, r.city_name, r.active, coalesce(e.n_days, 0) AS n_days,
        e.first_observed, e.last_observed,
        EXISTS (SELECT 1 FROM coords c WHERE c.city = r.city_name) AS has_coordinates
 FROM city_registry r LEFT JOIN per_name e ON e.city = r.city_name"""
+
+COMFORT_STREAKS_SQL = f"""{HISTORY},
+  days AS (SELECT city, season, CAST(observed_at AS DATE) AS d, bool_and(recommended) AS good FROM history GROUP BY ALL),
+  starts AS (SELECT *, CASE WHEN lag(d) OVER (PARTITION BY city, season ORDER BY d) = d - 1 THEN 0 ELSE 1 END AS s
+             FROM days WHERE good),
+  runs AS (SELECT *, sum(s) OVER (PARTITION BY city, season ORDER BY d) AS run FROM starts),
+  lengths AS (SELECT city, season, count(*) AS n, min(d) AS first_day, max(d) AS last_day FROM runs GROUP BY city, season, run),
+  best AS (SELECT *, row_number() OVER (PARTITION BY city, season ORDER BY n DESC, first_day) AS rn FROM lengths)
+SELECT a.city, a.season, coalesce(b.n, 0) AS longest_days, b.first_day, b.last_day
+FROM (SELECT DISTINCT city, season FROM history) a
+LEFT JOIN best b ON a.city IS NOT DISTINCT FROM b.city AND a.season = b.season AND b.rn = 1"""
+
+TEMPERATURE_ANOMALIES_SQL = f"""{HISTORY},
+  q AS (SELECT city, month, quantile_cont(avg_temp, 0.25) AS q1, quantile_cont(avg_temp, 0.75) AS q3
+        FROM history GROUP BY city, month),
+  fences AS (SELECT city, month, q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence FROM q)
+SELECT h.city, h.observed_at, h.avg_temp, f.low_fence, f.high_fence
+FROM history h JOIN fences f ON h.city IS NOT DISTINCT FROM f.city AND h.month = f.month
+WHERE h.avg_temp < f.low_fence OR h.avg_temp > f.high_fence"""
+
+_UNIFIED = f"""{HISTORY},
+  renamed AS (
+    SELECT * REPLACE (coalesce(
+      (SELECT min(r.city_name) FROM city_registry r WHERE r.city_name = d.city),
+      (SELECT arg_min(r.city_name, r.city_id) FROM city_registry r WHERE lower(trim(r.city_name)) = lower(trim(d.city))),
+      d.city) AS city)
+    FROM delivered d
+  ),
+  unified_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY city, observed_at
+      ORDER BY src DESC, seq DESC NULLS LAST, landed_at DESC NULLS LAST, file_path DESC NULLS LAST,
+               line_no DESC NULLS LAST) AS rn
+    FROM renamed
+  ),
+  unified AS (SELECT {_RAW_21} FROM unified_ranked WHERE rn = 1)"""
+
+UNIFY_CITY_SPELLINGS_SQL = f"""{_UNIFIED}
+SELECT {_RAW_21} FROM unified"""
+
+MISSING_CITY_DAYS_SQL = f"""{_UNIFIED},
+  span AS (SELECT unnest(generate_series(min(observed_at)::DATE, max(observed_at)::DATE, INTERVAL 1 DAY))::DATE AS d FROM unified),
+  absent AS (
+    SELECT c.city_name, s.d FROM (SELECT DISTINCT city_name FROM city_registry WHERE active AND city_name IS NOT NULL) c, span s
+    WHERE NOT EXISTS (SELECT 1 FROM unified u WHERE u.city = c.city_name AND u.observed_at::DATE = s.d)
+  ),
+  placed AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY city_name ORDER BY d) AS INTEGER) AS run FROM absent)
+SELECT city_name, min(d) AS first_day, max(d) AS last_day, count(*) AS n_days FROM placed GROUP BY city_name, run"""
+
+FORECAST_VS_OBSERVED_SQL = f"""{HISTORY},{FORECAST_CTE_BODY},{_FORECAST_CLEANED},
+  landed_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY city, observed_at ORDER BY landed_at DESC, file_path DESC, line_no DESC) AS lrn
+    FROM landed
+  )
+SELECT f.city, f.observed_at, f.avg_temp AS forecast_temp, o.avg_temp AS observed_temp, f.avg_temp - o.avg_temp AS temp_diff,
+       f.precipitation AS forecast_precipitation, o.precipitation AS observed_precipitation,
+       f.precipitation - o.precipitation AS precipitation_diff,
+       f.score AS forecast_score, o.score AS observed_score, f.score - o.score AS score_diff
+FROM forecast_clean f JOIN landed_ranked o ON f.city = o.city AND f.observed_at = o.observed_at AND o.lrn = 1"""
+
+FORECAST_DAY_OUTLOOK_SQL = f"""{FORECAST_CTES},
+  newest AS (SELECT *, row_number() OVER (PARTITION BY city, run_date ORDER BY fetched_at DESC, response_id DESC) AS rn FROM usable),
+  slots AS (SELECT city, run_date, unnest(lst) AS s FROM newest WHERE rn = 1),
+  summed AS (
+    SELECT city, run_date, make_timestamp(s.dt * 1000000)::DATE AS forecast_day, count(*) AS n_slots,
+      {_tenth("avg(s.main.temp)")} AS avg_temp, {_tenth("sum(coalesce(s.rain['3h'], 0.0))")} AS precipitation,
+      {_tenth("avg(s.wind.speed)")} AS wind_speed, {_tenth("avg(coalesce(s.visibility, 10000.0)) / 1000.0")} AS visibility
+    FROM slots WHERE s.dt IS NOT NULL GROUP BY ALL
+  )
+SELECT *,
+  CAST(30 * (avg_temp BETWEEN 20 AND 30)::INT + 30 * (precipitation < 5)::INT + 20 * (wind_speed < 20)::INT
+       + 20 * (visibility > 5)::INT AS INTEGER) AS score,
+  avg_temp BETWEEN 20 AND 30 AND precipitation < 5 AND wind_speed < 20 AND visibility > 5 AS recommended
+FROM summed"""
+
+FORECAST_RUNS_TO_RETRY_SQL = f"""{FORECAST_CTES},
+  due AS (
+    SELECT c.city_name, d.run_date FROM (SELECT DISTINCT city_name FROM city_registry WHERE active AND city_name IS NOT NULL) c,
+           (SELECT DISTINCT run_date FROM forecast_responses) d
+  )
+SELECT due.city_name, due.run_date, count(r.response_id) AS n_attempts,
+       max(r.fetched_at) AS last_fetched_at, arg_max(r.reason, (r.fetched_at, r.response_id)) AS last_reason
+FROM due LEFT JOIN classified r ON lower(trim(r.city)) = lower(trim(due.city_name)) AND r.run_date = due.run_date
+GROUP BY due.city_name, due.run_date
+HAVING count_if(r.response_id IS NOT NULL AND r.reason IS NULL) = 0"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..operators.clean import clean_observations
 from ..operators.normalize import normalize_history
 from ..plans.history import cleaned_landings, merge_history, time_span, upsert
-from ..plans.profile import precipitation_summary
+from ..plans.profile import sketch_numeric
 from ..rules import DEFAULT_RULES, ComfortRules
 from ..schemas import HISTORY, HISTORY_COLUMNS
 from ..sources.landings import LANDED_ORDER, accepted_file_count, landed_file_rejects
@@ -135,7 +135,7 @@ def run_backfill(spark: SparkSession, exports: DataFrame, root: str, extracted_a
     cleaned = clean_observations(spark.read.parquet(paths.normalized), rules)
     write_table(cleaned, paths.backfill)
     stored = spark.read.parquet(paths.backfill)
-    summary = precipitation_summary(stored).first()
+    summary = sketch_numeric(stored, ["precipitation"]).first()
     log.info("cleaned backfill precipitation: %s", summary.asDict() if summary else None)
     return stored
 
@@ -154,7 +154,7 @@ def clean_landed_day(spark: SparkSession, landings: DataFrame, day: str, root: s
     cleaned = cleaned_landings(landings, day, rules, distinct=True)
     write_table(cleaned, paths.cleaned_day(day))
     stored = spark.read.parquet(paths.cleaned_day(day))
-    summary = precipitation_summary(stored).first()
+    summary = sketch_numeric(stored, ["precipitation"]).first()
     log.info("landed day %s precipitation: %s", day, summary.asDict() if summary else None)
     return stored
 

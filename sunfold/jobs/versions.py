@@ -20,7 +20,7 @@ from ..operators.keys import assign_ids, max_id, new_members
 from ..plans.history import cleaned_backfill, cleaned_landings, merge_history
 from ..plans.star import Star, dated_members, fact_rows
 from ..rules import DEFAULT_RULES, ComfortRules
-from ..schemas import DIM_CITY, DIM_CONDITIONS, DIM_DATE, FACT_WEATHER, HISTORY, HISTORY_COLUMNS
+from ..schemas import DIM_CITY, DIM_CONDITIONS, DIM_DATE, FACT_WEATHER, HISTORY, HISTORY_COLUMNS, SCHEMA_VERSION, STAR_STATE
 from ..sources.landings import weather_files
 from ..sources.versions import Load, Version, current_version, read_version, version_log
 
@@ -76,6 +76,9 @@ def store_months(load: Load, rows: DataFrame, months: list[tuple[int, int]], rul
     star = Star(*(load.read(t, s) for t, s in (("dim_city", DIM_CITY), ("dim_date", DIM_DATE), ("dim_conditions", DIM_CONDITIONS))),
                 load.spark.createDataFrame([], FACT_WEATHER))
     load.replace_months("fact_weather", fact_rows(stored, star), months, near="city_id")
+    latest = max((tuple(int(v.split("=")[1]) for v in part.split("/")) for part in load.parts["history"]), default=None)
+    last = load.read("history", HISTORY, [latest] if latest else []).agg(F.max("observed_at").alias("last_processed"))
+    load.replace("state", last.select(F.lit(SCHEMA_VERSION).alias("schema_version"), "last_processed"))
 
 
 def start_versions(spark: SparkSession, history: DataFrame, root: str, prior_city: DataFrame | None = None,
@@ -134,34 +137,77 @@ def _any_month(months: list[tuple[int, int]]):
     return (F.col("year") * 100 + F.col("month")).isin([year * 100 + month for year, month in months])
 
 
-def history_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Per version but the first, the city-days whose history row it added, changed or removed.
+def load_mark(spark: SparkSession, root: str, version: Version) -> _dt.datetime | None:
+    """The latest observation time of a version."""
+    row = read_version(spark, root, version, "state", STAR_STATE).first()
+    return row and row["last_processed"]
+
 
-    Columns: version, change, ``old`` and ``new`` (whole history rows, null where
-    there is none). A row that differs in its extraction time alone is unchanged.
-    Only months that a version stored anew are compared.
+def changes_between(spark: SparkSession, root: str, before: Version, after: Version) -> DataFrame:
+    """City-days whose history row one version ``added``, ``changed`` or ``removed`` against another.
+
+    Columns: change, ``old`` and ``new`` (whole history rows, null where there is
+    none). A row that differs in its extraction time alone is unchanged. Only
+    months that are stored anew are compared.
     """
-    versions = version_log(spark, root)
+    old, new = before.parts.get("history", {}), after.parts.get("history", {})
+    stored = sorted(part for part in {*old, *new} if old.get(part) != new.get(part))
+    months = [tuple(int(value.split("=")[1]) for value in part.split("/")) for part in stored]
+    row = F.struct(*HISTORY_COLUMNS)
+    sides = [history_of(spark, root, version, months).select("city", "observed_at", F.when(F.lit(version is before), row).alias("old"),
+                                                             F.when(F.lit(version is after), row).alias("new"))
+             for version in (before, after)]
+    both = sides[0].unionByName(sides[1]).groupBy("city", "observed_at").agg(
+        *(F.any_value(side, ignoreNulls=True).alias(side) for side in ("old", "new"))
+    )
     compared = [c for c in HISTORY_COLUMNS if c != "extracted_at"]
-    changes = []
-    for before, after in zip(versions, versions[1:], strict=False):
-        old, new = before.parts.get("history", {}), after.parts.get("history", {})
-        stored = sorted(part for part in {*old, *new} if old.get(part) != new.get(part))
-        months = [tuple(int(value.split("=")[1]) for value in part.split("/")) for part in stored]
-        sides = [history_of(spark, root, version, months).select("city", "observed_at", F.lit(name).alias("side"), F.struct(*HISTORY_COLUMNS).alias("row"))
-                 for version, name in ((before, "old"), (after, "new"))]
-        both = sides[0].unionByName(sides[1]).groupBy("city", "observed_at").agg(
-            *(F.any_value(F.when(F.col("side") == name, F.col("row")), ignoreNulls=True).alias(name) for name in ("old", "new"))
-        )
-        changes.append(both.select(F.lit(after.number).alias("version"), "old", "new"))
-    if not changes:
-        row = f"struct<{', '.join(f'{f.name}: {f.dataType.simpleString()}' for f in HISTORY.fields)}>"
-        return spark.createDataFrame([], f"version int, change string, old {row}, new {row}")
-    same = F.lit(True)
-    for column in compared:
-        same = same & F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}"))
+    same = reduce(lambda a, b: a & b, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in compared])
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~same, "changed")
-    return reduce(DataFrame.unionByName, changes).select("version", change.alias("change"), "old", "new").where("change IS NOT NULL")
+    return both.select(change.alias("change"), "old", "new").where("change IS NOT NULL")
+
+
+def history_changes(spark: SparkSession, root: str) -> DataFrame:
+    """``changes_between`` each version and the one before it, with the later one's number as ``version``."""
+    versions = version_log(spark, root)
+    first = versions[0] if versions else Version(0, "")
+    steps = [(first, first), *zip(versions, versions[1:], strict=False)]  # the first one keeps the columns without later versions
+    changes = [changes_between(spark, root, a, b).select(F.lit(b.number).alias("version"), "*") for a, b in steps]
+    return reduce(DataFrame.unionByName, changes)
+
+
+def _fingerprints(delivered: DataFrame) -> DataFrame:
+    """Count and checksum of the delivered rows of each month observed."""
+    checksum = F.sum(F.xxhash64(*delivered.columns).cast("decimal(20, 0)"))
+    return delivered.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n"), checksum.alias("checksum"))
+
+
+def apply_inputs(spark: SparkSession, exports: DataFrame, landings: DataFrame, root: str, extracted_at: _dt.datetime,
+                 prior_city: DataFrame | None = None, prior_conditions: DataFrame | None = None,
+                 rules: ComfortRules = DEFAULT_RULES) -> Version:
+    """Bring the stored history and star up to date with the inputs as they are now.
+
+    Files may have been added or withdrawn. Each version keeps a checksum of the
+    rows delivered per month; only months whose checksum differs are merged anew,
+    from all inputs left. Dimension ids stay. Returns the version in force, which
+    is the one before if no month differs.
+    """
+    backfill, landed = cleaned_backfill(exports, extracted_at, rules), cleaned_landings(landings, None, rules)
+    prints = _fingerprints(backfill.unionByName(landed, allowMissingColumns=True))
+    load = Load(spark, root)
+    schema = StructType.fromDDL("year int, month int, n long, checksum decimal(30, 0)")
+    load_before = load.read("inputs", schema)
+    load.replace("inputs", prints)
+    now = load.read("inputs", schema)
+    months = _months(now.exceptAll(load_before).unionByName(load_before.exceptAll(now)))
+    if load.before and not months:
+        return load.before
+    if not load.before:
+        for table, prior in (("dim_city", prior_city), ("dim_conditions", prior_conditions)):
+            if prior is not None:
+                load.replace(table, prior)
+    merged = merge_history(backfill.where(_any_month(months)), landed.where(_any_month(months)))
+    store_months(load, merged, months, rules)
+    return load.commit("inputs")
 
 
 def rescore(spark: SparkSession, root: str, rules: ComfortRules = DEFAULT_RULES) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import parse_iso_day
-from .profile import HISTORY_NUMERIC_COLUMNS, describe_numeric
+from .profile import HISTORY_NUMERIC_COLUMNS, sketch_numeric
 
 DEFAULT_ACCURACY = 10000
 DEFAULT_RSD = 0.01
@@ -31,7 +31,7 @@ def approx_season_quartiles(history: DataFrame, accuracy: int = DEFAULT_ACCURACY
 def approx_describe_numeric(history: DataFrame, columns: list[str] = HISTORY_NUMERIC_COLUMNS,
                             accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """``describe_numeric`` with sketch quartiles: exact n, mean, stddev, min, max."""
-    return describe_numeric(history, columns, approximate=True, accuracy=accuracy)
+    return sketch_numeric(history, columns, accuracy)
 
 
 def approx_distinct_city_days(exports: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:

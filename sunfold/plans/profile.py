@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ..functions import nan_to_null, parse_iso_day
+from ..operators.quantiles import exact_quantiles, moments, value_counts
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -63,18 +64,31 @@ def null_counts(df: DataFrame) -> DataFrame:
     return _explode_structs(counts, [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_null")) for c in df.columns])
 
 
-def describe_numeric(df: DataFrame, columns: list[str] = HISTORY_NUMERIC_COLUMNS, approximate: bool = False,
-                     accuracy: int = 10000) -> DataFrame:
+def describe_numeric(df: DataFrame, columns: list[str] = HISTORY_NUMERIC_COLUMNS) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each numeric column, over non-null values.
 
-    Quartiles are exact and linearly interpolated at position (n-1)p unless
-    ``approximate``, where they are values of the column whose rank is within
-    1/accuracy of the exact rank; counts, means, deviations and extremes stay exact.
+    Quartiles are exact and linearly interpolated at position (n-1)p. All
+    statistics come from one stored count of distinct values per column.
     """
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c).cast("double")).alias("v")) for c in columns])
+    counts = value_counts(df.select(F.inline(values)), ["column_name"], F.col("v"))
+    stats = moments(counts, ["column_name"]).join(exact_quantiles(counts, ["column_name"], QUARTILES), "column_name")
+    every = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return _with_quartiles(every.join(stats, "column_name", "left").withColumnRenamed("quantiles", "q"))
+
+
+def _with_quartiles(stats: DataFrame) -> DataFrame:
+    return stats.select(
+        "column_name", F.coalesce("n", F.lit(0)).alias("n"), "mean", "stddev", "min",
+        F.get("q", F.lit(0)).alias("q1"), F.get("q", F.lit(1)).alias("median"), F.get("q", F.lit(2)).alias("q3"), "max",
+    )
+
+
+def sketch_numeric(df: DataFrame, columns: list[str] = HISTORY_NUMERIC_COLUMNS, accuracy: int = 10000) -> DataFrame:
+    """``describe_numeric`` in one pass: quartiles are values whose rank is within 1/accuracy of the exact one."""
     aggs = []
     for c in columns:
         v = nan_to_null(F.col(c).cast("double"))
-        q = (F.percentile_approx(v, QUARTILES, accuracy) if approximate else F.percentile(v, F.lit(QUARTILES))).cast("array<double>")
         aggs.append(
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -82,21 +96,12 @@ def describe_numeric(df: DataFrame, columns: list[str] = HISTORY_NUMERIC_COLUMNS
                 F.avg(v).alias("mean"),
                 F.stddev_samp(v).alias("stddev"),
                 F.min(v).alias("min"),
-                q.alias("q"),
+                F.percentile_approx(v, QUARTILES, accuracy).cast("array<double>").alias("q"),
                 F.max(v).alias("max"),
             ).alias(c)
         )
-    stats = df.agg(*aggs)
-    rows = _explode_structs(stats, [F.col(c) for c in columns])
-    return rows.select(
-        "column_name", "n", "mean",
-        F.when(F.col("n") >= 2, F.col("stddev")).alias("stddev"),
-        "min",
-        F.get(F.col("q"), 0).alias("q1"),
-        F.get(F.col("q"), 1).alias("median"),
-        F.get(F.col("q"), 2).alias("q3"),
-        "max",
-    )
+    rows = _explode_structs(df.agg(*aggs), [F.col(c) for c in columns])
+    return _with_quartiles(rows.withColumn("stddev", F.when(F.col("n") >= 2, F.col("stddev"))))
 
 
 def describe_text(df: DataFrame, columns: list[str] = HISTORY_TEXT_COLUMNS) -> DataFrame:

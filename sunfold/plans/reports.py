@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import month_label, percent_text, season_rank
+from ..operators.quantiles import exact_quantiles, value_counts
 from ..rules import DEFAULT_RULES, ComfortRules
+from .cities import normalized_name
 
 CORRELATION_COLUMNS = ["avg_temp", "precipitation", "wind_speed", "score"]
 
@@ -109,24 +111,23 @@ def season_box_stats(history: DataFrame, rules: ComfortRules = DEFAULT_RULES) ->
     """Box-plot statistics of mean temperature per season, winter first.
 
     Quartiles are exact (interpolated at (n-1)p); whiskers are the furthest
-    values within 1.5 IQR of the box; outliers lie beyond the fences. The
-    per-season fences (one row per season, at most four) are broadcast back
-    to the values.
+    values within 1.5 IQR of the box; outliers lie beyond the fences. All of it
+    is taken from one stored count of distinct temperatures per season.
     """
-    values = history.where(F.col("avg_temp").isNotNull()).select("season", F.col("avg_temp").alias("v"))
-    quartiles = values.groupBy("season").agg(F.percentile("v", F.lit([0.25, 0.5, 0.75])).alias("q"))
+    counts = value_counts(history, ["season"], F.col("avg_temp"))
+    quartiles = exact_quantiles(counts, ["season"], [0.25, 0.5, 0.75])
     fences = quartiles.select(
         "season",
-        F.get("q", 0).alias("q1"),
-        F.get("q", 1).alias("median"),
-        F.get("q", 2).alias("q3"),
+        F.get("quantiles", F.lit(0)).alias("q1"),
+        F.get("quantiles", F.lit(1)).alias("median"),
+        F.get("quantiles", F.lit(2)).alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = fences.withColumn("lo", F.col("q1") - 1.5 * F.col("iqr")).withColumn("hi", F.col("q3") + 1.5 * F.col("iqr"))
-    joined = values.join(F.broadcast(fences), "season")
-    out = joined.groupBy("season", "q1", "median", "q3").agg(
-        F.min(F.when(F.col("v") >= F.col("lo"), F.col("v"))).alias("whisker_low"),
-        F.max(F.when(F.col("v") <= F.col("hi"), F.col("v"))).alias("whisker_high"),
-        F.count_if((F.col("v") < F.col("lo")) | (F.col("v") > F.col("hi"))).alias("n_outliers"),
+    v = F.col("value")
+    out = counts.join(fences, "season").groupBy("season", "q1", "median", "q3").agg(
+        F.min(F.when(v >= F.col("lo"), v)).alias("whisker_low"),
+        F.max(F.when(v <= F.col("hi"), v)).alias("whisker_high"),
+        F.coalesce(F.sum(F.when((v < F.col("lo")) | (v > F.col("hi")), F.col("n"))), F.lit(0)).alias("n_outliers"),
     )
     return out.select(
         "season", season_rank(F.col("season"), rules).alias("season_order"),
@@ -134,6 +135,44 @@ def season_box_stats(history: DataFrame, rules: ComfortRules = DEFAULT_RULES) ->
     ).orderBy("season_order")
 
 
+def temperature_anomalies(history: DataFrame) -> DataFrame:
+    """City-days whose mean temperature lies beyond the fences of their city and calendar month, years pooled.
+
+    The fences are 1.5 IQR from the exact quartiles, which count the anomalies
+    too. A city has one row per observation time, so its months are small however
+    much data was delivered for it, and one pass over them is enough.
+    """
+    group = Window.partitionBy("city", "month")
+    dated = history.where(F.col("avg_temp").isNotNull()).select("city", "month", "observed_at", "avg_temp")
+    quartiles = dated.withColumn("q", F.percentile("avg_temp", F.lit([0.25, 0.75])).over(group))
+    low, high = F.get("q", F.lit(0)), F.get("q", F.lit(1))
+    fenced = quartiles.select(
+        "city", "observed_at", "avg_temp",
+        (low - 1.5 * (high - low)).alias("low_fence"), (high + 1.5 * (high - low)).alias("high_fence"),
+    )
+    return fenced.where((F.col("avg_temp") < F.col("low_fence")) | (F.col("avg_temp") > F.col("high_fence")))
+
+
+def comfort_streaks(history: DataFrame) -> DataFrame:
+    """The longest run of consecutive recommended days per city and season, the earliest if several are as long.
+
+    A day counts when all rows of its date are recommended. A date that does not
+    count or has no row ends a run, and so does the season's end; a winter run goes
+    on over New Year. A city and season without such a day has length 0.
+    """
+    days = history.groupBy("city", "season", F.to_date("observed_at").alias("day")).agg(F.bool_and("recommended").alias("good"))
+    # within consecutive days, a day and its place among the good days grow alike
+    place = F.row_number().over(Window.partitionBy("city", "season", "good").orderBy("day"))
+    runs = days.withColumn("start", F.date_sub("day", place)).groupBy("city", "season", "good", "start").agg(
+        F.count(F.lit(1)).alias("n"), F.min("day").alias("first"), F.max("day").alias("last")
+    )
+    longest = F.min(F.when(F.col("good"), F.struct((-F.col("n")).alias("shorter"), "first", "last"))).alias("run")
+    return runs.groupBy("city", "season").agg(longest).select(
+        "city", "season", F.coalesce(-F.col("run.shorter"), F.lit(0)).cast("long").alias("longest_days"),
+        F.col("run.first").alias("first_day"), F.col("run.last").alias("last_day"),
+    )
+
+
 def top_conditions(history: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most frequent conditions (ties by text); pct is the share among those ``k``.
 
@@ -159,11 +198,6 @@ def wind_visibility_points(history: DataFrame) -> DataFrame:
     )
 
 
-def normalized_name(name: Column) -> Column:
-    """City text compared without case or surrounding blanks."""
-    return F.lower(F.trim(name))
-
-
 def registry_coverage(registry: DataFrame, history: DataFrame, coordinates: DataFrame) -> DataFrame:
     """Per configured city: history days under its exact name and under spelling variants, its span,
     and whether the stored geocoding resolves the exact name.

@@ -73,6 +73,11 @@ CLEANED_COLUMNS = CLEANED.fieldNames()
 HISTORY = CLEANED
 HISTORY_COLUMNS = CLEANED_COLUMNS
 
+# Columns of history rows that lists of single city-days show.
+HISTORY_VIEW_COLUMNS = [
+    "city", "observed_at", "avg_temp", "precipitation", "wind_speed", "visibility", "conditions", "score", "recommended",
+]
+
 MEASURE_COLUMNS = ["avg_temp", "min_temp", "max_temp", "precipitation", "wind_speed", "visibility"]
 FLAG_COLUMNS = ["ideal_temp", "low_wind", "low_rain", "good_visibility"]
 

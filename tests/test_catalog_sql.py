@@ -49,6 +49,13 @@ REPORTS = {
     "unresolved_city_coordinates": S.UNRESOLVED_CITY_COORDINATES_SQL,
     "best_time_to_visit_labels": S.BEST_TIME_TO_VISIT_LABELS_SQL,
     "registry_coverage": S.REGISTRY_COVERAGE_SQL,
+    "comfort_streaks": S.COMFORT_STREAKS_SQL,
+    "temperature_anomalies": S.TEMPERATURE_ANOMALIES_SQL,
+    "unify_city_spellings": S.UNIFY_CITY_SPELLINGS_SQL,
+    "missing_city_days": S.MISSING_CITY_DAYS_SQL,
+    "forecast_vs_observed": S.FORECAST_VS_OBSERVED_SQL,
+    "forecast_day_outlook": S.FORECAST_DAY_OUTLOOK_SQL,
+    "forecast_runs_to_retry": S.FORECAST_RUNS_TO_RETRY_SQL,
 }
 
 ORDERED = {"preview_rows", "rows_per_city", "recommended_days_per_city", "temperature_series", "top_conditions"}
