@@ -17,7 +17,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     each is written to the shared folder. Only a count and a checksum reach the
     driver. Nulls, repeated links and links of a node to itself are ignored.
     """
-    links = store(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    # a node's other neighbours are tied to its smallest one: as connected, and far fewer links in a dense group
+    lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+    links = store(
+        links.join(lowest, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
+        .distinct(),
+        "links",
+    )
     state = None
     while True:
         signature = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()

@@ -3,16 +3,20 @@
 1. One hash function orders all shingles; a document's sketch is its K smallest.
    Documents with the same shingle set form one class from here on.
 2. Inverted lists of retained values find classes that overlap. Two sketches of
-   similar documents nearly always keep two values that are neighbours in both,
+   similar documents nearly always keep runs of values that are neighbours in both,
    so a list's key is a pair of neighbouring values; texts that merely share a
    passage rarely meet there. Each list links its members to one of them.
 3. The union of two sketches estimates their similarity and drops weak links.
-   Members that are not close to that one, as on a frequent line, are compared with
-   each other, among texts of similar size. What stays connected is a cell, which
-   holds all texts similar to one of its own that share a list with it.
-4. Within a cell the full shingle sets are compared exactly. Large cells are cut
-   into blocks and compared block by block; only links that connect documents
-   leave a task.
+   Members that are not close to that one, as on a frequent line, form lists among
+   texts of similar size. A short list is compared within one task. A crowded one
+   links its members to another first member and deals the rest to lists by the
+   next value of their sketches, until all are short: similar texts share many
+   runs, long ones too, and texts that share a passage part ways.
+   What stays connected is a cell, which holds all texts similar to one of its own.
+4. Within a cell the full shingle sets are compared exactly, in blocks that each
+   hold the cell's first member too. Only texts that this leaves apart from that
+   member are compared with the cell's other blocks. Only links that connect
+   documents leave a task.
 5. Documents connected by exact links form a group, named by its smallest id.
 """
 
@@ -95,36 +99,54 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         labels = lower
 
 
+def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``pairs`` with columns ``name`` and ``first``, and the ``estimate`` of their similarity."""
+    ours, theirs = (classes.select(F.col("name").alias(c), F.col("sketch").alias(s)) for c, s in (("name", "ours"), ("first", "theirs")))
+    smallest = f"slice(array_sort(array_union(ours, theirs)), 1, {SKETCH_VALUES})"
+    estimate = F.expr(f"size(array_intersect(array_intersect(ours, theirs), {smallest})) / size({smallest})")
+    return pairs.join(ours, "name").join(theirs, "first").select(*pairs.columns, estimate.alias("estimate"))
+
+
+def _alike(table: pa.Table) -> pa.Table:
+    """Links that connect the texts of a short list whose sketches are alike."""
+    names = table.column("name").to_pylist()
+    groups = linked([np.array(x, np.int64) for x in table.column("sketch").to_pylist()], round(100 * CELL_SIMILARITY))
+    moved = np.flatnonzero(groups != np.arange(len(groups)))
+    return pa.table({
+        "a": pa.array([names[i] for i in moved], pa.binary()),
+        "b": pa.array([names[groups[i]] for i in moved], pa.binary()),
+    })
+
+
 def _sketch_links(apart: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect the members (``key``, ``name``) of each list whose sketches are alike.
+    """Links ``a``, ``b`` that connect the members (``key``, ``at``, ``name``) of each list whose sketches are alike.
 
-    Similar texts differ in size by less than one step, so each member is
-    compared within its own step and the next.
+    ``at`` is the place in the sketch of the last value in the list's key. Similar
+    texts differ in size by less than one step, so each member is in the lists of
+    its own step and the next.
     """
     step = math.log(100 / (min(percent, 99) - 0.5))
-    members = (
-        apart.join(classes.select("name", "n_shingles", "sketch"), "name")
-        .withColumn("size", F.floor(F.log("n_shingles") / step))
-        .withColumn("size", F.explode(F.array("size", F.col("size") + 1)))
-    )
-    blocks = members.groupBy("key", "size").agg(F.count("*").alias("n")).filter("n > 1")
-    tasks = (
-        members.join(blocks.select("key", "size", F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int").alias("blocks")), ["key", "size"])
-        .withColumn("own", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("key", "size", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "name", "sketch")
-    )
-
-    def alike(table: pa.Table) -> pa.Table:
-        names = table.column("name").to_pylist()
-        groups = linked([np.array(x, np.int64) for x in table.column("sketch").to_pylist()], round(100 * CELL_SIMILARITY))
-        moved = np.flatnonzero(groups != np.arange(len(groups)))
-        return pa.table({
-            "a": pa.array([names[i] for i in moved], pa.binary()),
-            "b": pa.array([names[groups[i]] for i in moved], pa.binary()),
-        })
-
-    return tasks.groupBy("key", "size", "low", "high").applyInArrow(alike, "a binary, b binary")
+    sizes = classes.select("name", F.floor(F.log("n_shingles") / step).alias("size"))
+    members = apart.join(sizes, "name").select("key", "at", "name", F.explode(F.array("size", F.col("size") + 1)).alias("size"))
+    links = classes.select(F.col("name").alias("a"), F.col("name").alias("b")).limit(0)
+    while True:
+        lists = members.groupBy("key", "size").agg(F.count("*").alias("n"), F.min("name").alias("first")).filter("n > 1")
+        members = store(members.join(lists, ["key", "size"]), "lists")
+        short = members.filter(F.col("n") <= BLOCK_DOCUMENTS).join(classes.select("name", "sketch"), "name")
+        links = links.unionByName(short.groupBy("key", "size").applyInArrow(_alike, "a binary, b binary"))
+        crowded = members.filter((F.col("n") > BLOCK_DOCUMENTS) & (F.col("name") != F.col("first")))
+        if crowded.isEmpty():
+            return links
+        compared = store(_estimated(crowded.select("name", "first").distinct(), classes), "estimates")
+        near = compared.filter(F.col("estimate") >= CELL_SIMILARITY).select(F.col("name").alias("a"), F.col("first").alias("b"))
+        links = links.unionByName(near)
+        following = F.get("sketch", F.col("at") + 1)
+        members = (
+            crowded.join(compared.filter(F.col("estimate") < PLACED_SIMILARITY), ["name", "first"])
+            .join(classes.select("name", "sketch"), "name")
+            .filter(following.isNotNull())
+            .select(F.xxhash64("key", following).alias("key"), (F.col("at") + 1).alias("at"), "name", "size")
+        )
 
 
 def near_duplicate_groups(
@@ -164,33 +186,24 @@ def near_duplicate_groups(
 
     keys = classes.select(
         "name",
-        F.explode(F.expr("transform(slice(sketch, 2, size(sketch)), (x, i) -> xxhash64(x, sketch[i]))")).alias("key"),
+        F.posexplode(F.expr("transform(slice(sketch, 2, size(sketch)), (x, i) -> xxhash64(x, sketch[i]))")).alias("before", "key"),
     )
     lists = keys.groupBy("key").agg(F.min("name").alias("first"), F.count("*").alias("members")).filter("members > 1")
     listed = keys.join(lists.select("key", "first"), "key").filter("name <> first")
-    pairs = listed.select("name", "first").distinct()
-    ours, theirs = (classes.select(F.col("name").alias(c), F.col("sketch").alias(s)) for c, s in (("name", "ours"), ("first", "theirs")))
-    smallest = f"slice(array_sort(array_union(ours, theirs)), 1, {SKETCH_VALUES})"
-    estimate = F.expr(
-        f"size(array_intersect(array_intersect(ours, theirs), {smallest})) / size({smallest})"
-    )
-    compared = store(pairs.join(ours, "name").join(theirs, "first").select("name", "first", estimate.alias("estimate")), "estimates")
+    compared = store(_estimated(listed.select("name", "first").distinct(), classes), "estimates")
     near = compared.filter(F.col("estimate") >= CELL_SIMILARITY).select(F.col("name").alias("a"), F.col("first").alias("b"))
-    apart = listed.join(compared.filter(F.col("estimate") < PLACED_SIMILARITY), ["name", "first"]).select("key", "name")
+    apart = listed.join(compared.filter(F.col("estimate") < PLACED_SIMILARITY), ["name", "first"])
+    apart = apart.select("key", (F.col("before") + 1).alias("at"), "name")
     cells = connected_components(near.unionByName(_sketch_links(apart, classes, percent)))
     cells = cells.unionByName(cells.select(F.col("component").alias("node"), "component").distinct())
 
     sizes = cells.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    members = (
+    members = store(
         cells.join(sizes, "component")
         .join(classes.select(F.col("name").alias("node"), "id"), "node")
-        .select("id", F.col("node").alias("name"), F.col("component").alias("cell"), "blocks")
-    )
-    tasks = (
-        members.join(source, "id")
-        .withColumn("own", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("cell", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "name", "text")
+        .select("id", F.col("node").alias("name"), F.col("component").alias("cell"), "blocks",
+                F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own")),
+        "cells",
     )
 
     def exact_links(table: pa.Table) -> pa.Table:
@@ -207,8 +220,28 @@ def near_duplicate_groups(
             "b": pa.array([names[groups[i]] for i in apart], pa.binary()),
         })
 
-    links = tasks.groupBy("cell", "low", "high").applyInArrow(exact_links, "a binary, b binary")
+    def compare(tasks: DataFrame) -> DataFrame:
+        texts = tasks.join(source, "id").select("cell", "low", "high", "name", "text")
+        return texts.groupBy("cell", "low", "high").applyInArrow(exact_links, "a binary, b binary")
+
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    blocks = F.when(F.col("name") == F.col("cell"), every).otherwise(F.array("own"))
+    links = store(compare(members.select("id", "name", "cell", F.explode(blocks).alias("low"), F.lit(-1).alias("high"))), "exact-links")
     joined = connected_components(links)
+
+    # of cells with several blocks, the texts not yet connected with the first member
+    parted = members.filter("blocks > 1").join(joined.withColumnRenamed("node", "name"), "name", "left")
+    parted = parted.withColumn("group", F.coalesce("component", "name"))
+    firsts = parted.filter("name = cell").select("cell", F.col("group").alias("first_group"))
+    left = store(parted.join(firsts, "cell").filter("group <> first_group").select("id", "name", "cell", "blocks"), "apart-in-cells")
+    if not left.isEmpty():
+        counts = left.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("parts"))
+        part = F.pmod(F.xxhash64("name"), F.col("parts")).cast("int")
+        ours = left.join(counts, "cell").select("id", "name", "cell", part.alias("low"), F.explode(every).alias("high"))
+        theirs = members.join(counts, "cell").select(
+            "id", "name", "cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("low"), F.col("own").alias("high")
+        )
+        joined = connected_components(links.unionByName(compare(ours.unionByName(theirs).distinct())))
     groups = classes.select("name", "id").join(joined.withColumnRenamed("node", "name"), "name", "left").select(
         "name", "id", F.coalesce("component", "name").alias("group")
     )

@@ -175,6 +175,33 @@ def test_near_copies_of_a_frequent_line_are_found(spark):
     assert all(groups[i + 1] == i for i in range(0, len(texts), 502))
 
 
+def test_crowded_lists_and_large_groups_equal_all_pairs(spark, monkeypatch):
+    """Texts that share a passage, and near copies of one text that are partly alike only by way of others."""
+    monkeypatch.setattr("sunfold.llm.near_duplicates.BLOCK_DOCUMENTS", 8)
+    source = random.Random(11)
+    passage = sentence(source, "north", 40)
+    texts = [f"{passage} {sentence(source, 'south', source.randint(1, 60))}" for _ in range(60)]
+    texts += [text + " tail" for text in texts[:10]]
+    words = sentence(source, "south", 90).split()
+    for step in range(50):
+        changed = list(words)
+        for place in range(step // 3):
+            changed[place * 5] = f"new{place}"
+        texts.append(" ".join(changed) + f" {step}")
+    sets = []
+    for text in texts:
+        parts = text.lower().split()
+        sets.append({tuple(parts[i : i + 5]) for i in range(len(parts) - 4)})
+    group = list(range(len(texts)))
+    for i, ours in enumerate(sets):
+        for j, theirs in enumerate(sets[:i]):
+            if 100 * len(ours & theirs) >= 75 * len(ours | theirs):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert sorted((r.doc_id, r.component_id) for r in near_duplicate_groups(docs).collect()) == list(enumerate(group))
+
+
 def test_sketches_estimate_the_similarity_of_short_texts(spark, monkeypatch):
     monkeypatch.setattr("sunfold.llm.near_duplicates.CELL_SIMILARITY", 0.5)
     source = random.Random(3)
