@@ -171,14 +171,15 @@ def near_duplicate_groups(
             for found in shingle_sets(batch.column(1), words):
                 sizes.append(len(found))
                 names.append(set_name(found) if len(found) else None)
-                sketches.append((found[:SKETCH_VALUES] >> np.uint64(1)).view(np.int64))  # the same order when signed
+                # 31 bits keep the order when signed, tell the values of two texts apart and halve what is shuffled
+                sketches.append((found[:SKETCH_VALUES] >> np.uint64(33)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
-                 pa.array(sketches, pa.list_(pa.int64()))],
+                 pa.array(sketches, pa.list_(pa.int32()))],
                 ["id", "n_shingles", "name", "sketch"],
             )
 
-    rows = store(source.mapInArrow(sketched, f"id {id_type}, n_shingles long, name binary, sketch array<long>"), "sketches")
+    rows = store(source.mapInArrow(sketched, f"id {id_type}, n_shingles long, name binary, sketch array<int>"), "sketches")
     known = rows.filter("id IS NOT NULL AND name IS NOT NULL")
     classes = store(
         known.groupBy("name").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "shingle-classes"
@@ -201,8 +202,9 @@ def near_duplicate_groups(
     members = store(
         cells.join(sizes, "component")
         .join(classes.select(F.col("name").alias("node"), "id"), "node")
-        .select("id", F.col("node").alias("name"), F.col("component").alias("cell"), "blocks",
-                F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own")),
+        .join(source, "id")
+        .select(F.col("node").alias("name"), F.col("component").alias("cell"), "blocks",
+                F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own"), "text"),
         "cells",
     )
 
@@ -221,27 +223,26 @@ def near_duplicate_groups(
         })
 
     def compare(tasks: DataFrame) -> DataFrame:
-        texts = tasks.join(source, "id").select("cell", "low", "high", "name", "text")
-        return texts.groupBy("cell", "low", "high").applyInArrow(exact_links, "a binary, b binary")
+        return tasks.groupBy("cell", "low", "high").applyInArrow(exact_links, "a binary, b binary")
 
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     blocks = F.when(F.col("name") == F.col("cell"), every).otherwise(F.array("own"))
-    links = store(compare(members.select("id", "name", "cell", F.explode(blocks).alias("low"), F.lit(-1).alias("high"))), "exact-links")
+    links = store(compare(members.select("name", "cell", F.explode(blocks).alias("low"), F.lit(-1).alias("high"), "text")), "exact-links")
     joined = connected_components(links)
 
     # of cells with several blocks, the texts not yet connected with the first member
     parted = members.filter("blocks > 1").join(joined.withColumnRenamed("node", "name"), "name", "left")
     parted = parted.withColumn("group", F.coalesce("component", "name"))
     firsts = parted.filter("name = cell").select("cell", F.col("group").alias("first_group"))
-    left = store(parted.join(firsts, "cell").filter("group <> first_group").select("id", "name", "cell", "blocks"), "apart-in-cells")
+    left = store(parted.join(firsts.distinct(), "cell").filter("group <> first_group").select("name", "cell", "blocks", "text"), "apart-in-cells")
     if not left.isEmpty():
         counts = left.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("parts"))
         part = F.pmod(F.xxhash64("name"), F.col("parts")).cast("int")
-        ours = left.join(counts, "cell").select("id", "name", "cell", part.alias("low"), F.explode(every).alias("high"))
+        ours = left.join(counts, "cell").select("name", "cell", part.alias("low"), F.explode(every).alias("high"), "text")
         theirs = members.join(counts, "cell").select(
-            "id", "name", "cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("low"), F.col("own").alias("high")
+            "name", "cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("low"), F.col("own").alias("high"), "text"
         )
-        joined = connected_components(links.unionByName(compare(ours.unionByName(theirs).distinct())))
+        joined = connected_components(links.unionByName(compare(ours.unionByName(theirs))))
     groups = classes.select("name", "id").join(joined.withColumnRenamed("node", "name"), "name", "left").select(
         "name", "id", F.coalesce("component", "name").alias("group")
     )
