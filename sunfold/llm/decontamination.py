@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 # Edits allowed per character of an item.
 ERROR_RATE = 0.05
 
-# Shorter items (in normalized characters) say nothing about a leak and are not searched.
+# Shorter items (in normalized characters) must occur unchanged and between word boundaries.
 LEAST_CHARS = 32
+# Still shorter ones are single words that any text may hold, and are not searched.
+WORD_CHARS = 8
 
 # Benchmark characters searched at once; a larger benchmark takes several passes over the documents.
 BLOCK_CHARS = 4_000_000
@@ -65,7 +67,9 @@ class ItemSearch:
     """Searches texts for a fixed set of items."""
 
     def __init__(self, items: list[tuple[object, str]], error_rate: float):
-        self.items = [(key, text, int(len(text) * error_rate)) for key, text in items]
+        self.items = [
+            (key, text, int(len(text) * error_rate)) if len(text) >= LEAST_CHARS else (key, f" {text} ", 0) for key, text in items
+        ]
         owners: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text, errors) in enumerate(self.items):
             for start, piece in pieces(text, errors):
@@ -77,6 +81,7 @@ class ItemSearch:
 
     def find(self, text: str) -> dict[int, int]:
         """Items within their error budget somewhere in the normalized text: number -> fewest edits."""
+        text = f" {text} "
         found: dict[int, int] = {}
         tried: set[tuple[int, int]] = set()
         for end, (length, owners) in self.pieces.iter(text):
@@ -109,9 +114,10 @@ def find_benchmark_items(
 ) -> DataFrame:
     """One row per document and benchmark item found in it: both ids, ``edits`` and ``item_chars``.
 
-    Case, punctuation and spacing are ignored. Null texts contain nothing; null
-    items and items under LEAST_CHARS characters are not searched; repeated rows
-    on either side give repeated results. The benchmark is the query set: it is
+    Case, punctuation and spacing are ignored. Items under LEAST_CHARS characters
+    are found as whole words and without edits. Null texts contain nothing; null
+    items and those under WORD_CHARS characters are not searched; repeated rows on
+    either side give repeated results. The benchmark is the query set: it is
     read in blocks of BLOCK_CHARS characters, and every block is searched in all
     documents.
     """
@@ -135,7 +141,7 @@ def find_benchmark_items(
                 known = search.items if search else []
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(owners, pa.int32())), pa.array([known[n][0] for n in numbers]).cast(item_kind),
-                     pa.array(edits, pa.int32()), pa.array([len(known[n][1]) for n in numbers], pa.int32())],
+                     pa.array(edits, pa.int32()), pa.array([len(known[n][1].strip()) for n in numbers], pa.int32())],
                     [id_column, item_id_column, "edits", "item_chars"],
                 )
 
@@ -145,7 +151,7 @@ def find_benchmark_items(
     result, block, size = None, [], 0
     for row in benchmark.select(F.col(item_id_column).alias("key"), F.col(item_text_column).alias("text")).toLocalIterator():
         text = normalized(row.text or "")
-        if len(text) < LEAST_CHARS:
+        if len(text) < WORD_CHARS:
             continue
         block.append((row.key, text))
         size += len(text)

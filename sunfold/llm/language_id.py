@@ -142,17 +142,23 @@ def train_languages(labelled: DataFrame, language_column: str = "lang", text_col
     """Learn one context tree per language from whole labelled texts.
 
     Rows with a null language or text are ignored. Each language uses texts in a
-    fixed pseudo-random order up to TRAINING_TEXTS and TRAINING_CHARS; the trees
-    are counted on the executors, one language per task.
+    fixed pseudo-random order up to TRAINING_TEXTS and TRAINING_CHARS. Texts are
+    counted first, so that only about twice as many as wanted are put in order,
+    however large a language is. The trees are counted on the executors, one
+    language per task.
     """
     order = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
+    texts = labelled.select(
+        F.col(language_column).cast("string").alias("language"),
+        F.col(id_column).cast("string").alias("id"),
+        F.col(text_column).cast("string").alias("text"),
+    ).filter(F.col("language").isNotNull() & F.col("text").isNotNull())
+    # the share of hash values, from the lowest up, that holds enough texts
+    share = F.least(F.lit(1.0), 2.0 * TRAINING_TEXTS / F.count("*"))
+    shares = texts.groupBy("language").agg(share.alias("share"))
     sample = (
-        labelled.select(
-            F.col(language_column).cast("string").alias("language"),
-            F.col(id_column).cast("string").alias("id"),
-            F.col(text_column).cast("string").alias("text"),
-        )
-        .filter(F.col("language").isNotNull() & F.col("text").isNotNull())
+        texts.join(shares, "language")
+        .filter(F.xxhash64("id") / F.lit(2.0**64) + 0.5 <= F.col("share"))
         .withColumn("place", F.row_number().over(order))
         .filter(F.col("place") <= TRAINING_TEXTS)
         .withColumn("before", F.sum(F.length("text")).over(order.rowsBetween(Window.unboundedPreceding, -1)))

@@ -23,6 +23,9 @@ KINDS = ["email", "ip", "card", "phone", "secret"]
 # Longest entity in tokens, and characters of context around each digit or @ that are looked at.
 LONGEST, CONTEXT = 14, 60
 
+# Characters segmented at once, and how far neighbouring parts of a longer window overlap.
+PART_CHARS, OVERLAP_CHARS = 4000, 600
+
 # Windows the random field learns from, passes over them, and features per kind (hashed).
 TRAINING_WINDOWS, EPOCHS, FEATURES = 600, 5, 1 << 13
 
@@ -85,6 +88,20 @@ def windows(text: str) -> list[tuple[int, int]]:
     return [(max(0, a), min(len(text), b)) for a, b in parts]
 
 
+def parts(first: int, last: int) -> Iterator[tuple[int, int, int, int]]:
+    """Overlapping parts of a window, each with the bounds between which the spans it finds count.
+
+    The bounds lie in the middle of the overlaps, so an entity is seen with its surroundings.
+    """
+    start, low = first, first
+    while last - start > PART_CHARS:
+        end = start + PART_CHARS
+        high = end - OVERLAP_CHARS // 2
+        yield start, end, low, high
+        start, low = end - OVERLAP_CHARS, high
+    yield start, last, low, last
+
+
 def candidates(text: str) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
     """Tokens of a window, its candidate segments (first, last token) and their hashed features.
 
@@ -201,13 +218,13 @@ def train_span_field(docs: DataFrame, id_column: str = "doc_id", text_column: st
                 found += [text[a : min(b, a + 600)] for a, b in windows(text)[:4]]
             yield pa.RecordBatch.from_pydict({"part": pa.array(found, pa.string())})
 
-    parts = (
+    sample = (
         docs.select(F.col(text_column).cast("string").alias("text")).filter(F.col("text").rlike("[0-9@]"))
         .mapInArrow(cut, "part string").distinct().orderBy(F.xxhash64("part"), "part").limit(TRAINING_WINDOWS)
     )
     field = SpanField()
     field.learn([
-        (r.part, [("secret", *m.span(1)) for m in _SECRET.finditer(r.part)] + pattern_spans(r.part)) for r in parts.collect()
+        (r.part, [("secret", *m.span(1)) for m in _SECRET.finditer(r.part)] + pattern_spans(r.part)) for r in sample.collect()
     ])
     return field
 
@@ -220,9 +237,17 @@ def all_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
     taken = sorted((a, b) for _, a, b in base)
     starts = [a for a, _ in taken]
     added = []
-    for first, last in windows(text):
-        for kind, a, b in field.find(text[first:last]):
-            a, b = a + first, b + first
+    found = [
+        (kind, a + start, b + start)
+        for window in windows(text)
+        for start, end, low, high in parts(*window)
+        for kind, a, b in field.find(text[start:end])
+        if low <= a + start < high
+    ]
+    last = 0
+    for kind, a, b in found:
+        if a >= last:  # else it overlaps an entity of the part before
+            last = b
             near = taken[max(0, int(np.searchsorted(starts, a)) - len(KINDS)) : int(np.searchsorted(starts, b))]
             if not any(x < b and a < y for x, y in near):
                 added.append((kind, a, b))
@@ -232,7 +257,8 @@ def all_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
 def find_personal_data(docs: DataFrame, field: SpanField, text_column: str = "text") -> DataFrame:
     """``docs`` with ``pattern_spans`` and ``spans`` (kind, start, end in characters, end exclusive) added.
 
-    A null or empty text has none. Existing columns of these names are replaced.
+    A null or empty text has none; a text of any length is searched in parts of
+    bounded size. Existing columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(field)
     kept = [c for c in docs.columns if c not in ("pattern_spans", "spans")]
@@ -252,20 +278,23 @@ def find_personal_data(docs: DataFrame, field: SpanField, text_column: str = "te
     return docs.mapInArrow(searched, docs.withColumns({n: F.lit(None).cast(kind) for n in ("pattern_spans", "spans")}).schema)
 
 
+def masked(text: str, spans: list[Span]) -> str:
+    """The text with each span replaced by its kind in angle brackets; of overlapping spans, the first names the kind."""
+    done, at = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], s[2], s[0])):
+        if start >= at:
+            done += [text[at:start], f"<{kind}>"]
+        at = max(at, end)
+    return "".join([*done, text[at:]])
+
+
 def mask_personal_data(docs: DataFrame, field: SpanField, text_column: str = "text") -> DataFrame:
     """``docs`` with every span found in the text replaced by its kind in angle brackets; null texts stay null."""
-    found = find_personal_data(docs, field, text_column)
-    text = F.col(text_column).cast("string")
-    # spans of different kinds may overlap: each part of the text is replaced once
-    masked = F.aggregate(
-        F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"]))),
-        F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")),
-        lambda acc, s: F.when(s["start"] < acc["at"], F.struct(acc["done"].alias("done"), F.greatest(acc["at"], s["end"]).alias("at"))).otherwise(
-            F.struct(
-                F.concat(acc["done"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit("<"), s["kind"], F.lit(">")).alias("done"),
-                s["end"].alias("at"),
-            )
-        ),
-        lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text))),
-    )
-    return found.withColumn(text_column, F.when(F.size("spans") > 0, masked).otherwise(F.col(text_column))).select(*docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(field)
+
+    @F.arrow_udf("string")
+    def replaced(column: pa.Array) -> pa.Array:
+        texts = (t.as_py() for t in column)
+        return pa.array([t and masked(t, all_spans(t, shared.value)[1]) for t in texts], pa.string())
+
+    return docs.withColumn(text_column, replaced(F.col(text_column).cast("string")))

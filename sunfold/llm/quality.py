@@ -2,8 +2,8 @@
 
 Measures that every document gets (words, symbols, repeated lines and passages)
 are computed once. The remaining rules are tried one after the other and stop at
-the first that rejects. Their order is chosen on a sample: most rejections per
-second of work first.
+the first that rejects. Their order is chosen on a random sample: each time the rule
+that rejects most of what the rules before it left, per second of work.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 10
 REPEATED_PERCENT = 20
 
-# Documents on which the order of the rules is estimated.
-SAMPLE_DOCUMENTS = 2000
+# Documents on which the order of the rules is estimated, and how often each is tested to time a rule.
+SAMPLE_DOCUMENTS, TIMED_REPEATS, TIMED_RUNS = 2000, 10, 3
 
 
 @dataclass(frozen=True)
@@ -102,25 +102,45 @@ def measure(docs: DataFrame, text_column: str = "text", keep: list[str] | None =
     )
 
 
-def order_rules(measured: DataFrame, rules: list[Rule], sample_documents: int = SAMPLE_DOCUMENTS) -> list[Rule]:
-    """``rules`` by rejections per second on a sample of ``measured``, the most useful first.
+def rule_costs(sample: DataFrame, rules: list[Rule]) -> dict[str, float]:
+    """Seconds that each rule takes for the sample, without what starting a job takes.
+
+    All repeats of a rule run in one job, and the fastest of several jobs counts.
+    """
+    repeated = sample.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(TIMED_REPEATS))))
+
+    def fastest(condition: Column) -> float:
+        times = []
+        for _ in range(TIMED_RUNS):
+            start = time.perf_counter()
+            repeated.agg(F.count_if(condition)).first()
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    idle = fastest(F.length("text") < F.col("turn"))
+    return {rule.name: max(fastest(rule.rejects()) - idle, 0.001) / TIMED_REPEATS for rule in rules}
+
+
+def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
+    """``rules`` in the order in which a cascade should try them, by a stored sample of measured documents.
 
     Only the order depends on the sample and on timings, never which documents are kept.
     """
-    sample = store(measured.limit(sample_documents), "rule-sample")
+    costs = rule_costs(sample, rules)
+    verdicts = F.array(*(F.coalesce(rule.rejects(), F.lit(False)) for rule in rules))
+    patterns = sample.groupBy(verdicts.alias("rejects")).count().collect()  # at most one row per sampled document
+    ordered, left = [], list(range(len(rules)))
+    while left:
+        best = max(left, key=lambda i: sum(p["count"] for p in patterns if p["rejects"][i]) / costs[rules[i].name])
+        ordered.append(rules[best])
+        left.remove(best)
+        patterns = [p for p in patterns if not p["rejects"][best]]
+    return ordered
 
-    def timed(condition: Column) -> tuple[float, int]:
-        start = time.perf_counter()
-        rejected = sample.agg(F.count(F.when(condition, 1))).first()[0]
-        return time.perf_counter() - start, rejected
 
-    timed(F.lit(True))
-    idle, _ = timed(F.col("text").isNull())
-    gain = {}
-    for rule in rules:
-        seconds, rejected = timed(rule.rejects())
-        gain[rule.name] = rejected / max(seconds - idle, 0.001)
-    return sorted(rules, key=lambda r: -gain[r.name])
+def _random_sample(docs: DataFrame, size: int) -> DataFrame:
+    share = min(1.0, 1.2 * size / max(docs.count(), 1))
+    return docs.sample(share, seed=1).limit(size)
 
 
 def judge_quality(docs: DataFrame, rules: list[Rule] | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -128,16 +148,19 @@ def judge_quality(docs: DataFrame, rules: list[Rule] | None = None, id_column: s
 
     ``base_failed``: fewer than LEAST_WORDS words, or more than REPEATED_PERCENT
     percent of them in repeated passages. Such documents are not kept and no
-    further rule is tried; the others are kept unless a rule rejects them.
+    further rule is tried; the others are kept unless a rule rejects them. Repeated
+    rows give repeated results. A text is measured whole, in one row, so the
+    memory a task needs grows with its longest text.
     """
     rules = RULES if rules is None else rules
     source = docs.select(F.col(id_column), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
     if id_column == "text":
         raise ValueError("the id column may not be named text")
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
-    ordered = order_rules(measure(source), rules) if len(rules) > 1 else rules
+    if len(rules) > 1:
+        rules = order_rules(store(measure(_random_sample(source, SAMPLE_DOCUMENTS)).filter(~base_failed), "rule-sample"), rules)
     verdict = F.when(base_failed, False)
-    for rule in ordered:
+    for rule in rules:
         verdict = verdict.when(rule.rejects(), False)
     return measure(source).select(
         id_column, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

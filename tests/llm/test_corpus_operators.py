@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sunfold.llm.components import connected_components
@@ -21,7 +22,7 @@ from sunfold.llm.licences import scan_licences
 from sunfold.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from sunfold.llm.packing import pack, pack_documents
 from sunfold.llm.personal_data import find_personal_data, mask_personal_data, pattern_spans, train_span_field
-from sunfold.llm.quality import judge_quality
+from sunfold.llm.quality import RULES, Rule, judge_quality, measure, order_rules
 from sunfold.llm.token_counts import count_tokens
 from sunfold.llm.token_shards import compress, expand, expansion_lengths, pack_symbols, read_documents, unpack_symbols, write_shards
 
@@ -304,6 +305,33 @@ def test_personal_data(spark, docs, nothing):
     assert mask_personal_data(nothing, train_span_field(nothing)).columns == nothing.columns
 
 
+def test_long_windows_are_searched_in_parts(spark, docs):
+    """Made-up addresses and cards in a long text of numbers, where all of it is one window."""
+    from sunfold.llm.personal_data import all_spans, masked, parts
+
+    covered = list(parts(10, 30_000))
+    assert covered[0][0] == covered[0][2] == 10 and covered[-1][1] == covered[-1][3] == 30_000
+    assert all(a[3] == b[2] and a[1] - b[0] > 0 for a, b in zip(covered, covered[1:], strict=False))
+    source = random.Random(4)
+    pieces = [str(source.randint(0, 99_999)) for _ in range(6000)]
+    pieces[3000], pieces[5500] = "4111 1111 1111 1111", "someone@example.org"
+    text = " ".join(pieces)
+    base, every = all_spans(text, train_span_field(docs))
+    assert base == pattern_spans(text) and set(base) <= set(every)
+    assert ("email", text.index("someone"), text.index(".org") + 4) in base
+    for kind, a, b in set(every) - set(base):
+        assert not [other for other in every if other != (kind, a, b) and other[1] < b and a < other[2]]
+    assert "someone@" not in masked(text, every) and "<email>" in masked(text, every)
+
+
+def test_short_benchmark_items_are_whole_words(spark):
+    texts = [(1, "so: What is 7 times 8? ok"), (2, "whatever is 7 times 80"), (3, "what is 7 times 8"), (4, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is 7 times 8?"), (2, "?!"), (3, None)], "item_id long, text string")
+    found = find_benchmark_items(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits, r.item_chars) for r in found) == [(1, 1, 0, 17), (3, 1, 0, 17)]
+
+
 def test_patterns_take_linear_time_on_long_runs():
     assert pattern_spans("7" * 200_000 + " " + "a." * 100_000 + "@") == []
 
@@ -324,6 +352,25 @@ def test_quality_measures_equal_a_plain_count(docs, nothing, rows):
     assert judge_quality(nothing).count() == 0
 
 
+def test_the_cascade_keeps_what_no_rule_rejects(spark, docs):
+    """Each rule alone, against the cascade; whatever their order, the same texts stay."""
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    measured = measure(texts.union(spark.createDataFrame([(9001, "LOUD WORDS " * 20), (9002, "- a\n" * 30), (9003, "so ... \n" * 30)], "doc_id long, text string")))
+    rejected = {r.doc_id for rule in RULES for r in measured.filter(rule.rejects()).select("doc_id").collect()}
+    found = judge_quality(measured.select("doc_id", "text")).collect()
+    assert {r.doc_id for r in found if not r.kept and not r.base_failed} == rejected - {r.doc_id for r in found if r.base_failed}
+    assert all(r.kept != (r.base_failed or r.doc_id in rejected) for r in found)
+
+
+def test_rules_that_reject_more_for_their_cost_come_first(spark, monkeypatch):
+    monkeypatch.setattr("sunfold.llm.quality.rule_costs", lambda sample, rules: {"dear": 9.0, "cheap": 1.0, "same": 1.1, "other": 1.0})
+    sample = spark.range(100)
+    rules = [Rule("dear", lambda: F.col("id") < 90), Rule("same", lambda: F.col("id") < 59), Rule("other", lambda: F.col("id") >= 95),
+             Rule("cheap", lambda: F.col("id") < 60)]
+    # once "cheap" is done, "same" has nothing left to reject
+    assert [rule.name for rule in order_rules(sample, rules)] == ["cheap", "other", "dear", "same"]
+
+
 def test_licence_notices(spark, docs, nothing):
     texts = [(1, "ka to\nReleased under the MIT license!\nmi"), (2, "LICENSED UNDER*** the Apache License, Version 2.0"), (3, "the license of a ship")]
     found = scan_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
