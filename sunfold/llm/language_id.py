@@ -153,12 +153,12 @@ def train_languages(labelled: DataFrame, language_column: str = "lang", text_col
         F.col(id_column).cast("string").alias("id"),
         F.col(text_column).cast("string").alias("text"),
     ).filter(F.col("language").isNotNull() & F.col("text").isNotNull())
-    # the share of hash values, from the lowest up, that holds enough texts
-    share = F.least(F.lit(1.0), 2.0 * TRAINING_TEXTS / F.count("*"))
-    shares = texts.groupBy("language").agg(share.alias("share"))
+    # the share of hash values, from the lowest up, that holds enough texts of each language
+    sizes = texts.groupBy("language").count().collect()  # the model itself has a tree for each
+    shares = [F.lit(v) for r in sizes for v in (r["language"], min(1.0, 2.0 * TRAINING_TEXTS / r["count"]))]
+    share = F.create_map(*shares)[F.col("language")] if sizes else F.lit(0.0)
     sample = (
-        texts.join(shares, "language")
-        .filter(F.xxhash64("id") / F.lit(2.0**64) + 0.5 <= F.col("share"))
+        texts.filter(F.xxhash64("id") / F.lit(2.0**64) + 0.5 <= share)
         .withColumn("place", F.row_number().over(order))
         .filter(F.col("place") <= TRAINING_TEXTS)
         .withColumn("before", F.sum(F.length("text")).over(order.rowsBetween(Window.unboundedPreceding, -1)))
