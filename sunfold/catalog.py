@@ -548,6 +548,20 @@ def missing_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cities.missing_city_days(unify_city_spellings(spark, tables_dir), _t(spark, tables_dir, "city_registry"))
 
 
+def fill_daily_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily series per city without gaps: missing values are estimated from the days around them."""
+    return cities.filled_days(unify_city_spellings(spark, tables_dir))
+
+
+def nearest_better_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where to go instead: per city and month, the nearest city with a clearly higher share of recommended days."""
+    shares = reports.best_time_to_visit(unify_city_spellings(spark, tables_dir))
+    coordinates = resolve_coordinates(_t(spark, tables_dir, "geocode_responses"))
+    path = f"{new_run_root(spark, 'nearest_better_city')}/placed_shares"
+    write_table(cities.placed_shares(shares, _t(spark, tables_dir, "city_registry"), coordinates), path)
+    return cities.nearest_better_city(spark.read.parquet(path))
+
+
 # --- forecasts ahead ----------------------------------------------------------------------
 
 
@@ -561,6 +575,12 @@ def forecast_vs_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.forecast_errors(_t(spark, tables_dir, "forecast_responses"), _t(spark, tables_dir, "raw_landings"))
 
 
+def forecast_skill_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days ahead each city's forecasts can be trusted, beside the city's usual temperature."""
+    return forecasts.skill_by_lead(_t(spark, tables_dir, "forecast_responses"), _t(spark, tables_dir, "raw_landings"),
+                                   dedupe_city_days(spark, tables_dir))
+
+
 def forecast_runs_to_retry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active registered cities and run dates without a usable response, so that these runs can be repeated."""
     return forecasts.runs_to_retry(_t(spark, tables_dir, "forecast_responses"), _t(spark, tables_dir, "city_registry"))

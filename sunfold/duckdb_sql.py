@@ -702,3 +702,70 @@ SELECT due.city_name, due.run_date, count(r.response_id) AS n_attempts,
 FROM due LEFT JOIN classified r ON lower(trim(r.city)) = lower(trim(due.city_name)) AND r.run_date = due.run_date
 GROUP BY due.city_name, due.run_date
 HAVING count_if(r.response_id IS NOT NULL AND r.reason IS NULL) = 0"""
+
+
+_SCORE = """CAST(30 * coalesce({0}avg_temp BETWEEN 20 AND 30, false)::INT + 30 * coalesce({0}precipitation < 5, false)::INT
+       + 20 * coalesce({0}wind_speed < 20, false)::INT + 20 * coalesce({0}visibility > 5, false)::INT AS INTEGER)"""
+
+
+def _filled(measure: str) -> str:
+    """A day's value of a measure, or the line between the nearest days that have one."""
+    earlier = f"FROM daily p WHERE p.city IS NOT DISTINCT FROM c.city AND p.{measure} IS NOT NULL AND p.day <= c.day"
+    later = f"FROM daily p WHERE p.city IS NOT DISTINCT FROM c.city AND p.{measure} IS NOT NULL AND p.day >= c.day"
+    return (f"(SELECT arg_max(p.{measure}, p.day) {earlier}) AS {measure}_a, (SELECT max(p.day) {earlier}) AS {measure}_da, "
+            f"(SELECT arg_min(p.{measure}, p.day) {later}) AS {measure}_b, (SELECT min(p.day) {later}) AS {measure}_db")
+
+
+def _on_line(m: str) -> str:
+    return f"""CASE WHEN {m}_da IS NULL THEN {m}_b WHEN {m}_db IS NULL OR {m}_da = day THEN {m}_a
+       ELSE round({m}_a + ({m}_b - {m}_a) * (day - {m}_da) / ({m}_db - {m}_da), 12) END AS {m}"""
+
+
+_FILLED_MEASURES = ["avg_temp", "precipitation", "wind_speed", "visibility"]
+
+FILL_DAILY_GAPS_SQL = f"""{_UNIFIED},
+  daily AS (SELECT city, observed_at::DATE AS day,
+              {", ".join(f"arg_max({m}, observed_at) FILTER (WHERE {m} IS NOT NULL) AS {m}" for m in _FILLED_MEASURES)}
+            FROM unified GROUP BY ALL),
+  calendar AS (SELECT city, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM daily GROUP BY city),
+  around AS (SELECT c.city, c.day, {", ".join(map(_filled, _FILLED_MEASURES))} FROM calendar c),
+  filled AS (SELECT city, day, {", ".join(map(_on_line, _FILLED_MEASURES))},
+               CAST({" + ".join(f"({m}_da IS DISTINCT FROM day)::INT" for m in _FILLED_MEASURES)} AS INTEGER) AS n_filled FROM around),
+  scored AS (SELECT *, {_SCORE.format("")} AS score FROM filled)
+SELECT *, score = 100 AS recommended FROM scored"""
+
+NEAREST_BETTER_CITY_SQL = f"""{_UNIFIED},
+  geo AS ({RESOLVE_CITY_COORDINATES_SQL}),
+  shares AS (SELECT city, month, (count(*) FILTER (WHERE recommended))::DOUBLE / count(*) AS share FROM unified GROUP BY city, month),
+  placed AS (SELECT s.*, g.lat, g.lon FROM shares s JOIN geo g ON g.city = s.city
+             WHERE s.city IN (SELECT city_name FROM city_registry) AND abs(g.lat) <= 90 AND abs(g.lon) <= 180),
+  pairs AS (SELECT a.city, a.month, a.share, b.city AS better_city, b.share AS better_share,
+              2 * 6371 * asin(least(1, sqrt(power(sin(radians(b.lat - a.lat) / 2), 2)
+                + cos(radians(a.lat)) * cos(radians(b.lat)) * power(sin(radians(b.lon - a.lon) / 2), 2)))) AS km
+            FROM placed a JOIN placed b ON a.month = b.month AND b.share - a.share >= 0.1 - 1e-9),
+  best AS (SELECT *, row_number() OVER (PARTITION BY city, month ORDER BY round(km, 6), better_city) AS rn FROM pairs)
+SELECT city, month, share, better_city, better_share, round(km, 6) AS distance_km FROM best WHERE rn = 1"""
+
+FORECAST_SKILL_BY_LEAD_SQL = f"""{HISTORY},{FORECAST_CTE_BODY},
+  newest AS (SELECT *, row_number() OVER (PARTITION BY city, run_date ORDER BY fetched_at DESC, response_id DESC) AS rn FROM usable),
+  slots AS (SELECT city, run_date, unnest(lst) AS s FROM newest WHERE rn = 1),
+  outlook AS (
+    SELECT city, run_date, make_timestamp(s.dt * 1000000)::DATE AS day, avg(s.main.temp) AS avg_temp,
+      round(avg(s.main.temp), 8) BETWEEN 20 AND 30 AND round(sum(coalesce(s.rain['3h'], 0.0)), 8) < 5
+        AND round(avg(s.wind.speed), 8) < 20 AND round(avg(coalesce(s.visibility, 10000.0)) / 1000.0, 8) > 5 AS good
+    FROM slots WHERE s.dt IS NOT NULL GROUP BY ALL HAVING count(*) = 8
+  ),
+  landed_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY city, observed_at::DATE
+                                 ORDER BY observed_at DESC, landed_at DESC, file_path DESC, line_no DESC) AS lrn
+    FROM landed
+  ),
+  past AS (SELECT *, row_number() OVER (PARTITION BY city, observed_at ORDER BY seq DESC) AS brn FROM backfill),
+  usual AS (SELECT city, month(observed_at) AS month, avg(avg_temp) AS usual FROM past WHERE brn = 1 GROUP BY ALL)
+SELECT f.city, CAST(f.day - f.run_date AS INTEGER) AS lead_days, count(*) AS n_pairs, avg(f.avg_temp - o.avg_temp) AS mean_error,
+       avg(abs(f.avg_temp - o.avg_temp)) AS abs_error, avg(abs(u.usual - o.avg_temp)) AS usual_abs_error,
+       count_if(f.good) AS n_promised, count_if(f.good AND o.recommended) AS n_kept
+FROM outlook f JOIN landed_ranked o ON f.city = o.city AND f.day = o.observed_at::DATE AND o.lrn = 1
+LEFT JOIN usual u ON u.city = f.city AND u.month = month(f.day)
+WHERE f.avg_temp IS NOT NULL AND o.avg_temp IS NOT NULL
+GROUP BY ALL"""

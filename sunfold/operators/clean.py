@@ -34,6 +34,22 @@ def comfort_flags(rules: ComfortRules = DEFAULT_RULES) -> dict[str, Column]:
     }
 
 
+def at_thresholds(rules: ComfortRules = DEFAULT_RULES, tolerance: float = 1e-9) -> dict[str, Column]:
+    """The measure columns, with a computed value that misses a comfort threshold only by rounding set to it."""
+    thresholds = {
+        "avg_temp": [rules.ideal_temp_min, rules.ideal_temp_max],
+        "wind_speed": [rules.wind_below],
+        "precipitation": [rules.rain_below],
+        "visibility": [rules.visibility_above],
+    }
+
+    def snapped(measure: str) -> Column:
+        value = F.col(measure)
+        return F.coalesce(*(F.when(F.abs(value - t) <= tolerance, F.lit(t)) for t in thresholds[measure]), value)
+
+    return {measure: snapped(measure) for measure in thresholds}
+
+
 def comfort_score(rules: ComfortRules = DEFAULT_RULES) -> Column:
     """Weighted sum of the flags: 0..100 with the default weights."""
     return (

@@ -56,8 +56,14 @@ REPORTS = {
     "forecast_vs_observed": S.FORECAST_VS_OBSERVED_SQL,
     "forecast_day_outlook": S.FORECAST_DAY_OUTLOOK_SQL,
     "forecast_runs_to_retry": S.FORECAST_RUNS_TO_RETRY_SQL,
+    "fill_daily_gaps": S.FILL_DAILY_GAPS_SQL,
+    "forecast_skill_by_lead": S.FORECAST_SKILL_BY_LEAD_SQL,
+    "nearest_better_city": S.NEAREST_BETTER_CITY_SQL,
 }
 
+# Means that lie halfway between two values of nine digits are compared with more.
+DIGITS = {"forecast_skill_by_lead": 12}
+
 ORDERED = {"preview_rows", "rows_per_city", "recommended_days_per_city", "temperature_series", "top_conditions"}
 
 JOBS = {
@@ -86,7 +92,7 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_report_matches_statement(spark, name, scale):
     folder = tables_dir(scale)
-    assert_same_rows(getattr(catalog, name)(spark, folder), REPORTS[name], folder, ordered=name in ORDERED)
+    assert_same_rows(getattr(catalog, name)(spark, folder), REPORTS[name], folder, ordered=name in ORDERED, digits=DIGITS.get(name, 9))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

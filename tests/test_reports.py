@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 
 from sunfold.operators import clean_observations
-from sunfold.plans import profile, reports
+from sunfold.plans import cities, profile, reports
 from sunfold.schemas import RAW_OBSERVATION
 
 
@@ -66,3 +68,49 @@ def test_describe_text_ties_to_smallest(spark):
     h = _history(spark, [("B", 1, 1, 25.0, 0.0, 1.0, 10.0, "x"), ("A", 1, 2, 25.0, 0.0, 1.0, 10.0, "y")])
     row = {r["column_name"]: r for r in profile.describe_text(h).collect()}["city"]
     assert (row["n"], row["n_distinct"], row["top"], row["freq"]) == (2, 2, "A", 1)
+
+
+def test_gaps_are_filled_on_the_line_between_known_days(spark):
+    rows = [("A", 1, 1, 10.0, None, 1.0, 10.0, None), ("A", 1, 5, 30.0, 2.0, None, 10.0, None), ("A", 1, 6, None, 4.0, 3.0, 10.0, None)]
+    days = {r["day"].day: r for r in cities.filled_days(_history(spark, rows)).collect()}
+    assert sorted(days) == [1, 2, 3, 4, 5, 6]
+    assert [days[d]["avg_temp"] for d in range(1, 7)] == [10.0, 15.0, 20.0, 25.0, 30.0, 30.0]
+    assert [days[d]["precipitation"] for d in range(1, 7)] == [2.0, 2.0, 2.0, 2.0, 2.0, 4.0]
+    assert [days[d]["n_filled"] for d in range(1, 7)] == [1, 4, 4, 4, 1, 1]
+    assert [days[d]["recommended"] for d in range(1, 7)] == [False, False, True, True, True, True]
+    assert abs(days[6]["wind_speed"] - 3.0) < 1e-12 and abs(days[3]["wind_speed"] - 1.8) < 1e-12
+
+
+def test_measure_without_any_value_stays_missing(spark):
+    days = cities.filled_days(_history(spark, [("A", 1, 1, None, 0.0, 1.0, 10.0, None), ("A", 1, 3, None, 0.0, 1.0, 10.0, None)])).collect()
+    assert [(r["avg_temp"], r["score"]) for r in days] == [(None, 70)] * 3
+
+
+def test_nearest_better_city_equals_comparing_all_pairs(spark):
+    rng = random.Random(5)
+    places = [(f"c{i:03d}", m, rng.randrange(11) / 10, rng.choice([rng.uniform(-90, 90), 45.0]), rng.choice([rng.uniform(-180, 180), 180.0, -180.0]))
+              for i in range(120) for m in (1, 2)]
+    places += [("near", 1, 0.3, 10.0, 10.0), ("nearer", 1, 0.4, 10.0, 10.001), ("same", 1, 0.4, 10.0, 10.001), ("off", 1, 1.0, 95.0, 10.0)]
+    table = spark.createDataFrame(places, "city string, month int, share double, lat double, lon double")
+    registry, where = table.selectExpr("city AS city_name"), {}
+    # one position per city, that of its last row
+    for city, _, _, lat, lon in places:
+        where[city] = (lat, lon)
+    coordinates = spark.createDataFrame([(c, *p) for c, p in where.items()], "city string, lat double, lon double")
+    placed = cities.placed_shares(table.select("city", "month", "share"), registry, coordinates)
+    got = {(r["city"], r["month"]): (r["better_city"], r["distance_km"]) for r in cities.nearest_better_city(placed).collect()}
+
+    def km(a, b):
+        (la, oa), (lb, ob) = (tuple(map(math.radians, where[c])) for c in (a, b))
+        h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((ob - oa) / 2) ** 2
+        return 2 * 6371 * math.asin(min(1.0, math.sqrt(h)))
+
+    want = {}
+    for city, month, share, *_ in places:
+        better = [(round(km(city, c), 5), c) for c, m, s, *_ in places if m == month and s >= share + 0.1 - 1e-9 and c != "off"]
+        if better and city != "off":
+            want[city, month] = min(better)
+    assert got.keys() == want.keys()
+    assert got["near", 1][0] == "nearer"
+    for key, (distance, name) in want.items():
+        assert got[key][0] == name and abs(got[key][1] - distance) < 1e-3
