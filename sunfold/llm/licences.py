@@ -1,45 +1,78 @@
-"""Licence notices in documents, compared with templates by the Dice coefficient of word bigrams.
+"""Licences in documents, compared with templates by the Dice coefficient of word bigrams.
 
-Every line is normalized to lower-case words. Its set of word bigrams is compared
-only with templates whose size allows the required similarity: with sizes ``a <= b``
-the coefficient is at most ``2a / (a + b)``. All steps are DataFrame expressions.
+A whole text is normalized to lower-case words, so that line breaks, comment
+signs and punctuation do not matter. Windows as long as a template are compared
+with it wherever enough of its bigrams lie close together: with sizes ``a <= b``
+the coefficient is at most ``2a / (a + b)``, so a window that reaches the required
+similarity shares a known number of bigrams with the template. All steps are
+DataFrame expressions on one row; nothing is shuffled before the last count.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Notices by which texts name their licence: SPDX identifier and wording.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-2-Clause", "Use of this source code is governed by the BSD 2-Clause License."),
-    ("BSD-3-Clause", "Use of this source code is governed by the BSD 3-Clause License."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright to this work."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-]
+from .licence_texts import TEMPLATES
 
 # Least Dice coefficient of a match.
 LEAST_SIMILARITY = 0.75
 
+_FOUND = "struct<start: int, end: int, matched: int, similarity: double, licence: string>"
+
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), " "), "")
 
 
 def _bigrams(words: Column) -> Column:
-    """Distinct neighbouring word pairs; a single word has none."""
-    following = F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1)))
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), following, lambda a, b: F.concat_ws(" ", a, b)))
+    """Neighbouring word pairs in text order; a single word has none."""
+    n = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, F.lit(1), n), F.slice(words, F.lit(2), n), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _apart(found: Column, rank: Callable[[Column], Column]) -> Column:
+    """Of windows that overlap, the one of highest rank, the first of equals; ``found`` is sorted by start."""
+    start = F.struct(F.expr(f"cast(array() AS array<{_FOUND}>)").alias("done"), F.expr(f"cast(null AS {_FOUND})").alias("best"))
+
+    def add(state: Column, window: Column) -> Column:
+        best = state["best"]
+        return (
+            F.when(best.isNull(), F.struct(state["done"].alias("done"), window.alias("best")))
+            .when(window["start"] >= best["end"], F.struct(F.array_append(state["done"], best).alias("done"), window.alias("best")))
+            .when(rank(window) > rank(best), F.struct(state["done"].alias("done"), window.alias("best")))
+            .otherwise(state)
+        )
+
+    return F.aggregate(found, start, add, lambda state: F.array_compact(F.array_append(state["done"], state["best"])))
+
+
+def _windows(licence: str, n_pairs: int, bigrams: list[str], least_similarity: float) -> Column:
+    """Windows of ``pairs`` that resemble one template. Each starts at a bigram of the template."""
+    least_matched = math.ceil(len(bigrams) * least_similarity / (2 - least_similarity) - 1e-9)
+    template = F.array(*map(F.lit, bigrams))
+
+    def compared(start: Column) -> Column:
+        window = F.array_distinct(F.slice("pairs", start + 1, F.lit(n_pairs)))
+        return _with(window, lambda w: _with(F.size(F.array_intersect(w, template)), lambda matched: F.struct(
+            start.alias("start"), F.least(start + n_pairs, F.size("pairs")).alias("end"), matched.alias("matched"),
+            (2 * matched / (F.size(w) + len(bigrams))).alias("similarity"), F.lit(licence).alias("licence"),
+        )))
+
+    hits = F.filter("known", lambda i: F.get("pairs", i).isin(bigrams))
+    starts = _with(hits, lambda h: F.array_compact(F.transform(
+        h, lambda start, i: F.when(F.get(h, i + (least_matched - 1)) < start + n_pairs, start)
+    )))
+    similar = F.filter(F.transform(starts, compared), lambda w: w["similarity"] >= least_similarity)
+    return _apart(similar, lambda w: w["similarity"])
 
 
 def scan_licences(
@@ -49,44 +82,38 @@ def scan_licences(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per document and licence named in it: the id, ``licence``, ``similarity`` and ``n_lines``.
+    """One row per document and licence found in it: the id, ``licence``, ``similarity`` and ``n_notices``.
 
-    A line counts for the template it resembles most (of equals, the last licence
-    by name). ``similarity`` is the best of the document's lines for that licence
-    and ``n_lines`` how many name it. Null and empty texts have no line. Documents
-    with equal ids are reported together.
+    Of overlapping windows of different templates, the one that shares most
+    bigrams with its template counts, then the more similar one. ``similarity``
+    is the best of the document's notices of that licence and ``n_notices`` their
+    number. Null and empty texts have none. Documents with equal ids are reported
+    together.
     """
     spark = docs.sparkSession
+    words = _words(F.col("wording"))
     known = (
         spark.createDataFrame(templates if templates is not None else TEMPLATES, "licence string, wording string")
-        .select("licence", _bigrams(_words(F.col("wording"))).alias("bigrams"))
+        .select("licence", (F.size(words) - 1).alias("n_pairs"), F.array_distinct(_bigrams(words)).alias("bigrams"))
         .filter(F.size("bigrams") > 0)
         .collect()  # the given templates
     )
-    low, high = least_similarity / (2 - least_similarity), (2 - least_similarity) / least_similarity
-    sizes = [len(t.bigrams) for t in known] or [0]
-    lines = (
-        docs.select(F.col(id_column), F.explode(F.split(F.col(text_column).cast("string"), "\n")).alias("line"))
-        # a line must have enough characters for the smallest template's words
-        .filter(F.length("line") > min(sizes) * low)
-        .select(id_column, F.explode(F.array(_words(F.col("line")))).alias("words"))
-        .filter(F.size("words").between(2, 4 * max(sizes) * high + 2))
-        .select(id_column, F.explode(F.array(_bigrams(F.col("words")))).alias("bigrams"))
-        .filter(F.size("bigrams").between(min(sizes) * low, max(sizes) * high))
+    all_bigrams = sorted({b for t in known for b in t.bigrams})
+    pairs = (
+        docs.select(F.col(id_column), F.explode(F.array(_words(F.col(text_column).cast("string")))).alias("words"))
+        .select(id_column, F.explode(F.array(_bigrams(F.col("words")))).alias("pairs"))
+        .select(id_column, "pairs", F.explode(F.array(
+            F.array_compact(F.transform("pairs", lambda pair, i: F.when(pair.isin(all_bigrams), i)))
+        )).alias("known"))
+        .filter(F.size("known") > 0)
     )
-    matches = F.array(*(
-        F.when(
-            F.size("bigrams").between(len(t.bigrams) * low, len(t.bigrams) * high),
-            F.struct(
-                (2 * F.size(F.array_intersect("bigrams", F.array(*map(F.lit, t.bigrams)))) / (F.size("bigrams") + len(t.bigrams))).alias("similarity"),
-                F.lit(t.licence).alias("licence"),
-            ),
-        )
-        for t in known
-    )) if known else F.expr("array(cast(null AS struct<similarity: double, licence: string>))")
+    windows = F.flatten(F.array(
+        F.expr(f"cast(array() AS array<{_FOUND}>)"), *(_windows(*t, least_similarity) for t in known)
+    ))
+    found = pairs.select(id_column, F.explode(F.array(F.array_sort(windows))).alias("found")).filter(F.size("found") > 0)
+    notices = _apart(F.col("found"), lambda w: F.struct(w["matched"], w["similarity"]))
     return (
-        lines.select(id_column, F.explode(F.array(F.array_max(matches))).alias("best"))
-        .filter(F.col("best.similarity") >= least_similarity)
-        .groupBy(id_column, F.col("best.licence").alias("licence"))
-        .agg(F.max("best.similarity").alias("similarity"), F.count("*").alias("n_lines"))
+        found.select(id_column, F.explode(notices).alias("notice"))
+        .groupBy(id_column, F.col("notice.licence").alias("licence"))
+        .agg(F.max("notice.similarity").alias("similarity"), F.count("*").alias("n_notices"))
     )

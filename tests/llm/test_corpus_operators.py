@@ -374,7 +374,7 @@ def test_rules_that_reject_more_for_their_cost_come_first(spark, monkeypatch):
 def test_licence_notices(spark, docs, nothing):
     texts = [(1, "ka to\nReleased under the MIT license!\nmi"), (2, "LICENSED UNDER*** the Apache License, Version 2.0"), (3, "the license of a ship")]
     found = scan_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.licence, r.n_lines) for r in found} == {(1, "MIT", 1), (2, "Apache-2.0", 1)}
+    assert {(r.doc_id, r.licence, r.n_notices) for r in found} == {(1, "MIT", 1), (2, "Apache-2.0", 1)}
     assert scan_licences(docs).count() == 0
     assert scan_licences(nothing).count() == 0
 
