@@ -10,11 +10,12 @@ DataFrame expressions on one row; nothing is shuffled before the last count.
 
 from __future__ import annotations
 
-import math
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from .licence_texts import TEMPLATES
 
@@ -55,21 +56,20 @@ def _apart(found: Column, rank: Callable[[Column], Column]) -> Column:
     return F.aggregate(found, start, add, lambda state: F.array_compact(F.array_append(state["done"], state["best"])))
 
 
-def _windows(licence: str, n_pairs: int, bigrams: list[str], least_similarity: float) -> Column:
+def _windows(template: Column, least_similarity: float) -> Column:
     """Windows of ``pairs`` that resemble one template. Each starts at a bigram of the template."""
-    least_matched = math.ceil(len(bigrams) * least_similarity / (2 - least_similarity) - 1e-9)
-    template = F.array(*map(F.lit, bigrams))
+    bigrams, n_pairs, least_matched = template["bigrams"], template["n_pairs"], template["least_matched"]
 
     def compared(start: Column) -> Column:
-        window = F.array_distinct(F.slice("pairs", start + 1, F.lit(n_pairs)))
-        return _with(window, lambda w: _with(F.size(F.array_intersect(w, template)), lambda matched: F.struct(
+        window = F.array_distinct(F.slice("pairs", start + 1, n_pairs))
+        return _with(window, lambda w: _with(F.size(F.array_intersect(w, bigrams)), lambda matched: F.struct(
             start.alias("start"), F.least(start + n_pairs, F.size("pairs")).alias("end"), matched.alias("matched"),
-            (2 * matched / (F.size(w) + len(bigrams))).alias("similarity"), F.lit(licence).alias("licence"),
+            (2 * matched / (F.size(w) + F.size(bigrams))).alias("similarity"), template["licence"].alias("licence"),
         )))
 
-    hits = F.filter("known", lambda i: F.get("pairs", i).isin(bigrams))
+    hits = F.filter("known", lambda i: F.array_contains(bigrams, F.get("pairs", i)))
     starts = _with(hits, lambda h: F.array_compact(F.transform(
-        h, lambda start, i: F.when(F.get(h, i + (least_matched - 1)) < start + n_pairs, start)
+        h, lambda start, i: F.when(F.get(h, i + least_matched - 1) < start + n_pairs, start)
     )))
     similar = F.filter(F.transform(starts, compared), lambda w: w["similarity"] >= least_similarity)
     return _apart(similar, lambda w: w["similarity"])
@@ -90,15 +90,18 @@ def scan_licences(
     number. Null and empty texts have none. Documents with equal ids are reported
     together.
     """
-    spark = docs.sparkSession
     words = _words(F.col("wording"))
+    least_matched = F.ceil(F.size("bigrams") * (least_similarity / (2 - least_similarity)) - 1e-9).cast("int")
     known = (
-        spark.createDataFrame(templates if templates is not None else TEMPLATES, "licence string, wording string")
+        docs.sparkSession.createDataFrame(templates if templates is not None else TEMPLATES, "licence string, wording string")
         .select("licence", (F.size(words) - 1).alias("n_pairs"), F.array_distinct(_bigrams(words)).alias("bigrams"))
         .filter(F.size("bigrams") > 0)
-        .collect()  # the given templates
+        .select("*", least_matched.alias("least_matched"))
     )
-    all_bigrams = sorted({b for t in known for b in t.bigrams})
+    rows = known.collect()  # the given templates
+    all_bigrams = sorted({b for t in rows for b in t.bigrams})
+    # one constant, so that the plan does not grow with the templates
+    constant = F.from_json(F.lit(json.dumps([t.asDict() for t in rows])), ArrayType(known.schema))
     pairs = (
         docs.select(F.col(id_column), F.explode(F.array(_words(F.col(text_column).cast("string")))).alias("words"))
         .select(id_column, F.explode(F.array(_bigrams(F.col("words")))).alias("pairs"))
@@ -107,9 +110,7 @@ def scan_licences(
         )).alias("known"))
         .filter(F.size("known") > 0)
     )
-    windows = F.flatten(F.array(
-        F.expr(f"cast(array() AS array<{_FOUND}>)"), *(_windows(*t, least_similarity) for t in known)
-    ))
+    windows = F.flatten(F.transform(constant, lambda template: _windows(template, least_similarity)))
     found = pairs.select(id_column, F.explode(F.array(F.array_sort(windows))).alias("found")).filter(F.size("found") > 0)
     notices = _apart(F.col("found"), lambda w: F.struct(w["matched"], w["similarity"]))
     return (
