@@ -114,3 +114,13 @@ def test_nearest_better_city_equals_comparing_all_pairs(spark):
     assert got["near", 1][0] == "nearer"
     for key, (distance, name) in want.items():
         assert got[key][0] == name and abs(got[key][1] - distance) < 1e-3
+
+
+def test_searches_for_better_cities_are_shuffled_not_broadcast(spark, workdir):
+    rows = [(f"c{i}", 1, i / 10, 6371.0, 0.0, 0.0) for i in range(5)]
+    path = f"{workdir}/placed"
+    spark.createDataFrame(rows, "city string, month int, share double, x double, y double, z double").write.parquet(path)
+    found = cities.nearest_better_city(spark.read.parquet(path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") > len(cities.CELL_KM) and "Generate" not in plan
+    assert {(r["city"], r["better_city"]) for r in found.collect()} == {("c0", "c1"), ("c1", "c2"), ("c2", "c3"), ("c3", "c4")}
