@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
+import uuid
 
 import pytest
 from helpers import tables_dir
 from pyspark.sql import functions as F
 
 from sunfold import catalog
-from sunfold.jobs.daily import run_daily
+from sunfold.jobs.daily import replay_daily_runs, run_daily
 from sunfold.jobs.exports import export_history_csv
 from sunfold.jobs.forecasts import ForecastPaths, extract_forecasts, read_forecast_rejects, store_coordinates
+from sunfold.jobs.history import merge_batch, read_history
+from sunfold.operators.clean import clean_observations
 from sunfold.operators.normalize import MissingColumnsError
+from sunfold.plans.star import StarPaths, read_star
 from sunfold.sources.csv_files import read_history_exports
+from sunfold.sources.forecasts import extract_observations
+from sunfold.sources.sinks import load_state
 from sunfold.sources.tables import read_table
 
 
@@ -81,3 +88,42 @@ def test_resolving_cities_lists_those_without_coordinates(spark, workdir):
     store_coordinates(responses, paths)
     assert [r.city for r in spark.read.parquet(paths.coordinates).collect()] == ["Lyon"]
     assert [r.city for r in spark.read.parquet(paths.unresolved).collect()] == ["Nowhere"]
+
+
+def _next_job(spark) -> int:
+    """The number of a job started now."""
+    spark.sparkContext.setJobGroup(group := str(uuid.uuid4()), "count")
+    spark.sparkContext.parallelize([1], 1).count()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_replayed_dates_equal_single_runs_with_few_jobs_each(spark, workdir):
+    def body(temp: float, text: str) -> str:
+        slot = {"main": {"temp": temp, "humidity": 50}, "weather": [{"description": text}], "wind": {"speed": 2.0}, "visibility": 9000}
+        return json.dumps({"cod": "200", "list": [slot]})
+
+    days = [dt.date(2025, 7, 30) + dt.timedelta(days=i) for i in range(6)]
+    rows = [(10 * i + j, city, day, dt.datetime(2025, 8, 9), 200, body(20.0 + i, f"sky {i // 2}"))
+            for i, day in enumerate(days) for j, city in enumerate(["Zeta", "Alpha", f"New {i // 3}"])]
+    schema = "response_id long, city string, run_date date, fetched_at timestamp_ntz, http_status int, body string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{workdir}/responses")
+    responses = spark.read.parquet(f"{workdir}/responses")
+    tables, jobs = {}, {}
+    for name in ("single", "replayed"):
+        root = f"{workdir}/{name}"
+        # the first date's history was stored without a star, so its facts are loaded with the month
+        merge_batch(spark, clean_observations(extract_observations(responses.where("response_id < 2"))), root)
+        before = _next_job(spark)
+        if name == "single":
+            for day in days:
+                run_daily(spark, responses, None, day, root)
+        else:
+            reports = replay_daily_runs(spark, responses, None, root)
+            assert [r.day for r in reports] == days and reports[-1].history.n_rows == 18
+        jobs[name] = _next_job(spark) - before
+        star = read_star(spark, root)
+        stored = [read_history(spark, root), star.dim_city, star.dim_date, star.dim_conditions, star.facts]
+        tables[name] = [sorted(map(str, t.select(*sorted(t.columns)).collect())) for t in stored], load_state(spark, StarPaths(root).state)
+    assert tables["replayed"] == tables["single"]
+    assert jobs["replayed"] < jobs["single"] / 2
