@@ -7,8 +7,8 @@
    so a list's key is a pair of neighbouring values; texts that merely share a
    passage rarely meet there. Each list links its members to one of them.
 3. The union of two sketches estimates their similarity and drops weak links.
-   Members that are not close to that one, as on a frequent line, form lists among
-   texts of similar size. A short list is compared within one task. A crowded one
+   Where a list holds texts without that link, as on a frequent line, its members
+   that are not close to the linked one form lists among texts of similar size. A short list is compared within one task. A crowded one
    links its members to another first member and deals the rest to lists by the
    next value of their sketches, until all are short: similar texts share many
    runs, long ones too, and texts that share a passage part ways.
@@ -107,6 +107,28 @@ def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(ours, "name").join(theirs, "first").select(*pairs.columns, estimate.alias("estimate"))
 
 
+def _compared(listed: DataFrame, classes: DataFrame) -> DataFrame:
+    """One row per text and first member of its lists: the ``estimate`` of their similarity and the ``lists`` where they meet."""
+    place = F.struct(*(c for c in listed.columns if c not in ("name", "first")))
+    return store(_estimated(listed.groupBy("name", "first").agg(F.collect_list(place).alias("lists")), classes), "estimates")
+
+
+def _linked_to_first(compared: DataFrame) -> DataFrame:
+    return compared.filter(F.col("estimate") >= CELL_SIMILARITY).select(F.col("name").alias("a"), F.col("first").alias("b"))
+
+
+def _unsettled(compared: DataFrame) -> DataFrame:
+    """The members that are not close to the first one, of lists that hold a text not linked to it.
+
+    Where every text of a list is linked to the first one, all are in one cell already.
+    """
+    def members(below: float) -> DataFrame:
+        return compared.filter(F.col("estimate") < below).select("name", F.explode("lists").alias("list")).select("name", "list.*")
+
+    lists = [c for c in members(CELL_SIMILARITY).columns if c in ("key", "size")]
+    return store(members(PLACED_SIMILARITY).join(members(CELL_SIMILARITY).select(*lists).distinct(), lists, "left_semi"), "unsettled")
+
+
 def _alike(table: pa.Table) -> pa.Table:
     """Links that connect the texts of a short list whose sketches are alike."""
     names = table.column("name").to_pylist()
@@ -137,12 +159,11 @@ def _sketch_links(apart: DataFrame, classes: DataFrame, percent: int) -> DataFra
         crowded = members.filter((F.col("n") > BLOCK_DOCUMENTS) & (F.col("name") != F.col("first")))
         if crowded.isEmpty():
             return links
-        compared = store(_estimated(crowded.select("name", "first").distinct(), classes), "estimates")
-        near = compared.filter(F.col("estimate") >= CELL_SIMILARITY).select(F.col("name").alias("a"), F.col("first").alias("b"))
-        links = links.unionByName(near)
+        compared = _compared(crowded.select("key", "size", "at", "name", "first"), classes)
+        links = links.unionByName(_linked_to_first(compared))
         following = F.get("sketch", F.col("at") + 1)
         members = (
-            crowded.join(compared.filter(F.col("estimate") < PLACED_SIMILARITY), ["name", "first"])
+            _unsettled(compared)
             .join(classes.select("name", "sketch"), "name")
             .filter(following.isNotNull())
             .select(F.xxhash64("key", following).alias("key"), (F.col("at") + 1).alias("at"), "name", "size")
@@ -188,14 +209,11 @@ def near_duplicate_groups(
     keys = classes.select(
         "name",
         F.posexplode(F.expr("transform(slice(sketch, 2, size(sketch)), (x, i) -> xxhash64(x, sketch[i]))")).alias("before", "key"),
-    )
+    ).select("key", (F.col("before") + 1).alias("at"), "name")
     lists = keys.groupBy("key").agg(F.min("name").alias("first"), F.count("*").alias("members")).filter("members > 1")
     listed = keys.join(lists.select("key", "first"), "key").filter("name <> first")
-    compared = store(_estimated(listed.select("name", "first").distinct(), classes), "estimates")
-    near = compared.filter(F.col("estimate") >= CELL_SIMILARITY).select(F.col("name").alias("a"), F.col("first").alias("b"))
-    apart = listed.join(compared.filter(F.col("estimate") < PLACED_SIMILARITY), ["name", "first"])
-    apart = apart.select("key", (F.col("before") + 1).alias("at"), "name")
-    cells = connected_components(near.unionByName(_sketch_links(apart, classes, percent)))
+    compared = _compared(listed, classes)
+    cells = connected_components(_linked_to_first(compared).unionByName(_sketch_links(_unsettled(compared), classes, percent)))
     cells = cells.unionByName(cells.select(F.col("component").alias("node"), "component").distinct())
 
     sizes = cells.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
