@@ -96,15 +96,13 @@ def pack_documents(
     def packed(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners, starts, pieces, totals = [], [], [], []
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.slice(at, 256)
-                for owner, ids in zip(rows.column("id").to_pylist(), encoder(shared).encode(rows.column("text").to_pylist()), strict=True):
-                    ids += end
-                    for start in range(0, len(ids), 4 * length):
-                        owners.append(owner)
-                        starts.append(start // 4)
-                        pieces.append(ids[start : start + 4 * length])
-                        totals.append(len(ids) // 4)
+            for owner, ids in zip(batch.column("id").to_pylist(), encoder(shared).encode(batch.column("text")), strict=True):
+                ids += end
+                for start in range(0, len(ids), 4 * length):
+                    owners.append(owner)
+                    starts.append(start // 4)
+                    pieces.append(ids[start : start + 4 * length])
+                    totals.append(len(ids) // 4)
         sizes = [len(p) // 4 for p in pieces]
         places = pack(sizes, length)
         first = key[0].as_py() << 32

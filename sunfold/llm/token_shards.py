@@ -172,14 +172,12 @@ def write_shards(
                 ("pass_starts", pa.list_(pa.int32())), ("doc_ids", pa.list_(batch.schema.field(1).type)),
                 ("doc_symbols", pa.list_(pa.int64())), ("doc_lengths", pa.list_(pa.int64())),
             ])
-            for at in range(0, len(batch), 256):
-                rows = batch.slice(at, 256)
-                for owner, ids in zip(rows.column(1).to_pylist(), encoder(shared).encode(rows.column(2).to_pylist()), strict=True):
-                    held.append(ids + end)
-                    owners.append(owner)
-                    size += len(ids) // 4 + 1
-                    if size >= SHARD_IDS:
-                        yield closed()
+            for owner, ids in zip(batch.column(1).to_pylist(), encoder(shared).encode(batch.column(2)), strict=True):
+                held.append(ids + end)
+                owners.append(owner)
+                size += len(ids) // 4 + 1
+                if size >= SHARD_IDS:
+                    yield closed()
         if held:
             yield closed()
 

@@ -5,6 +5,7 @@ need no copy of the file. Encoding the same word again and again is what costs
 time on real text; byte-level tokenizers never merge across a blank that is
 followed by a visible character, so texts are cut there and each distinct
 piece is encoded once per worker, within a fixed number of remembered pieces.
+The texts' ids are then gathered from those of their pieces for many texts at once.
 """
 
 from __future__ import annotations
@@ -12,15 +13,29 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from .arrays import chunks, utf8
+
 # Remembered pieces per worker (about 200 bytes each); when full, remembering starts anew.
 CACHE_PIECES = 1 << 20
 
+# New pieces encoded as one text, and bytes of the texts whose ids are gathered at once.
+JOINED_PIECES = 4096
+ENCODED_BYTES = 8 << 20
+
+# How byte-level vocabularies write a blank.
+_BLANK_BYTE = "Ġ"
+
 # Characters that are, or in some Unicode version were, white space or invisible.
 _MAYBE_BLANK = r"\x00-\x20\x7f-\xa0 ᠎ -⁯　﻿"
 _ODD_GAP = regex.compile(f" (?:[{_MAYBE_BLANK}]|$)")
@@ -50,38 +65,74 @@ class TextEncoder:
             and not split.get("add_prefix_space") and not parsed.get("normalizer")
         )
         self.added = [t["content"] for t in parsed.get("added_tokens") or []]
-        self._first: dict[str, bytes] = {}
-        self._later: dict[str, bytes] = {}
+        self.by_bytes &= not any(" " in a for a in self.added)
+        self._opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self._opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(_BLANK_BYTE)]] = True
+        self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def _remember(self, pieces: list[str]) -> None:
+        """Encode pieces that each follow a blank.
+
+        Many are encoded as one text: the token that holds the blank opens the next piece.
+        """
+        spaced = [p for p in pieces if " " in p]
+        self._known.update(zip(spaced, self._encode([" " + p for p in spaced]), strict=True))
+        single = [p for p in pieces if " " not in p]
+        for run in batched(single, JOINED_PIECES):
+            [ids] = self._encode([" " + " ".join(run)])
+            starts = 4 * np.flatnonzero(self._opens[np.frombuffer(ids, np.uint32)])
+            if len(starts) == len(run):
+                ends = [*starts[1:].tolist(), len(ids)]
+                self._known.update(zip(run, map(ids.__getitem__, map(slice, starts.tolist(), ends)), strict=True))
+            else:  # a vocabulary without a token for the blank
+                self._known.update(zip(run, self._encode([" " + p for p in run]), strict=True))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        cut: list[list[str] | None] = []
-        fresh_first: set[str] = set()
-        fresh_later: set[str] = set()
-        if len(self._first) + len(self._later) > CACHE_PIECES:
-            self._first, self._later = {}, {}
-        first, later = self._first, self._later
-        for text in texts:
-            text = text or ""
-            if not self.by_bytes or any(a in text for a in self.added):
-                cut.append(None)
-                continue
-            pieces = _CUT.split(text) if _ODD_GAP.search(text) else text.split(" ")
-            cut.append(pieces)
-            if pieces[0] not in first:
-                fresh_first.add(pieces[0])
-            fresh_later |= set(pieces[1:]).difference(later)
-        first.update(zip(fresh_first, self._encode(list(fresh_first)), strict=True))
-        later.update(zip(fresh_later, self._encode([" " + p for p in fresh_later]), strict=True))
-        return [
-            self._encode([text or ""])[0] if pieces is None
-            else first[pieces[0]] + b"".join(map(later.__getitem__, pieces[1:]))
-            for text, pieces in zip(texts, cut, strict=True)
-        ]
+        for first, last in chunks(utf8(texts)[1], ENCODED_BYTES):
+            yield from self._encode_rows(texts[first:last].fill_null("").to_pylist())
+
+    def _encode_rows(self, texts: list[str]) -> list[bytes]:
+        out = [b""] * len(texts)
+        rows: dict[str, list[int]] = {"whole": [], "even": [], "odd": []}
+        for row, text in enumerate(texts):
+            whole = not self.by_bytes or any(a in text for a in self.added)
+            rows["whole" if whole else "odd" if _ODD_GAP.search(text) else "even"].append(row)
+        for row, ids in zip(rows["whole"], self._encode([texts[r] for r in rows["whole"]]), strict=True):
+            out[row] = ids
+
+        even = pc.split_pattern(pa.array([texts[r] for r in rows["even"]], pa.large_string()), " ")
+        odd = [_CUT.split(texts[r]) for r in rows["odd"]]
+        pieces = pa.concat_arrays([even.flatten(), pa.array([p for found in odd for p in found], pa.large_string())])
+        counts = np.concatenate([even.value_lengths().to_numpy(), np.array([len(found) for found in odd], np.int64)])
+        if len(counts) == 0:
+            return out
+        ends = np.cumsum(counts)
+        follows = np.ones(len(pieces), bool)  # the first piece of a text has no blank before it
+        follows[ends - counts] = False
+        later = pieces.filter(pa.array(follows)).dictionary_encode()
+        distinct = later.dictionary.to_pylist()
+        if len(self._known) > CACHE_PIECES:
+            self._known = {}
+        self._remember([p for p in distinct if p not in self._known])
+        table = [*map(self._known.__getitem__, distinct), *self._encode(pieces.filter(pa.array(~follows)).to_pylist())]
+        number = np.empty(len(pieces), np.int64)
+        number[follows] = later.indices.to_numpy()
+        number[~follows] = np.arange(len(distinct), len(table))
+
+        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
+        lengths = sizes[number]
+        stops = np.cumsum(lengths)
+        moved = (np.cumsum(sizes) - sizes)[number] - stops + lengths
+        ids = np.frombuffer(b"".join(table), np.uint32)[np.repeat(moved, lengths) + np.arange(stops[-1])]
+        stops = stops[ends - 1].tolist()
+        for row, start, stop in zip(rows["even"] + rows["odd"], [0, *stops], stops, strict=False):
+            out[row] = ids[start:stop].tobytes()
+        return out
 
     def pre_tokens(self, text: str) -> list[str]:
         """The text cut where the tokenizer never merges; each special string of the vocabulary is one."""

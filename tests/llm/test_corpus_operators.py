@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,12 +20,13 @@ from sunfold.llm.decontamination import best_distance, drop_contaminated, find_b
 from sunfold.llm.language_id import identify_languages, train_languages
 from sunfold.llm.language_model import score_documents
 from sunfold.llm.licences import scan_licences
-from sunfold.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from sunfold.llm.near_duplicates import _unsettled, drop_near_duplicates, near_duplicate_groups
 from sunfold.llm.packing import pack, pack_documents
 from sunfold.llm.personal_data import find_personal_data, mask_personal_data, pattern_spans, train_span_field
 from sunfold.llm.quality import RULES, Rule, judge_quality, measure, order_rules
 from sunfold.llm.token_counts import count_tokens
 from sunfold.llm.token_shards import compress, expand, expansion_lengths, pack_symbols, read_documents, unpack_symbols, write_shards
+from sunfold.llm.tokenizing import TextEncoder
 
 SCHEMA = "doc_id long, text string, lang string, kept string, id string, row string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -92,6 +94,17 @@ def test_shards_give_back_every_document_in_order(docs, nothing, spark, encoded,
     assert read_documents(spark, f"{workdir}/none").count() == 0
 
 
+def test_ids_gathered_from_pieces_equal_whole_text_encoding(tokenizer_path):
+    with open(tokenizer_path, encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    # made-up texts with odd blanks, special strings and letters of several bytes
+    parts = ["a", "b ", "  ", "\n", "é", " ", "1", "'s", "\t", "中", "\u200b", "\x85", "Ġ", "<|endoftext|>"]
+    draw = random.Random(3)
+    texts = [None, "", " ", "a b", *("".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(2000))]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
+    assert found == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_pair_replacement_round_trip_and_random_access():
     source = np.random.default_rng(3)
     ids = np.concatenate([source.integers(0, 5, 5000), np.zeros(300, int), source.integers(0, 50_000, 500)]).astype(np.uint32)
@@ -203,6 +216,14 @@ def test_crowded_lists_and_large_groups_equal_all_pairs(spark, monkeypatch):
     assert sorted((r.doc_id, r.component_id) for r in near_duplicate_groups(docs).collect()) == list(enumerate(group))
 
 
+def test_lists_whose_texts_are_all_linked_are_settled(spark):
+    compared = spark.createDataFrame(
+        [("a", 0.4, [(1, 2), (2, 3)]), ("b", 0.5, [(1, 2)]), ("c", 0.1, [(2, 5)]), ("d", 0.9, [(2, 3)])],
+        "name string, estimate double, lists array<struct<key long, at int>>",
+    )
+    assert sorted(map(tuple, _unsettled(compared).select("key", "at", "name").collect())) == [(2, 3, "a"), (2, 5, "c")]
+
+
 def test_sketches_estimate_the_similarity_of_short_texts(spark, monkeypatch):
     monkeypatch.setattr("sunfold.llm.near_duplicates.CELL_SIMILARITY", 0.5)
     source = random.Random(3)
