@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import chunks, mix, shingle_hashes, utf8, word_hashes
@@ -99,34 +99,34 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         labels = lower
 
 
-def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``pairs`` with columns ``name`` and ``first``, and the ``estimate`` of their similarity."""
+def _compared(listed: DataFrame, classes: DataFrame) -> DataFrame:
+    """One row per text and first member of its lists: the ``estimate`` of their similarity and the ``lists`` where they meet.
+
+    Each list tells the ``following`` value of the text's sketch, after the last one in the list's key.
+    """
+    pairs = listed.groupBy("name", "first").agg(F.collect_list(F.struct("key", "size", "at")).alias("lists"))
     ours, theirs = (classes.select(F.col("name").alias(c), F.col("sketch").alias(s)) for c, s in (("name", "ours"), ("first", "theirs")))
     smallest = f"slice(array_sort(array_union(ours, theirs)), 1, {SKETCH_VALUES})"
     estimate = F.expr(f"size(array_intersect(array_intersect(ours, theirs), {smallest})) / size({smallest})")
-    return pairs.join(ours, "name").join(theirs, "first").select(*pairs.columns, estimate.alias("estimate"))
-
-
-def _compared(listed: DataFrame, classes: DataFrame) -> DataFrame:
-    """One row per text and first member of its lists: the ``estimate`` of their similarity and the ``lists`` where they meet."""
-    place = F.struct(*(c for c in listed.columns if c not in ("name", "first")))
-    return store(_estimated(listed.groupBy("name", "first").agg(F.collect_list(place).alias("lists")), classes), "estimates")
+    lists = F.expr("transform(lists, x -> named_struct('key', x.key, 'size', x.size, 'at', x.at, 'following', get(ours, x.at + 1)))")
+    return store(
+        pairs.join(ours, "name").join(theirs, "first").select("name", "first", lists.alias("lists"), estimate.alias("estimate")), "estimates"
+    )
 
 
 def _linked_to_first(compared: DataFrame) -> DataFrame:
     return compared.filter(F.col("estimate") >= CELL_SIMILARITY).select(F.col("name").alias("a"), F.col("first").alias("b"))
 
 
-def _unsettled(compared: DataFrame) -> DataFrame:
-    """The members that are not close to the first one, of lists that hold a text not linked to it.
+def _unsettled(compared: DataFrame, lists: tuple[str, ...] = ("key",)) -> DataFrame:
+    """The members that are not close to the first one, of lists (told apart by the columns ``lists``) that hold a text not linked to it.
 
     Where every text of a list is linked to the first one, all are in one cell already.
     """
     def members(below: float) -> DataFrame:
         return compared.filter(F.col("estimate") < below).select("name", F.explode("lists").alias("list")).select("name", "list.*")
 
-    lists = [c for c in members(CELL_SIMILARITY).columns if c in ("key", "size")]
-    return store(members(PLACED_SIMILARITY).join(members(CELL_SIMILARITY).select(*lists).distinct(), lists, "left_semi"), "unsettled")
+    return store(members(PLACED_SIMILARITY).join(members(CELL_SIMILARITY).select(*lists).distinct(), [*lists], "left_semi"), "unsettled")
 
 
 def _alike(table: pa.Table) -> pa.Table:
@@ -140,33 +140,39 @@ def _alike(table: pa.Table) -> pa.Table:
     })
 
 
-def _sketch_links(apart: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect the members (``key``, ``at``, ``name``) of each list whose sketches are alike.
+def _size_step(percent: int) -> Column:
+    """The step of a text's size: those of texts similar by ``percent`` percent are equal or neighbours."""
+    return F.floor(F.log("n_shingles") / math.log(100 / (min(percent, 99) - 0.5)))
+
+
+def _sketch_links(apart: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect the members (``key``, ``size``, ``at``, ``name``) of each list whose sketches are alike.
 
     ``at`` is the place in the sketch of the last value in the list's key. Similar
-    texts differ in size by less than one step, so each member is in the lists of
-    its own step and the next.
+    texts differ in size by less than one step (see ``_size_step``), so each
+    member is in the lists of its own step and the next.
     """
-    step = math.log(100 / (min(percent, 99) - 0.5))
-    sizes = classes.select("name", F.floor(F.log("n_shingles") / step).alias("size"))
-    members = apart.join(sizes, "name").select("key", "at", "name", F.explode(F.array("size", F.col("size") + 1)).alias("size"))
+    members = apart.select("key", "at", "name", F.explode(F.array("size", F.col("size") + 1)).alias("size"))
     links = classes.select(F.col("name").alias("a"), F.col("name").alias("b")).limit(0)
     while True:
         lists = members.groupBy("key", "size").agg(F.count("*").alias("n"), F.min("name").alias("first")).filter("n > 1")
         members = store(members.join(lists, ["key", "size"]), "lists")
-        short = members.filter(F.col("n") <= BLOCK_DOCUMENTS).join(classes.select("name", "sketch"), "name")
+        # a text meets its sketch once, however many lists it is in
+        short = (
+            members.filter(F.col("n") <= BLOCK_DOCUMENTS).groupBy("name").agg(F.collect_list(F.struct("key", "size")).alias("lists"))
+            .join(classes.select("name", "sketch"), "name")
+            .select("name", "sketch", F.explode("lists").alias("list")).select("name", "sketch", "list.*")
+        )
         links = links.unionByName(short.groupBy("key", "size").applyInArrow(_alike, "a binary, b binary"))
         crowded = members.filter((F.col("n") > BLOCK_DOCUMENTS) & (F.col("name") != F.col("first")))
         if crowded.isEmpty():
             return links
         compared = _compared(crowded.select("key", "size", "at", "name", "first"), classes)
         links = links.unionByName(_linked_to_first(compared))
-        following = F.get("sketch", F.col("at") + 1)
         members = (
-            _unsettled(compared)
-            .join(classes.select("name", "sketch"), "name")
-            .filter(following.isNotNull())
-            .select(F.xxhash64("key", following).alias("key"), (F.col("at") + 1).alias("at"), "name", "size")
+            _unsettled(compared, ("key", "size"))
+            .filter("following IS NOT NULL")
+            .select(F.xxhash64("key", "following").alias("key"), (F.col("at") + 1).alias("at"), "name", "size")
         )
 
 
@@ -207,13 +213,13 @@ def near_duplicate_groups(
     )
 
     keys = classes.select(
-        "name",
+        "name", _size_step(percent).alias("size"),
         F.posexplode(F.expr("transform(slice(sketch, 2, size(sketch)), (x, i) -> xxhash64(x, sketch[i]))")).alias("before", "key"),
-    ).select("key", (F.col("before") + 1).alias("at"), "name")
+    ).select("key", "size", (F.col("before") + 1).alias("at"), "name")
     lists = keys.groupBy("key").agg(F.min("name").alias("first"), F.count("*").alias("members")).filter("members > 1")
     listed = keys.join(lists.select("key", "first"), "key").filter("name <> first")
     compared = _compared(listed, classes)
-    cells = connected_components(_linked_to_first(compared).unionByName(_sketch_links(_unsettled(compared), classes, percent)))
+    cells = connected_components(_linked_to_first(compared).unionByName(_sketch_links(_unsettled(compared), classes)))
     cells = cells.unionByName(cells.select(F.col("component").alias("node"), "component").distinct())
 
     sizes = cells.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))

@@ -20,7 +20,7 @@ from sunfold.llm.decontamination import best_distance, drop_contaminated, find_b
 from sunfold.llm.language_id import identify_languages, train_languages
 from sunfold.llm.language_model import score_documents
 from sunfold.llm.licences import scan_licences
-from sunfold.llm.near_duplicates import _unsettled, drop_near_duplicates, near_duplicate_groups
+from sunfold.llm.near_duplicates import _sketch_links, _unsettled, drop_near_duplicates, near_duplicate_groups
 from sunfold.llm.packing import pack, pack_documents
 from sunfold.llm.personal_data import find_personal_data, mask_personal_data, pattern_spans, train_span_field
 from sunfold.llm.quality import RULES, Rule, judge_quality, measure, order_rules
@@ -418,3 +418,27 @@ def test_held_out_rule_matches_the_python_crc32(spark):
 
     found = spark.range(50).select("id", F.crc32(F.col("id").cast("string")).alias("c")).collect()
     assert all(r.c == zlib.crc32(str(r.id).encode()) for r in found)
+
+
+def joined_rows(df) -> list[int]:
+    """Runs ``df`` and tells how many rows came out of each join."""
+    df.collect()
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = [node.metrics().apply("numOutputRows").value()] if "Join" in node.nodeName() else []
+        return own + [n for i in range(node.children().size()) for n in below(node.children().apply(i))]
+
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+def test_texts_in_many_lists_meet_their_sketch_once(spark):
+    sketch = list(range(32))
+    classes = spark.createDataFrame([(bytes([i]), sketch) for i in range(5)], "name binary, sketch array<int>")
+    members = [(key, 3, 1, bytes([i])) for key in range(20) for i in range(5)]
+    links = _sketch_links(spark.createDataFrame(members, "key long, size long, at int, name binary"), classes)
+    assert max(joined_rows(links)) <= 5
+    assert {bytes(n) for r in links.collect() for n in (r.a, r.b)} == {bytes([i]) for i in range(5)}
