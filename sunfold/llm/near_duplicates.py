@@ -247,7 +247,8 @@ def near_duplicate_groups(
         })
 
     def compare(tasks: DataFrame) -> DataFrame:
-        return tasks.groupBy("cell", "low", "high").applyInArrow(exact_links, "a binary, b binary")
+        # dealt by all three, else the blocks of a large cell stay in the task where an earlier step gathered it
+        return tasks.repartition("cell", "low", "high").groupBy("cell", "low", "high").applyInArrow(exact_links, "a binary, b binary")
 
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     blocks = F.when(F.col("name") == F.col("cell"), every).otherwise(F.array("own"))
