@@ -12,9 +12,7 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +24,19 @@ from tokenizers import Tokenizer
 
 from .arrays import chunks, utf8
 
-# Remembered pieces per worker (about 200 bytes each); when full, remembering starts anew.
+# Remembered pieces per worker (about 50 bytes each); when full, remembering starts anew.
 CACHE_PIECES = 1 << 20
 
 # New pieces encoded as one text, and bytes of the texts whose ids are gathered at once.
 JOINED_PIECES = 4096
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 
 # How byte-level vocabularies write a blank.
 _BLANK_BYTE = "Ġ"
 
 # Characters that are, or in some Unicode version were, white space or invisible.
 _MAYBE_BLANK = r"\x00-\x20\x7f-\xa0 ᠎ -⁯　﻿"
-_ODD_GAP = regex.compile(f" (?:[{_MAYBE_BLANK}]|$)")
+_ODD_GAP = f" (?:[{_MAYBE_BLANK}]|$)"
 _CUT = regex.compile(f" (?=[^{_MAYBE_BLANK}])")
 
 # The split pattern of byte-level tokenizers.
@@ -68,44 +66,72 @@ class TextEncoder:
         self.by_bytes &= not any(" " in a for a in self.added)
         self._opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self._opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(_BLANK_BYTE)]] = True
-        self._known: dict[str, bytes] = {}
+        self._forget()
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _forget(self) -> None:
+        """Start without remembered pieces; the ids of piece ``i`` are ``_ids[_bounds[i]:_bounds[i + 1]]``."""
+        self._pieces = pa.array([], pa.large_string())
+        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        return [np.array(e.ids, np.uint32) for e in found]
 
-    def _remember(self, pieces: list[str]) -> None:
-        """Encode pieces that each follow a blank.
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids of pieces that each follow a blank and hold none, in runs, and how many each piece has.
 
         Many are encoded as one text: the token that holds the blank opens the next piece.
         """
-        spaced = [p for p in pieces if " " in p]
-        self._known.update(zip(spaced, self._encode([" " + p for p in spaced]), strict=True))
-        single = [p for p in pieces if " " not in p]
-        for run in batched(single, JOINED_PIECES):
-            [ids] = self._encode([" " + " ".join(run)])
-            starts = 4 * np.flatnonzero(self._opens[np.frombuffer(ids, np.uint32)])
-            if len(starts) == len(run):
-                ends = [*starts[1:].tolist(), len(ids)]
-                self._known.update(zip(run, map(ids.__getitem__, map(slice, starts.tolist(), ends)), strict=True))
+        found, sizes = [], []
+        bounds = np.append(np.arange(0, len(pieces), JOINED_PIECES), len(pieces)).astype(np.int32)
+        runs = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), pieces.cast(pa.string())), " ").to_pylist()
+        for run, first, last in zip(runs, bounds, bounds[1:], strict=False):
+            [ids] = self._encode([" " + run])
+            starts = np.flatnonzero(self._opens[ids])
+            if len(starts) == last - first:
+                found.append(ids)
+                sizes.append(np.diff(starts, append=len(ids)))
             else:  # a vocabulary without a token for the blank
-                self._known.update(zip(run, self._encode([" " + p for p in run]), strict=True))
+                single = self._encode([" " + p for p in run.split(" ")])
+                found += single
+                sizes.append(np.array([len(x) for x in single], np.int64))
+        return found, sizes
+
+    def _numbers(self, pieces: pa.Array) -> np.ndarray:
+        """The number of each of these distinct pieces, which follow a blank; new ones are encoded and remembered."""
+        if len(self._pieces) > CACHE_PIECES:
+            self._forget()
+        known = pc.index_in(pieces, value_set=self._pieces).fill_null(-1).to_numpy()
+        new = np.flatnonzero(known < 0)
+        blank = pc.match_substring(pieces.take(pa.array(new)), " ").to_numpy(zero_copy_only=False)
+        new, spaced = np.concatenate([new[~blank], new[blank]]), pieces.take(pa.array(new[blank]))
+        found, sizes = self._encode_pieces(pieces.take(pa.array(new[: len(new) - len(spaced)])))
+        whole = self._encode([" " + p for p in spaced.to_pylist()])
+        numbers = known.astype(np.int64)
+        numbers[new] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, pieces.take(pa.array(new))])
+        self._ids = np.concatenate([self._ids, *found, *whole])
+        lengths = np.concatenate([*sizes, np.array([len(x) for x in whole], np.int64)])
+        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(lengths)])
+        return numbers
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
         for first, last in chunks(utf8(texts)[1], ENCODED_BYTES):
-            yield from self._encode_rows(texts[first:last].fill_null("").to_pylist())
+            yield from self._encode_rows(texts[first:last].cast(pa.large_string()).fill_null(""))
+            pa.default_memory_pool().release_unused()  # else workers that wait for their next task keep it
 
-    def _encode_rows(self, texts: list[str]) -> list[bytes]:
+    def _encode_rows(self, column: pa.Array) -> list[bytes]:
+        texts = column.to_pylist()
         out = [b""] * len(texts)
         rows: dict[str, list[int]] = {"whole": [], "even": [], "odd": []}
-        for row, text in enumerate(texts):
+        for row, (text, odd_gap) in enumerate(zip(texts, pc.match_substring_regex(column, _ODD_GAP).to_pylist(), strict=True)):
             whole = not self.by_bytes or any(a in text for a in self.added)
-            rows["whole" if whole else "odd" if _ODD_GAP.search(text) else "even"].append(row)
+            rows["whole" if whole else "odd" if odd_gap else "even"].append(row)
         for row, ids in zip(rows["whole"], self._encode([texts[r] for r in rows["whole"]]), strict=True):
-            out[row] = ids
+            out[row] = ids.tobytes()
 
-        even = pc.split_pattern(pa.array([texts[r] for r in rows["even"]], pa.large_string()), " ")
+        even = pc.split_pattern(column.take(pa.array(rows["even"], pa.int64())), " ")
         odd = [_CUT.split(texts[r]) for r in rows["odd"]]
         pieces = pa.concat_arrays([even.flatten(), pa.array([p for found in odd for p in found], pa.large_string())])
         counts = np.concatenate([even.value_lengths().to_numpy(), np.array([len(found) for found in odd], np.int64)])
@@ -115,20 +141,16 @@ class TextEncoder:
         follows = np.ones(len(pieces), bool)  # the first piece of a text has no blank before it
         follows[ends - counts] = False
         later = pieces.filter(pa.array(follows)).dictionary_encode()
-        distinct = later.dictionary.to_pylist()
-        if len(self._known) > CACHE_PIECES:
-            self._known = {}
-        self._remember([p for p in distinct if p not in self._known])
-        table = [*map(self._known.__getitem__, distinct), *self._encode(pieces.filter(pa.array(~follows)).to_pylist())]
+        opening = self._encode(pieces.filter(pa.array(~follows)).to_pylist())
         number = np.empty(len(pieces), np.int64)
-        number[follows] = later.indices.to_numpy()
-        number[~follows] = np.arange(len(distinct), len(table))
+        number[follows] = self._numbers(later.dictionary)[later.indices.to_numpy()]
+        number[~follows] = len(self._pieces) + np.arange(len(opening))
 
-        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
+        sizes = np.concatenate([np.diff(self._bounds), np.array([len(x) for x in opening], np.int64)])
         lengths = sizes[number]
         stops = np.cumsum(lengths)
         moved = (np.cumsum(sizes) - sizes)[number] - stops + lengths
-        ids = np.frombuffer(b"".join(table), np.uint32)[np.repeat(moved, lengths) + np.arange(stops[-1])]
+        ids = np.concatenate([self._ids, *opening])[np.repeat(moved, lengths) + np.arange(stops[-1])]
         stops = stops[ends - 1].tolist()
         for row, start, stop in zip(rows["even"] + rows["odd"], [0, *stops], stops, strict=False):
             out[row] = ids[start:stop].tobytes()

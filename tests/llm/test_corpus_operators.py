@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import re
 import zlib
 from collections import Counter
@@ -442,3 +443,17 @@ def test_texts_in_many_lists_meet_their_sketch_once(spark):
     links = _sketch_links(spark.createDataFrame(members, "key long, size long, at int, name binary"), classes)
     assert max(joined_rows(links)) <= 5
     assert {bytes(n) for r in links.collect() for n in (r.a, r.b)} == {bytes([i]) for i in range(5)}
+
+
+def test_remembered_pieces_take_little_memory(tokenizer_path):
+    with open(tokenizer_path, encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    pieces = 50_000
+    texts = pa.array([" ".join(f"w{i}x" for i in range(at, at + 1000)) for at in range(0, pieces, 1000)])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    for _ in encoder.encode(texts):
+        pass
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 100 * pieces
