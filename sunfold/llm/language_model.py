@@ -39,8 +39,12 @@ EPOCHS = 2
 # first are short, so that partitions agree on a common start before they learn much.
 ROUND_ENDS = (1, 8, 64)
 
-# Weights averaged in one piece.
+# Outputs up to this size need no shift before ``exp``.
+LARGE_OUTPUT = 60
+
+# Weights averaged in one piece, and weights updated at once (few enough to stay in a core's cache).
 PIECE_WEIGHTS = 8192
+UPDATED_WEIGHTS = 1 << 16
 
 # Runs of texts (of about a megabyte each) scored side by side: the more, the wider each step.
 SCORED_RUNS = 32
@@ -80,13 +84,12 @@ def lanes(texts: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray,
     return inputs.T, targets.T, owner.T
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
-
-
 class RecurrentModel:
-    """A GRU whose word embeddings are stored as its gates' inputs."""
+    """A GRU whose word embeddings are stored as its gates' inputs.
+
+    All weights lie in one row, ``values``. Arrays over a window of steps are laid
+    out by step, unit and lane, so that each step works on whole rows of lanes.
+    """
 
     def __init__(self, counts: np.ndarray, units: int = UNITS, seed: int = 0):
         """``counts`` of the vocabulary set the output biases, so training starts from word frequencies."""
@@ -94,84 +97,112 @@ class RecurrentModel:
         shares = np.log((counts + 1.0) / (counts + 1.0).sum()).reshape(CLASSES, CLASS_WORDS)
         of_class = np.log(np.exp(shares).sum(1))
         self.units = units
-        self.p = {
-            "inputs": random.normal(0, 0.1, (VOCABULARY, 3 * units)),
-            "state": random.normal(0, 1 / np.sqrt(units), (units, 3 * units)),
-            "classes": np.zeros((units, CLASSES)), "class_bias": of_class,
-            "words": np.zeros((CLASSES, units, CLASS_WORDS)), "word_bias": shares - of_class[:, None],
-        }
-        self.p = {k: v.astype(np.float32) for k, v in self.p.items()}
+        self.values = np.zeros(3 * units * (VOCABULARY + units) + (units + 1) * (CLASSES + VOCABULARY), np.float32)
         self.moments, self.updates = None, 0
+        p = self.parts(self.values)
+        p["inputs"][:] = random.normal(0, 0.1, (VOCABULARY, 3 * units))
+        p["state"][:] = random.normal(0, 1 / np.sqrt(units), (units, 3 * units))
+        p["classes"][-1] = of_class
+        p["words"][:, -1] = shares - of_class[:, None]
+
+    def parts(self, values: np.ndarray) -> dict[str, np.ndarray]:
+        """Views by name of a row of weights or of their gradients; the output layers' last rows are biases."""
+        n, at, out = self.units, 0, {}
+        shapes = {"inputs": (VOCABULARY, 3 * n), "state": (n, 3 * n), "classes": (n + 1, CLASSES), "words": (CLASSES, n + 1, CLASS_WORDS)}
+        for name, shape in shapes.items():
+            last = at + int(np.prod(shape))
+            out[name], at = values[at:last].reshape(shape), last
+        return out
+
+    def run(self, inputs: np.ndarray, goes_on: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Follow a window: (states after each step, states before it, gates and candidates, what candidates recall).
 
-    def weights(self) -> np.ndarray:
-        """All weights in one row."""
-        return np.concatenate([v.ravel() for v in self.p.values()])
-
-    def set_weights(self, weights: np.ndarray) -> None:
-        """Take over what ``weights`` returned, or an average of such rows."""
-        at = 0
-        for k, v in self.p.items():
-            self.p[k] = weights[at : at + v.size].reshape(v.shape).astype(np.float32)
-            at += v.size
-
-    def run(self, inputs: np.ndarray, fresh: np.ndarray, h: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """States after each step of a window; ``fresh`` marks steps that begin a text."""
-        n, u = self.units, self.p["state"]
-        out = np.empty((*inputs.shape, n), np.float32)
+        ``goes_on`` is 0 at steps that begin a text and 1 elsewhere.
+        """
+        n, p = self.units, self.parts(self.values)
+        gates = np.ascontiguousarray(p["inputs"][inputs].transpose(0, 2, 1))
+        recalled = np.empty_like(gates)
+        before, states = np.empty((2, len(inputs), *h.shape), np.float32)
+        u, new = np.ascontiguousarray(p["state"].T), np.empty_like(h)
         for t in range(len(inputs)):
-            h = h * ~fresh[t][:, None]
-            x, a = self.p["inputs"][inputs[t]], h @ u
-            gates = 1 / (1 + np.exp(-(x[:, : 2 * n] + a[:, : 2 * n])))
-            z, r = gates[:, :n], gates[:, n:]
-            c = np.tanh(x[:, 2 * n :] + r * a[:, 2 * n :])
-            if trace is not None:
-                trace.append((h, z, r, c, a[:, 2 * n :]))
-            h = c + z * (h - c)
-            out[t] = h
+            zr, c, a = gates[t, : 2 * n], gates[t, 2 * n :], recalled[t]
+            kept = np.multiply(h, goes_on[t], out=before[t])
+            np.matmul(u, kept, out=a)
+            zr += a[: 2 * n]
+            np.negative(zr, out=zr)
+            np.exp(zr, out=zr)
+            zr += 1
+            np.reciprocal(zr, out=zr)
+            c += np.multiply(zr[n:], a[2 * n :], out=new)
+            np.tanh(c, out=c)
+            h = np.subtract(kept, c, out=states[t])
+            h *= zr[:n]
+            h += c
+        return states, before, gates, recalled[:, 2 * n :]
+
+    def _outputs(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]], np.ndarray, np.ndarray]:
+        """Outputs for rows of states whose targets are in ascending order.
+
+        Returns the states with a one for the biases, (class, first row, last row) of
+        each class that occurs, and both layers' outputs, small enough for ``exp``.
+        """
+        p = self.parts(self.values)
+        own = np.ones((len(states), self.units + 1), np.float32)
+        own[:, :-1] = states
+        cuts = np.searchsorted(targets, np.arange(CLASSES + 1) * CLASS_WORDS).tolist()
+        runs = [(k, first, last) for k, (first, last) in enumerate(pairwise(cuts)) if last > first]
+        classes, words = own @ p["classes"], np.empty((len(own), CLASS_WORDS), np.float32)
+        for k, first, last in runs:
+            np.matmul(own[first:last], p["words"][k], out=words[first:last])
+        for layer in (classes, words):
+            if layer.size and max(layer.max(), -layer.min()) > LARGE_OUTPUT:
+                layer -= layer.max(1, keepdims=True)
+        return own, runs, classes, words
+
+    def log_probabilities(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Natural log P(target) for rows of states."""
+        order = np.argsort(targets.astype(np.uint16), kind="stable")
+        targets, rows, out = targets[order], np.arange(len(order)), np.empty(len(order), np.float32)
+        _, _, classes, words = self._outputs(states[order], targets)
+        logs = classes[rows, targets // CLASS_WORDS] + words[rows, targets % CLASS_WORDS]
+        for layer in (classes, words):
+            logs -= np.log(np.exp(layer, out=layer) @ np.ones(layer.shape[1], np.float32))
+        out[order] = logs
         return out
 
-    def log_probabilities(self, states: np.ndarray, targets: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Natural log P(target) for rows of states; with ``grads``, adds the loss's gradients there and returns the states' own."""
-        p = self.p
-        of_class, within = targets // CLASS_WORDS, targets % CLASS_WORDS
-        rows = np.arange(len(targets))
-        logs = _log_softmax(states @ p["classes"] + p["class_bias"])
-        out = logs[rows, of_class]
-        back = None
-        if grads is not None:
-            d = np.exp(logs)
-            d[rows, of_class] -= 1
-            grads["classes"] += states.T @ d
-            grads["class_bias"] += d.sum(0)
-            back = d @ p["classes"].T
-        order = np.argsort(of_class, kind="stable")
-        cuts = np.searchsorted(of_class[order], np.arange(CLASSES + 1))
-        for k in np.flatnonzero(np.diff(cuts)):
-            at = order[cuts[k] : cuts[k + 1]]
-            own = states[at]
-            logs = _log_softmax(own @ p["words"][k] + p["word_bias"][k])
-            mine = np.arange(len(at))
-            out[at] += logs[mine, within[at]]
-            if grads is not None:
-                d = np.exp(logs)
-                d[mine, within[at]] -= 1
-                grads["words"][k] += own.T @ d
-                grads["word_bias"][k] += d.sum(0)
-                back[at] += d @ p["words"][k].T
-        return out, back
+    def _output_gradients(self, states: np.ndarray, targets: np.ndarray, weight: float, grads: dict[str, np.ndarray]) -> np.ndarray:
+        """Write the gradients of ``weight`` times the loss to ``grads``' output layers; returns those of the states."""
+        p, n = self.parts(self.values), self.units
+        order = np.argsort(targets.astype(np.uint16), kind="stable")
+        targets, rows = targets[order], np.arange(len(order))
+        own, runs, classes, words = self._outputs(states[order], targets)
+        for layer, target in ((classes, targets // CLASS_WORDS), (words, targets % CLASS_WORDS)):
+            np.exp(layer, out=layer)
+            layer *= (np.float32(weight) / (layer @ np.ones(layer.shape[1], np.float32)))[:, None]
+            layer[rows, target] -= weight
+        np.matmul(own.T, classes, out=grads["classes"])
+        back, of_words = classes @ p["classes"][:n].T, np.empty((len(own), n), np.float32)
+        grads["words"][:] = 0
+        for k, first, last in runs:
+            np.matmul(own[first:last].T, words[first:last], out=grads["words"][k])
+            np.matmul(words[first:last], p["words"][k, :n].T, out=of_words[first:last])
+        back += of_words
+        out = np.empty_like(back)
+        out[order] = back
+        return out
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-likelihood of each whole text, its end included."""
         inputs, targets, owner = lanes(texts, 8 * LANES)
         totals = np.zeros(len(texts))
-        h = np.zeros((inputs.shape[1], self.units), np.float32)
-        fresh = np.vstack([np.ones((1, inputs.shape[1]), bool), owner[1:] != owner[:-1]])
+        h = np.zeros((self.units, inputs.shape[1]), np.float32)
+        goes_on = np.vstack([np.zeros((1, inputs.shape[1]), bool), owner[1:] == owner[:-1]]).astype(np.float32)
         for t in range(0, len(inputs), WINDOW):
             part = slice(t, t + WINDOW)
-            states = self.run(inputs[part], fresh[part], h)
+            states = self.run(inputs[part], goes_on[part], h)[0]
             h = states[-1]
             used = owner[part] >= 0
-            logs, _ = self.log_probabilities(states[used], targets[part][used])
+            logs = self.log_probabilities(states.transpose(0, 2, 1)[used], targets[part][used])
             totals += np.bincount(owner[part][used], logs, len(texts))
         return totals
 
@@ -182,60 +213,92 @@ class RecurrentModel:
         cut into equal lanes, so one long text fills all lanes as well as many short ones.
         """
         if self.moments is None:
-            self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
+            self.moments = np.zeros((2, len(self.values)), np.float32)
+        # moments of words long unread fade to numbers so small that processors are slow with them
+        self.moments[0, np.abs(self.moments[0]) < 1e-30] = 0
         n, total = self.units, len(words) + len(bounds) - 1
         width = max(1, min(LANES, total // WINDOW))
         steps = -(-total // width)
 
         def laid(cells: np.ndarray) -> np.ndarray:
-            return np.pad(cells, (0, width * steps - total)).reshape(width, steps).T
+            return np.ascontiguousarray(np.pad(cells, (0, width * steps - total)).reshape(width, steps).T)
 
-        starts = np.zeros(total, bool)
-        starts[bounds[:-1] + np.arange(len(bounds) - 1)] = True
+        goes_on = np.ones(total, np.float32)
+        goes_on[bounds[:-1] + np.arange(len(bounds) - 1)] = 0
         inputs, targets = laid(np.insert(words, bounds[:-1], END)), laid(np.insert(words, bounds[1:], END))
-        fresh, cells = laid(starts), laid(np.ones(total, bool))
-        h = np.zeros((width, n), np.float32)
+        goes_on, cells = laid(goes_on), laid(np.ones(total, bool))
+        slopes = np.zeros_like(self.values)
+        grads, h = self.parts(slopes), np.zeros((n, width), np.float32)
         for t in range(0, steps, WINDOW):
-            part, trace = slice(t, t + WINDOW), []
-            grads = {k: np.zeros_like(v) for k, v in self.p.items()}
-            states = self.run(inputs[part], fresh[part], h, trace)
-            h = states[-1]
-            used = cells[part]
-            back = np.zeros_like(states)
-            _, back[used] = self.log_probabilities(states[used], targets[part][used], grads)
-            later = np.zeros_like(h)
-            entered = np.empty((len(trace), width, 3 * n), np.float32)
-            for i in range(len(trace) - 1, -1, -1):
-                before, z, r, c, a = trace[i]
-                d = back[i] + later
-                dc = d * (1 - z) * (1 - c * c)
-                gates = np.hstack([d * (before - c) * z * (1 - z), dc * a * r * (1 - r)])
-                entered[i, :, : 2 * n], entered[i, :, 2 * n :] = gates, dc
-                da = np.hstack([gates, dc * r])
-                grads["state"] += before.T @ da
-                later = (d * z + da @ self.p["state"].T) * ~fresh[t + i][:, None]
-            read = inputs[part].ravel()
-            order = np.argsort(read, kind="stable")
-            heads = np.flatnonzero(np.diff(read[order], prepend=-1))
-            grads["inputs"][read[order[heads]]] = np.add.reduceat(entered.reshape(-1, 3 * n)[order], heads)
-            self.updates += 1
-            first, second = 1 - 0.9**self.updates, 1 - 0.99**self.updates
-            for k, g in grads.items():
-                g /= max(1, int(used.sum())) / WINDOW
-                np.clip(g, -1, 1, out=g)
-                m, v = self.moments[k]
-                m *= 0.9
-                m += 0.1 * g
-                v *= 0.99
-                g *= g
-                g *= 0.01
-                v += g
-                np.divide(v, second, out=g)
-                np.sqrt(g, out=g)
-                g += 1e-6
-                np.divide(m, g, out=g)
-                g *= rate / first
-                self.p[k] -= g
+            part = slice(t, t + WINDOW)
+            states, before, gates, recalled = self.run(inputs[part], goes_on[part], h)
+            h, used = states[-1], cells[part]
+            back = np.zeros((*used.shape, n), np.float32)
+            back[used] = self._output_gradients(
+                states.transpose(0, 2, 1)[used], targets[part][used], WINDOW / max(1, int(used.sum())), grads
+            )
+            read, entered = self._recurrent_gradients(inputs[part], goes_on[part], back.transpose(0, 2, 1), before, gates, recalled, grads)
+            self._update(slopes, read, entered, rate)
+
+    def _recurrent_gradients(
+        self, inputs: np.ndarray, goes_on: np.ndarray, back: np.ndarray, before: np.ndarray, gates: np.ndarray, recalled: np.ndarray,
+        grads: dict[str, np.ndarray],
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Go back through a window that ``run`` followed; returns the words read and the gradients of their inputs."""
+        n, u = self.units, self.parts(self.values)["state"]
+        z, r, c = gates[:, :n], gates[:, n : 2 * n], gates[:, 2 * n :]
+        # how much of a state's gradient reaches the candidate, the gate z and, from the candidate, the gate r
+        to_c = (1 - z) * (1 - c * c)
+        to_z = (before - c) * z * (1 - z)
+        to_r = recalled * r * (1 - r)
+        z = z * goes_on[:, None]
+        d, later = np.ascontiguousarray(back), np.zeros_like(before[0])
+        entered, da = np.empty_like(gates), np.empty_like(gates)
+        for i in range(len(inputs) - 1, -1, -1):
+            own, a = d[i], da[i]
+            own += later
+            dc = np.multiply(own, to_c[i], out=entered[i, 2 * n :])
+            np.multiply(own, to_z[i], out=a[:n])
+            np.multiply(dc, to_r[i], out=a[n : 2 * n])
+            np.multiply(dc, r[i], out=a[2 * n :])
+            np.matmul(u, a, out=later)
+            later *= goes_on[i]
+            own *= z[i]
+            later += own
+        entered[:, : 2 * n] = da[:, : 2 * n]
+        np.matmul(before, da.transpose(0, 2, 1)).sum(0, out=grads["state"])
+        read = inputs.ravel()
+        order = np.argsort(read.astype(np.uint16), kind="stable")
+        heads = np.flatnonzero(np.diff(read[order], prepend=-1))
+        rows = entered.transpose(0, 2, 1).reshape(-1, 3 * n)[order]
+        # two numbers at a time, as the parts of a complex one, are added in half the time
+        pairs = rows.view(np.complex64) if n % 2 == 0 else rows
+        return read[order[heads]], np.add.reduceat(pairs, heads).view(np.float32)
+
+    def _update(self, slopes: np.ndarray, read: np.ndarray, entered: np.ndarray, rate: float) -> None:
+        """One step of Adam. Only words that were ``read`` have gradients of their inputs, ``entered``."""
+        dense = VOCABULARY * 3 * self.units
+        m, v = self.moments
+        for g, first, second in (
+            (entered, self.parts(m)["inputs"], self.parts(v)["inputs"]), (slopes[dense:], m[dense:], v[dense:]),
+        ):
+            at = read if g is entered else slice(None)
+            np.clip(g, -1, 1, out=g)
+            first[at] += g * np.float32(0.1 / 0.9)
+            g *= g
+            second[at] += g * np.float32(0.01 / 0.99)
+        self.updates += 1
+        spread = np.sqrt(1 - 0.99**self.updates)
+        step, least = np.float32(rate * spread / (1 - 0.9**self.updates)), np.float32(1e-6 * spread)
+        for at in range(0, len(m), UPDATED_WEIGHTS):
+            part = slice(at, at + UPDATED_WEIGHTS)
+            m[part] *= np.float32(0.9)
+            v[part] *= np.float32(0.99)
+            move = np.sqrt(v[part])
+            move += least
+            np.divide(m[part], move, out=move)
+            move *= step
+            self.values[part] -= move
 
 
 def _texts_as_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -267,7 +330,7 @@ def _train_round(network: RecurrentModel, texts: DataFrame, known_words: Callabl
                 own.train(known_words(hashes), bounds)
                 seen += len(hashes) + len(bounds) - 1
         if seen:
-            weights = own.weights()
+            weights = own.values
             pieces = [weights[i : i + PIECE_WEIGHTS].tobytes() for i in range(0, len(weights), PIECE_WEIGHTS)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(len(pieces)), pa.int32()), pa.array([seen] * len(pieces), pa.int64()), pa.array(pieces, pa.binary())],
@@ -283,7 +346,7 @@ def _train_round(network: RecurrentModel, texts: DataFrame, known_words: Callabl
         means = [(sums[k] / words[k]).astype(np.float32).tobytes() for k in sums]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], ["piece", "weights"])
 
-    pieces = -(-len(network.weights()) // PIECE_WEIGHTS)
+    pieces = -(-len(network.values) // PIECE_WEIGHTS)
     found = (
         texts.mapInArrow(trained, "piece int, words long, weights binary")
         .repartition(min(pieces, 16), "piece")
@@ -291,7 +354,7 @@ def _train_round(network: RecurrentModel, texts: DataFrame, known_words: Callabl
         .collect()  # one row per piece of the weights
     )
     if found:
-        network.set_weights(np.frombuffer(b"".join(r.weights for r in sorted(found, key=lambda r: r.piece)), np.float32))
+        network.values = np.frombuffer(b"".join(r.weights for r in sorted(found, key=lambda r: r.piece)), np.float32).copy()
 
 
 def score_documents(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
