@@ -28,7 +28,7 @@ from .arrays import chunks, utf8
 CACHE_PIECES = 1 << 20
 
 # New pieces encoded as one text, and bytes of the texts whose ids are gathered at once.
-JOINED_PIECES = 4096
+JOINED_PIECES = 256
 ENCODED_BYTES = 4 << 20
 
 # How byte-level vocabularies write a blank.
@@ -39,6 +39,10 @@ _MAYBE_BLANK = r"\x00-\x20\x7f-\xa0 ᠎ -⁯　﻿"
 _ODD_GAP = f" (?:[{_MAYBE_BLANK}]|$)"
 _CUT = regex.compile(f" (?=[^{_MAYBE_BLANK}])")
 
+# Marks that end a word and are always cut from it, and such words.
+_MARKS = ".,;:!?"
+_ENDED = f"^[A-Za-z]+[{_MARKS}]$"
+
 # The split pattern of byte-level tokenizers.
 _PRE_TOKEN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -66,6 +70,9 @@ class TextEncoder:
         self.by_bytes &= not any(" " in a for a in self.added)
         self._opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self._opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(_BLANK_BYTE)]] = True
+        marks = self._encode([*_MARKS])
+        self._cuts_marks = all(len(ids) == 1 for ids in marks)
+        self._marks = np.concatenate(marks)
         self._forget()
 
     def _forget(self) -> None:
@@ -115,6 +122,24 @@ class TextEncoder:
         self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(lengths)])
         return numbers
 
+    def _piece_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of these distinct pieces, which follow a blank, end to end, and how many each has.
+
+        A word and the mark that ends it are looked up apart, so the word is encoded once for all marks.
+        """
+        ended = pc.match_substring_regex(pieces, _ENDED).to_numpy(zero_copy_only=False) & self._cuts_marks
+        closed = pieces.filter(pa.array(ended))
+        words = pa.concat_arrays([pieces.filter(pa.array(~ended)), pc.utf8_slice_codeunits(closed, 0, -1)]).dictionary_encode()
+        number = np.empty(len(pieces), np.int64)
+        number[np.concatenate([np.flatnonzero(~ended), np.flatnonzero(ended)])] = self._numbers(words.dictionary)[words.indices.to_numpy()]
+        sizes = np.diff(self._bounds)[number] + ended
+        stops = np.cumsum(sizes)
+        at = np.repeat(self._bounds[number] - stops + sizes, sizes) + np.arange(sizes.sum())
+        ids = np.append(self._ids, np.uint32(0))[at]  # a mark's place is read from behind its word and then filled
+        marks = pc.index_in(pc.utf8_slice_codeunits(closed, -1), value_set=pa.array([*_MARKS], closed.type))
+        ids[stops[ended] - 1] = self._marks[marks.to_numpy()]
+        return ids, sizes
+
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
         for first, last in chunks(utf8(texts)[1], ENCODED_BYTES):
@@ -143,14 +168,15 @@ class TextEncoder:
         later = pieces.filter(pa.array(follows)).dictionary_encode()
         opening = self._encode(pieces.filter(pa.array(~follows)).to_pylist())
         number = np.empty(len(pieces), np.int64)
-        number[follows] = self._numbers(later.dictionary)[later.indices.to_numpy()]
-        number[~follows] = len(self._pieces) + np.arange(len(opening))
+        found, sizes = self._piece_ids(later.dictionary)
+        number[follows] = later.indices.to_numpy()
+        number[~follows] = len(sizes) + np.arange(len(opening))
 
-        sizes = np.concatenate([np.diff(self._bounds), np.array([len(x) for x in opening], np.int64)])
+        sizes = np.concatenate([sizes, np.array([len(x) for x in opening], np.int64)])
         lengths = sizes[number]
         stops = np.cumsum(lengths)
         moved = (np.cumsum(sizes) - sizes)[number] - stops + lengths
-        ids = np.concatenate([self._ids, *opening])[np.repeat(moved, lengths) + np.arange(stops[-1])]
+        ids = np.concatenate([found, *opening])[np.repeat(moved, lengths) + np.arange(stops[-1])]
         stops = stops[ends - 1].tolist()
         for row, start, stop in zip(rows["even"] + rows["odd"], [0, *stops], stops, strict=False):
             out[row] = ids[start:stop].tobytes()

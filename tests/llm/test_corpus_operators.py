@@ -120,6 +120,16 @@ def test_pair_replacement_round_trip_and_random_access():
     assert lengths[symbols[symbols >= passes[0]] - passes[0]].sum() + (symbols < passes[0]).sum() == len(ids)
 
 
+def test_words_are_encoded_once_for_all_marks_that_end_them(tokenizer_path):
+    with open(tokenizer_path, encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    texts = ["so kalo, kalo. kalo; kalo: kalo! kalo? kalo", "so kalo,, kalo.. kalo.\n kalé, 12, , .", "kalo, so mira."]
+    whole = [np.array(e.ids, "<u4").tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert list(encoder.encode(pa.array(texts))) == whole
+    remembered = encoder._pieces.to_pylist()
+    assert remembered.count("kalo") == 1 and not {"kalo,", "kalo.", "kalo?", "mira."} & {*remembered}
+
+
 def test_packing_covers_each_id_once(docs, nothing, encoded, tokenizer_path):
     found = pack_documents(docs, tokenizer_path, end_id=1, length=256, group_documents=20).collect()
     assert sum(r.length for r in found) == sum(len(ids) + 1 for _, ids in encoded)
